@@ -9,6 +9,7 @@ from cardflow.functions.transactions import (
     FRAUD_LABEL,
     SAFE_LABEL,
     event_time,
+    event_time_utc,
     is_json_object,
     parse_transaction,
     route_of,
@@ -78,3 +79,9 @@ def with_event_time(silver: DataFrame, name: str = "event_time") -> DataFrame:
 def is_fraud_flag(col: str = "is_fraud") -> Column:
     """1 for a fraud row, else 0, for counting fraud within a group."""
     return F.when(F.col(col) == FRAUD_LABEL, 1).otherwise(0)
+
+
+def with_times(df: DataFrame) -> DataFrame:
+    """Add event_time (no zone) and event_ts (the same wall clock read as UTC)."""
+    parts = (F.col("Year"), F.col("Month"), F.col("Day"), F.col("Time"))
+    return df.withColumn("event_time", event_time(*parts)).withColumn("event_ts", event_time_utc(*parts))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.transactions import decode_body, event_time, event_time_utc
+from cardflow.functions.transactions import decode_body
 from cardflow.operators.rates import latest_rate_value
-from cardflow.operators.silver import parse_silver, price_vnd, routed_rows, fraud_rows, with_event_time
+from cardflow.operators.silver import fraud_rows, parse_silver, price_vnd, routed_rows, with_event_time
 from cardflow.sources.tables import read_bronze, read_messages, read_rates
 
 
@@ -41,9 +41,3 @@ def feed_silver(spark: SparkSession, root: str, keep: tuple[str, ...] = ("msg_id
     msgs = read_messages(spark, root, *dict.fromkeys((*cols, "body")))
     decoded = msgs.select(*cols, decode_body(F.col("body")).alias("transaction_data"))
     return parse_silver(decoded, keep=cols).dropDuplicates(["msg_id"])
-
-
-def with_times(df: DataFrame) -> DataFrame:
-    """Add event_time (no zone) and event_ts (the same wall clock as UTC)."""
-    parts = (F.col("Year"), F.col("Month"), F.col("Day"), F.col("Time"))
-    return df.withColumn("event_time", event_time(*parts)).withColumn("event_ts", event_time_utc(*parts))

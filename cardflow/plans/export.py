@@ -50,3 +50,27 @@ def csv_file_publish(spark: SparkSession, root: str, folder: str | None = None)
     target = folder or f"{run_dir(spark, 'csv_messages')}/messages"
     publish_records(csv_records(read_csv_lines(spark, root)), target)
     return spark.read.parquet(target)
+
+
+def _csv_cells_sql(expr: str) -> str:
+    return (
+        f"""list_transform(regexp_extract_all(',' || {expr}, ',("(?:[^"]|"")*"|[^,]*)', 1),"""
+        """ lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')"""
+        """ THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END)"""
+    )
+
+
+CSV_MALFORMED_LINES_SQL = f"""
+WITH clean AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM txn_csv_lines
+), headers AS (
+  SELECT file_name, arg_min(line_no, line_no) AS header_no,
+         {_csv_cells_sql("regexp_replace(arg_min(line, line_no), '^\\x{FEFF}', '')")} AS header
+  FROM clean GROUP BY file_name
+)
+SELECT c.file_name, c.line_no, CAST(len({_csv_cells_sql('c.line')}) AS INTEGER) AS n_cells,
+       CAST(len(h.header) AS INTEGER) AS n_expected
+FROM clean c JOIN headers h USING (file_name)
+WHERE c.line_no > h.header_no AND trim(c.line) <> ''
+  AND len({_csv_cells_sql('c.line')}) <> len(h.header)
+"""

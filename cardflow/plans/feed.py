@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardflow.functions.transactions import utc_date, utc_floor
 from cardflow.operators.ordered import with_next
 from cardflow.operators.silver import routed_rows
-from cardflow.plans.common import feed_silver, with_times
+from cardflow.plans.common import feed_silver
+from cardflow.operators.silver import with_times
 from cardflow.sources.tables import distinct_messages, read_messages
 
 SEQ_BUCKET = 1 << 20
@@ -110,3 +111,29 @@ def card_amount_outliers(spark: SparkSession, root: str, min_rows: int = 10,
     joined = feed.join(stats, ["User", "Card"])
     out = joined.where(F.abs(F.col("Amount_USD") - F.col("mean_usd")) > sigmas * F.col("std_usd"))
     return out.select("msg_id", "User", "Card", "Amount_USD", "mean_usd", "std_usd", "is_fraud")
+
+
+MESSAGE_REDELIVERY_REPORT_SQL = """
+SELECT msg_id, MIN(hub_partition) AS hub_partition, MIN(seq_no) AS seq_no, COUNT(*) AS copies
+FROM txn_messages GROUP BY msg_id HAVING COUNT(*) > 1
+"""
+
+SEQUENCE_GAP_CHECK_SQL = """
+SELECT hub_partition, seq_no + 1 AS gap_start, nxt - 1 AS gap_end, nxt - seq_no - 1 AS missing
+FROM (SELECT hub_partition, seq_no, lead(seq_no) OVER (PARTITION BY hub_partition ORDER BY seq_no) AS nxt
+      FROM (SELECT DISTINCT hub_partition, seq_no FROM txn_messages))
+WHERE nxt - seq_no > 1
+"""
+
+DUPLICATE_BODY_REPORT_SQL = """
+SELECT body, COUNT(*) AS copies, MIN(enqueued_at) AS first_enqueued_at, MAX(enqueued_at) AS last_enqueued_at
+FROM (SELECT DISTINCT msg_id, body, enqueued_at FROM txn_messages)
+GROUP BY body HAVING COUNT(*) > 1
+"""
+
+ARRIVAL_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', enqueued_at AT TIME ZONE 'UTC') AS minute_start, COUNT(*) AS messages,
+       SUM(octet_length(body)) AS body_bytes
+FROM (SELECT DISTINCT msg_id, enqueued_at, body FROM txn_messages)
+GROUP BY 1
+"""

@@ -9,6 +9,8 @@ from cardflow.functions.money import money_sum
 from cardflow.operators import reports
 from cardflow.operators.silver import fraud_rows
 from cardflow.plans.common import bronze_fraud, bronze_priced
+from cardflow.plans.sql import money_sum as sql_money_sum
+from cardflow.plans.sql import with_silver
 
 
 def fraud_by_card(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +72,60 @@ def merchant_fraud_rank_by_mcc(spark: SparkSession, root: str) -> DataFrame:
 def fraud_total(fraud: DataFrame) -> DataFrame:
     """One-row USD total of fraud rows, for cross-report checks."""
     return fraud.agg(money_sum(F.col("Amount_USD")).alias("total"))
+
+
+_LATEST_RATE = "(SELECT rate FROM exchange_rates ORDER BY updated_at DESC, rate DESC LIMIT 1)"
+
+FRAUD_BY_CARD_SQL = with_silver(f"""
+SELECT "Card", {sql_money_sum('"Amount_USD"')} AS total_fraud_amount, COUNT("Card") AS total_fraud_cases
+FROM silver WHERE is_fraud = 'Yes' GROUP BY "Card"
+""")
+
+FRAUD_BY_MCC_SQL = with_silver(f"""
+SELECT "MCC", {sql_money_sum('"Amount_USD"')} AS total_fraud_amount, COUNT(*) AS total_fraud_cases
+FROM silver WHERE is_fraud = 'Yes' GROUP BY "MCC"
+""")
+
+FRAUD_BY_CARD_MCC_SQL = with_silver(f"""
+SELECT "Card", "MCC", {sql_money_sum('"Amount_USD"')} AS total_fraud_amount, COUNT(*) AS total_fraud_cases
+FROM silver WHERE is_fraud = 'Yes' GROUP BY "Card", "MCC"
+""")
+
+FRAUD_BY_USER_CARD_SQL = with_silver(f"""
+SELECT "User", "Card", {sql_money_sum('"Amount_USD"')} AS total_fraud_amount, COUNT(*) AS total_fraud_cases
+FROM silver WHERE is_fraud = 'Yes' GROUP BY "User", "Card"
+""")
+
+FRAUD_BY_CARD_VND_SQL = with_silver(f"""
+SELECT "Card", {sql_money_sum('"Amount_USD" * ' + _LATEST_RATE)} AS total_fraud_amount_vnd,
+       COUNT("Card") AS total_fraud_cases
+FROM silver WHERE is_fraud = 'Yes' GROUP BY "Card"
+""")
+
+TOP_MERCHANTS_BY_FRAUD_LOSS_SQL = with_silver(f"""
+SELECT CAST(row_number() OVER (ORDER BY fraud_amount_usd DESC, merchant_name) AS INTEGER) AS rank,
+       merchant_name, fraud_amount_usd, fraud_rows
+FROM (SELECT merchant_name, {sql_money_sum('"Amount_USD"')} AS fraud_amount_usd, COUNT(*) AS fraud_rows
+      FROM silver WHERE is_fraud = 'Yes' AND merchant_name IS NOT NULL GROUP BY merchant_name)
+WHERE fraud_amount_usd IS NOT NULL
+ORDER BY fraud_amount_usd DESC, merchant_name LIMIT 20
+""")
+
+TOP_CARDS_BY_FRAUD_LOSS_SQL = with_silver(f"""
+SELECT CAST(row_number() OVER (ORDER BY fraud_amount_usd DESC, "User", "Card") AS INTEGER) AS rank,
+       "User", "Card", fraud_amount_usd, fraud_rows
+FROM (SELECT "User", "Card", {sql_money_sum('"Amount_USD"')} AS fraud_amount_usd, COUNT(*) AS fraud_rows
+      FROM silver WHERE is_fraud = 'Yes' AND "User" IS NOT NULL AND "Card" IS NOT NULL
+      GROUP BY "User", "Card")
+WHERE fraud_amount_usd IS NOT NULL
+ORDER BY fraud_amount_usd DESC, "User", "Card" LIMIT 10
+""")
+
+MERCHANT_FRAUD_RANK_BY_MCC_SQL = with_silver(f"""
+SELECT "MCC", merchant_name, fraud_amount_usd, fraud_rows,
+       CAST(rank() OVER (PARTITION BY "MCC" ORDER BY fraud_amount_usd DESC) AS INTEGER) AS rank_in_mcc
+FROM (SELECT "MCC", merchant_name, {sql_money_sum('"Amount_USD"')} AS fraud_amount_usd, COUNT(*) AS fraud_rows
+      FROM silver WHERE is_fraud = 'Yes' AND "MCC" IS NOT NULL AND merchant_name IS NOT NULL
+      GROUP BY "MCC", merchant_name)
+WHERE fraud_amount_usd IS NOT NULL
+""")

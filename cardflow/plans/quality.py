@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cardflow.functions.money import money_sum
 from cardflow.functions.transactions import event_time
 from cardflow.plans.common import bronze_silver
+from cardflow.plans.sql import money_sum as sql_money_sum
+from cardflow.plans.sql import with_silver
 from cardflow.session import run_dir
 
 _SILVER_FIELDS = ["User", "Card", "Year", "Month", "Day", "Time", "use_chip", "merchant_name",
@@ -82,3 +84,40 @@ def unrouted_quarantine(spark: SparkSession, root: str, table: str | None = None
     path = table or f"{run_dir(spark, 'quarantine')}/table"
     quarantine_rows(bronze_silver(spark, root, with_object_flag=True)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+TRANSACTION_EVENT_TIME_SQL = with_silver("""
+SELECT "Year", "Month", "Day", "Time", event_time, COUNT(*) AS rows
+FROM silver GROUP BY "Year", "Month", "Day", "Time", event_time
+""")
+
+LABEL_VALUES_AUDIT_SQL = with_silver("""
+SELECT is_fraud, COUNT(*) AS rows,
+       CASE WHEN is_fraud = 'Yes' THEN 'fraud' WHEN is_fraud = 'No' THEN 'safe' ELSE 'none' END AS route
+FROM silver GROUP BY is_fraud
+""")
+
+PARSE_QUALITY_REPORT_SQL = with_silver(
+    "SELECT field, null_rows, total_rows, not_object_rows FROM (SELECT "
+    + ", ".join(f'COUNT(*) FILTER (WHERE "{f}" IS NULL) AS "n{i}"' for i, f in enumerate(_SILVER_FIELDS))
+    + ", COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE NOT is_object) AS not_object_rows FROM silver) "
+    + "CROSS JOIN LATERAL (VALUES "
+    + ", ".join(f"""('{f}', "n{i}")""" for i, f in enumerate(_SILVER_FIELDS))
+    + ") AS v(field, null_rows)"
+)
+
+LAYER_RECONCILIATION_SQL = with_silver(f"""
+SELECT o.outcome, coalesce(s.rows, 0) AS rows, s.amount_usd
+FROM (VALUES ('fraud'), ('safe'), ('unrouted')) AS o(outcome)
+LEFT JOIN (SELECT CASE WHEN is_fraud = 'Yes' THEN 'fraud' WHEN is_fraud = 'No' THEN 'safe' ELSE 'unrouted' END AS outcome,
+                  COUNT(*) AS rows, {sql_money_sum('"Amount_USD"')} AS amount_usd
+           FROM silver GROUP BY 1) s USING (outcome)
+""")
+
+UNROUTED_QUARANTINE_SQL = with_silver("""
+SELECT t AS transaction_data,
+       CASE WHEN NOT is_object THEN 'not_json' WHEN is_fraud IS NULL THEN 'no_label' ELSE 'bad_label' END AS reason
+FROM (SELECT parsed.t, parsed.is_object,
+             json_extract_string(parsed.obj, '$."Is Fraud?"') AS is_fraud FROM parsed)
+WHERE is_fraud IS NULL OR is_fraud NOT IN ('Yes', 'No')
+""")

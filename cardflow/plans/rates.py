@@ -12,7 +12,8 @@ from cardflow.functions.transactions import utc_date, utc_floor
 from cardflow.operators import rates as R
 from cardflow.operators.ordered import with_next, with_previous
 from cardflow.operators.silver import routed_rows
-from cardflow.plans.common import feed_silver, with_times
+from cardflow.plans.common import feed_silver
+from cardflow.operators.silver import with_times
 from cardflow.session import run_dir
 from cardflow.sources.tables import read_fetches, read_rates
 from cardflow.sources.versioned import VersionedTable
@@ -175,3 +176,48 @@ def fraud_loss_vnd_asof_daily(spark: SparkSession, root: str) -> DataFrame:
         F.count("Amount_VND").alias("priced_rows"),
         F.sum("Amount_VND").alias("fraud_amount_vnd"),
     )
+
+
+LATEST_RATE_SQL = """
+SELECT currency, rate, updated_at FROM exchange_rates ORDER BY updated_at DESC, rate DESC LIMIT 1
+"""
+
+RATE_DAILY_STATS_SQL = """
+SELECT CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS rate_date, COUNT(*) AS n_rows,
+       MIN(rate) AS min_rate, MAX(rate) AS max_rate, AVG(rate) AS avg_rate,
+       arg_max(rate, (updated_at, rate)) AS last_rate
+FROM exchange_rates GROUP BY 1
+"""
+
+RATE_SERIES_CLEAN_SQL = """
+SELECT currency, updated_at, rate, prev_rate,
+       CASE WHEN prev_rate IS NOT NULL THEN 100 * (rate - prev_rate) / prev_rate END AS change_pct
+FROM (SELECT currency, updated_at, rate,
+             lag(rate) OVER (PARTITION BY currency ORDER BY updated_at) AS prev_rate
+      FROM (SELECT currency, updated_at, MAX(rate) AS rate FROM exchange_rates GROUP BY 1, 2))
+"""
+
+RATE_FROM_JSON_SQL = """
+SELECT fetch_id,
+       CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN CAST(v AS DOUBLE) END AS api_rate
+FROM (SELECT fetch_id,
+             regexp_replace(CASE WHEN ok AND json_type(b, '$.usd') = 'OBJECT'
+                                      AND json_type(b, '$.usd.vnd') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR', 'HUGEINT')
+                                 THEN json_extract_string(b, '$.usd.vnd') END,
+                            '^\\s+|\\s+$', '', 'g') AS v
+      FROM (SELECT fetch_id, CASE WHEN ok THEN api_body END AS b, ok
+            FROM (SELECT fetch_id, api_body,
+                         coalesce(json_valid(api_body), false)
+                         AND coalesce(json_type(CASE WHEN json_valid(api_body) THEN api_body END) = 'OBJECT', false) AS ok
+                  FROM rate_fetches)))
+"""
+
+HOURLY_RATE_SERIES_SQL = """
+WITH pts AS (SELECT updated_at AT TIME ZONE 'UTC' AS t, MAX(rate) AS rate FROM exchange_rates GROUP BY 1),
+hours AS (SELECT unnest(generate_series(date_trunc('hour', MIN(t)), date_trunc('hour', MAX(t)), INTERVAL 1 HOUR)) AS hour_start FROM pts)
+SELECT h.hour_start,
+       (SELECT rate FROM pts WHERE pts.t < h.hour_start + INTERVAL 1 HOUR ORDER BY pts.t DESC LIMIT 1) AS rate,
+       EXISTS (SELECT 1 FROM pts WHERE pts.t >= h.hour_start AND pts.t < h.hour_start + INTERVAL 1 HOUR) AS observed
+FROM hours h
+"""

@@ -10,6 +10,8 @@ from cardflow.operators import reports
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import is_fraud_flag, price_vnd, routed_rows, with_event_time, with_route
 from cardflow.plans.common import bronze_routed, bronze_silver
+from cardflow.plans.sql import money_sum as sql_money_sum
+from cardflow.plans.sql import with_silver
 from cardflow.sources.tables import read_rates
 
 
@@ -154,3 +156,92 @@ def approx_amount_quantiles_by_mcc(spark: SparkSession, root: str, accuracy: int
     out = routed.groupBy("MCC").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("MCC", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+_LATEST_RATE = "(SELECT rate FROM exchange_rates ORDER BY updated_at DESC, rate DESC LIMIT 1)"
+_ROUTED = "silver WHERE is_fraud IN ('Yes', 'No')"
+_FRAUD_FLAG = "CASE WHEN is_fraud = 'Yes' THEN 1 ELSE 0 END"
+
+HOURLY_VOLUME_SQL = with_silver(f"""
+SELECT date_trunc('hour', event_time) AS hour_start, COUNT(*) AS txn_count,
+       {sql_money_sum('"Amount_USD"')} AS total_amount
+FROM {_ROUTED} AND event_time IS NOT NULL GROUP BY 1
+""")
+
+HOURLY_VOLUME_BY_ROUTE_SQL = with_silver(f"""
+SELECT date_trunc('hour', event_time) AS hour_start,
+       CASE WHEN is_fraud = 'Yes' THEN 'fraud' ELSE 'safe' END AS route,
+       COUNT(*) AS txn_count, {sql_money_sum('"Amount_USD"')} AS total_amount
+FROM {_ROUTED} AND event_time IS NOT NULL GROUP BY 1, 2
+""")
+
+DAILY_FRAUD_SUMMARY_SQL = with_silver(f"""
+SELECT CAST(event_time AS DATE) AS txn_date, COUNT(*) AS routed_rows,
+       SUM({_FRAUD_FLAG}) AS fraud_rows,
+       {sql_money_sum("CASE WHEN is_fraud = 'Yes' THEN \"Amount_USD\" END")} AS fraud_amount_usd,
+       {sql_money_sum("CASE WHEN is_fraud = 'Yes' THEN \"Amount_USD\" * " + _LATEST_RATE + " END")} AS fraud_amount_vnd
+FROM {_ROUTED} AND event_time IS NOT NULL GROUP BY 1
+""")
+
+USER_DAILY_SPEND_VND_SQL = with_silver(f"""
+SELECT "User", CAST(event_time AS DATE) AS txn_date, COUNT(*) AS txn_count,
+       {sql_money_sum('"Amount_USD" * ' + _LATEST_RATE)} AS spend_vnd
+FROM {_ROUTED} AND event_time IS NOT NULL AND "User" IS NOT NULL GROUP BY 1, 2
+""")
+
+CARD_USAGE_SUMMARY_SQL = with_silver(f"""
+SELECT "User", "Card", COUNT(*) AS txn_count, MIN(event_time) AS first_event_time,
+       MAX(event_time) AS last_event_time, COUNT(DISTINCT merchant_name) AS merchants,
+       {sql_money_sum('"Amount_USD"')} AS total_usd
+FROM {_ROUTED} AND "User" IS NOT NULL AND "Card" IS NOT NULL GROUP BY 1, 2
+""")
+
+MERCHANT_DAILY_VOLUME_SQL = with_silver(f"""
+SELECT merchant_name, CAST(event_time AS DATE) AS txn_date, COUNT(*) AS txn_count,
+       SUM({_FRAUD_FLAG}) AS fraud_rows, {sql_money_sum('"Amount_USD"')} AS total_usd
+FROM {_ROUTED} AND merchant_name IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
+""")
+
+ROLLING_7D_FRAUD_LOSS_SQL = with_silver(f"""
+SELECT txn_date, fraud_amount_usd,
+       CAST(SUM(CAST(fraud_amount_usd AS DECIMAL(18,2))) OVER (
+         ORDER BY txn_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS rolling_7d_usd
+FROM (SELECT CAST(event_time AS DATE) AS txn_date,
+             coalesce({sql_money_sum("CASE WHEN is_fraud = 'Yes' THEN \"Amount_USD\" END")}, 0.0) AS fraud_amount_usd
+      FROM {_ROUTED} AND event_time IS NOT NULL GROUP BY 1)
+""")
+
+FRAUD_RATE_BY_HOUR_OF_DAY_SQL = with_silver(f"""
+SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day, COUNT(*) AS routed_rows,
+       SUM({_FRAUD_FLAG}) AS fraud_rows, SUM({_FRAUD_FLAG}) / COUNT(*) AS fraud_rate
+FROM {_ROUTED} AND event_time IS NOT NULL GROUP BY 1
+""")
+
+FRAUD_RATE_BY_MCC_SQL = with_silver(f"""
+SELECT "MCC", COUNT(*) AS routed_rows, SUM({_FRAUD_FLAG}) AS fraud_rows,
+       SUM({_FRAUD_FLAG}) / COUNT(*) AS fraud_rate
+FROM {_ROUTED} GROUP BY 1
+""")
+
+FRAUD_RATE_BY_ENTRY_MODE_SQL = with_silver(f"""
+SELECT use_chip, COUNT(*) AS routed_rows, SUM({_FRAUD_FLAG}) AS fraud_rows,
+       SUM({_FRAUD_FLAG}) / COUNT(*) AS fraud_rate,
+       {sql_money_sum("CASE WHEN is_fraud = 'Yes' THEN \"Amount_USD\" END")} AS fraud_amount_usd
+FROM {_ROUTED} GROUP BY 1
+""")
+
+FRAUD_BY_MERCHANT_STATE_SQL = with_silver(f"""
+SELECT merchant_state, COUNT(*) AS routed_rows, SUM({_FRAUD_FLAG}) AS fraud_rows,
+       {sql_money_sum("CASE WHEN is_fraud = 'Yes' THEN \"Amount_USD\" END")} AS fraud_amount_usd
+FROM {_ROUTED} GROUP BY 1
+""")
+
+ERROR_TYPE_COUNTS_SQL = with_silver(f"""
+SELECT error, COUNT(*) AS rows, SUM({_FRAUD_FLAG}) AS fraud_rows, SUM({_FRAUD_FLAG}) / COUNT(*) AS fraud_rate
+FROM (SELECT DISTINCT rid, error, is_fraud FROM (
+        SELECT row_number() OVER () AS rid, is_fraud,
+               unnest(list_filter(list_transform(string_split("Errors?", ','),
+                      lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')) AS error
+        FROM {_ROUTED} AND "Errors?" IS NOT NULL))
+GROUP BY 1
+""")
