@@ -27,13 +27,20 @@ def hourly_volume_stream(routed: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("hour_start"), "txn_count", "total_amount")
 
 
-def card_sessions_stream(routed: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per cardholder and card: a gap of ``gap`` or more
-    starts a new session; late rows may merge sessions."""
+def card_sessions_stream(routed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per cardholder and card: a gap of ``gap_minutes`` or
+    more starts a new session; late rows may merge sessions.
+
+    Spark merges session windows that merely touch, so the window gap is one
+    microsecond shorter than the quiet period and the session end adds that
+    microsecond back: session_end is the last transaction plus the full gap.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000 - 1
     rows = routed.where(F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("event_time").isNotNull())
-    return rows.groupBy("User", "Card", F.session_window("event_time", gap).alias("s")).agg(
+    return rows.groupBy("User", "Card", F.session_window("event_time", f"{gap_us} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("txn_count"), money_sum(F.col("Amount_USD")).alias("total_usd")
-    ).select("User", "Card", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    ).select("User", "Card", F.col("s.start").alias("session_start"),
+             (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
              "txn_count", "total_usd")
 
 
