@@ -5,12 +5,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORICAL = ["use_chip_c", "mcc_c", "hour_c", "user_c", "state_kind"]
 _NUMERIC = ["log_amount", "is_refund", "is_online", "is_abroad", "n_errors", "is_night", "amount_missing"]
 
 
@@ -30,25 +29,20 @@ def features(silver: DataFrame) -> DataFrame:
         ((state != "") & ~state.rlike("^[A-Z]{2}$")).cast("double").alias("is_abroad"),
         F.size(errors).cast("double").alias("n_errors"),
         F.coalesce((hour < 6) | (hour >= 22), F.lit(False)).cast("double").alias("is_night"),
-        F.coalesce(F.col("use_chip"), F.lit("?")).alias("use_chip_c"),
-        F.coalesce(F.col("MCC").cast("string"), F.lit("?")).alias("mcc_c"),
-        F.coalesce(hour.cast("string"), F.lit("?")).alias("hour_c"),
-        F.coalesce(F.col("User").cast("string"), F.lit("?")).alias("user_c"),
-        F.when(state == "", "online").when(state.rlike("^[A-Z]{2}$"), "domestic")
-        .otherwise("abroad").alias("state_kind"),
     )
 
 
 def fraud_model_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in _CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in _CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=_NUMERIC + [f"{c}_oh" for c in _CATEGORICAL],
-                                outputCol="features")
+    """Logistic regression over compact numeric signals.
+
+    Per-category one-hot features (cardholder, merchant category, hour)
+    overfit the few fraud labels a month of feed holds, so the model keeps
+    to signals that generalise: amount, refund, online, abroad, errors, night.
+    """
+    assembler = VectorAssembler(inputCols=_NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                            regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+                            regParam=0.05, elasticNetParam=0.0)
+    return Pipeline(stages=[assembler, lr])
 
 
 def labelled(routed: DataFrame) -> DataFrame:

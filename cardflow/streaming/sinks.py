@@ -12,12 +12,20 @@ from cardflow.sources import fs
 from cardflow.sources.versioned import VersionedTable
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a micro-batch's plan without storing it: a retried batch whose
+    output is already committed must still run, so that its stateful
+    operators commit their state for the batch."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def snapshot_writer(table: VersionedTable, files: int | None = None):
     """foreachBatch function that stores each complete result as a version
-    tagged with its batch id; a retried batch finds its tag and is skipped."""
+    tagged with its batch id; a retried batch finds its tag and is drained."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, tag=f"b{batch_id}", files=files)
+        if table.commit(batch, tag=f"b{batch_id}", files=files) is None:
+            drain(batch)
 
     return write
 
@@ -53,6 +61,7 @@ def commit_batch_dir(spark: SparkSession, df: DataFrame, table: str, batch_id: i
     repeats rows."""
     target = f"{table}/batch_id={batch_id}"
     if fs.exists(spark, target):
+        drain(df)
         return
     staging = f"{table}/_staging/{uuid.uuid4().hex}"
     parts = [c for c in partition_by if c in df.columns]
