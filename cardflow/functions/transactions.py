@@ -36,17 +36,23 @@ def parse_amount(amount: Column) -> Column:
     return F.regexp_replace(amount, r"\$", "").try_cast("double")
 
 
-def typed_fields(parsed: Column) -> list[Column]:
-    """Silver columns from the parsed struct, in silver order, Amount last as
-    Amount_USD."""
+def raw_field(name: str) -> Column:
+    """A raw text field after the parsed struct has been expanded to columns."""
+    return F.col(f"`{name}`")
+
+
+def typed_fields(parsed: Column | None = None) -> list[Column]:
+    """Silver columns in silver order, Amount last as Amount_USD, from the
+    parsed struct or, without one, from raw fields already expanded."""
+    field = (lambda n: parsed.getField(n)) if parsed is not None else raw_field
     cols = []
     for name, kind in TRANSACTION_FIELDS:
-        raw = parsed.getField(name)
+        raw = field(name)
         if name == "Amount":
             continue
         value = raw if kind == "string" else raw.try_cast(kind)
         cols.append(value.alias(SILVER_RENAMES.get(name, name)))
-    cols.append(parse_amount(parsed.getField("Amount")).alias("Amount_USD"))
+    cols.append(parse_amount(field("Amount")).alias("Amount_USD"))
     return cols
 
 

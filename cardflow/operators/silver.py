@@ -26,16 +26,19 @@ def parse_silver(
 ) -> DataFrame:
     """Typed silver fields (Amount_USD, no VND yet) of each raw text row.
 
-    The JSON text is parsed once into a struct; Catalyst prunes the struct to
-    the fields later operators use.  Columns in ``keep`` pass through.
+    The JSON text is parsed once and expanded by a generator.  Filters on the
+    parsed fields (such as the label routes) then stay above the parse; were
+    the struct a plain projection, Catalyst would push each filter below it
+    as a second, pruned parse of every row.  Columns in ``keep`` pass through.
     """
     text = F.col(text_col)
-    extra = [is_json_object(text).alias("is_object")] if with_object_flag else []
-    staged = df.select(*keep, *([text] if with_object_flag else []), parse_transaction(text).alias("_t"), *extra)
+    flag = [is_json_object(text).alias("is_object")] if with_object_flag else []
+    passthrough = [F.col(k) for k in keep] + ([text] if with_object_flag else [])
+    staged = df.select(*passthrough, *flag, F.inline(F.array(parse_transaction(text))))
     cols = [F.col(k) for k in keep]
     if with_object_flag:
         cols += [F.col(text_col), F.col("is_object")]
-    return staged.select(*cols, *typed_fields(F.col("_t")))
+    return staged.select(*cols, *typed_fields())
 
 
 def price_vnd(df: DataFrame, rate: float | Column) -> DataFrame:
