@@ -35,30 +35,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    chunks = []
-    buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 65536)
-    while True:
-        n = stream.read(buf)
-        if n <= 0:
-            break
-        chunks.append(bytes(buf[:n]))
-    stream.close()
-    return b"".join(chunks).decode("utf-8")
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    fs.mkdirs(p)

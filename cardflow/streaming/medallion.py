@@ -2,27 +2,36 @@
 silver fraud and safe tables, fraud to the per-card gold table.
 
 Each layer is its own query with its own checkpoint, linked to the next
-through a stored table that the next layer reads as a stream.  Parquet file
-sinks keep a log of committed files, so a downstream stream reads each
-committed row once; restarting any layer on its checkpoint resumes where it
-stopped without loss or double count.
+through a stored table that the next layer reads as a stream.  Bronze is a
+Parquet file sink, whose log lets silver read each committed file once.
+Silver parses each bronze micro-batch once and commits both routes as
+``batch_id=N`` folders by rename, skipping routes a retried batch already
+committed, so gold reads every silver row exactly once.  Restarting any
+layer on its checkpoint resumes where it stopped without loss or double
+count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card
-from cardflow.operators.silver import fraud_rows, safe_rows, to_silver
+from cardflow.operators.silver import routed_rows, to_silver, with_route
 from cardflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from cardflow.sources import fs
 from cardflow.sources.versioned import VersionedTable
 from cardflow.streaming.feed import DEDUPE_DELAY, decoded_feed, distinct_feed, read_feed_stream
-from cardflow.streaming.sinks import append_parquet, write_snapshots
+from cardflow.streaming.sinks import append_parquet, commit_routes, write_snapshots
+
+# Silver route tables hold one folder per committed micro-batch.
+ROUTE_TABLE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 LAYERS = ("bronze", "silver_fraud", "silver_safe", "gold")
@@ -51,26 +60,54 @@ def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths,
     return append_parquet(bronze_stream(feed), paths.table("bronze"), paths.checkpoint("bronze"), trigger)
 
 
+def silver_route_writer(spark: SparkSession, paths: MedallionPaths, rate_of_batch: Callable[[], float]):
+    """foreachBatch function: parse each bronze micro-batch once, price it
+    and commit its fraud and safe rows to their tables."""
+    tables = {"fraud": paths.table("silver_fraud"), "safe": paths.table("silver_safe")}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        silver = with_route(routed_rows(to_silver(batch, rate_of_batch())))
+        commit_routes(spark, silver, tables, batch_id)
+
+    return write
+
+
 def start_silver(spark: SparkSession, rates: DataFrame, paths: MedallionPaths,
-                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Route bronze into the fraud and safe tables, priced at the newest
-    stored rate as of start-up.  Fails before writing when no rate exists."""
-    rate = latest_rate_value(rates)
+                 trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                 refresh_rate: Callable[[], DataFrame] | None = None) -> StreamingQuery:
+    """Route bronze into the fraud and safe tables as one checkpointed query.
+
+    Rows are priced at the newest stored rate as of start-up; with
+    ``refresh_rate`` each micro-batch rereads the rate history instead, and
+    rows already written keep their price.  Fails before writing when no
+    rate exists.
+    """
+    pinned = latest_rate_value(rates)
+    rate_of_batch = (lambda: latest_rate_value(refresh_rate())) if refresh_rate else (lambda: pinned)
+    for layer in ("silver_fraud", "silver_safe"):
+        fs.mkdirs(spark, paths.table(layer))
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    silver = to_silver(reader.parquet(paths.table("bronze")), rate)
-    return [
-        append_parquet(fraud_rows(silver), paths.table("silver_fraud"), paths.checkpoint("silver_fraud"), trigger),
-        append_parquet(safe_rows(silver), paths.table("silver_safe"), paths.checkpoint("silver_safe"), trigger),
-    ]
+    bronze = reader.parquet(paths.table("bronze"))
+    return (
+        bronze.writeStream.option("checkpointLocation", paths.checkpoint("silver"))
+        .foreachBatch(silver_route_writer(spark, paths, rate_of_batch))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_silver(spark: SparkSession, paths: MedallionPaths, route: str) -> DataFrame:
+    """A silver route table as a batch frame (its batch_id folders dropped)."""
+    return spark.read.schema(ROUTE_TABLE_SCHEMA).parquet(paths.table(f"silver_{route}")).select(*SILVER_SCHEMA.fieldNames())
 
 
 def start_gold(spark: SparkSession, paths: MedallionPaths, trigger: dict | None = None,
                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the per-card fraud totals as all-time state; each trigger stores
     the complete table as a new version."""
-    reader = spark.readStream.schema(SILVER_SCHEMA)
+    reader = spark.readStream.schema(ROUTE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     gold = fraud_by_card(reader.parquet(paths.table("silver_fraud")))
@@ -93,8 +130,7 @@ def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths
     """
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
     start_bronze(spark, feed, paths).awaitTermination()
-    for q in start_silver(spark, rates, paths):
-        q.awaitTermination()
+    start_silver(spark, rates, paths).awaitTermination()
     start_gold(spark, paths).awaitTermination()
 
 
@@ -102,8 +138,8 @@ def layer_counts(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     """Rows in each stored table of the chain (gold: its current version)."""
     frames = [
         spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze")).select(F.lit("bronze").alias("layer")),
-        spark.read.schema(SILVER_SCHEMA).parquet(paths.table("silver_fraud")).select(F.lit("silver_fraud").alias("layer")),
-        spark.read.schema(SILVER_SCHEMA).parquet(paths.table("silver_safe")).select(F.lit("silver_safe").alias("layer")),
+        read_silver(spark, paths, "fraud").select(F.lit("silver_fraud").alias("layer")),
+        read_silver(spark, paths, "safe").select(F.lit("silver_safe").alias("layer")),
         read_gold(spark, paths).select(F.lit("gold").alias("layer")),
     ]
     union = frames[0]

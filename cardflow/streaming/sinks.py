@@ -68,3 +68,24 @@ def commit_batch_dir(spark: SparkSession, df: DataFrame, table: str, batch_id: i
     (df.write.partitionBy(*parts) if parts else df.write).parquet(staging)
     if not fs.rename(spark, staging, target):
         raise RuntimeError(f"could not commit {target}")
+
+
+def commit_routes(spark: SparkSession, routed: DataFrame, tables: dict[str, str], batch_id: int) -> None:
+    """Write one micro-batch's rows to one table per route, parsing once.
+
+    The batch is written in a single pass partitioned by route into a staging
+    folder; each route's folder is then renamed into its table as
+    ``batch_id=N``.  Routes already committed by an earlier attempt are kept
+    as they are, so a retry never duplicates rows.
+    """
+    pending = {r: t for r, t in tables.items() if not fs.exists(spark, f"{t}/batch_id={batch_id}")}
+    if not pending:
+        drain(routed)
+        return
+    first = next(iter(tables.values()))
+    staging = f"{first}/_staging/{uuid.uuid4().hex}"
+    routed.where(routed["route"].isin(*pending)).write.partitionBy("route").parquet(staging)
+    for route, table in pending.items():
+        src = f"{staging}/route={route}"
+        if fs.exists(spark, src) and not fs.rename(spark, src, f"{table}/batch_id={batch_id}"):
+            raise RuntimeError(f"could not commit batch {batch_id} of {table}")
