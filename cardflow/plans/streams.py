@@ -28,7 +28,7 @@ from cardflow.streaming.medallion import (
     start_bronze,
 )
 from cardflow.streaming.pricing import read_routes, start_live_rate, start_refreshing_rate_join
-from cardflow.streaming.sinks import append_parquet, write_snapshots
+from cardflow.streaming.sinks import append_parquet, read_updates, write_snapshots, write_updates
 
 LANDING_FILES = 4
 
@@ -68,15 +68,24 @@ def medallion_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot_report(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """Complete-mode report: each trigger stores the whole result."""
     base = run_dir(spark, name)
     result = build(sr.routed_feed_stream(_feed(spark, root, base)))
     write_snapshots(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return VersionedTable(spark, f"{base}/table").read()
 
 
+def _update_report(spark: SparkSession, root: str, name: str, build, keys: list[str]) -> DataFrame:
+    """Update-mode report: each trigger logs only the keys it changed."""
+    base = run_dir(spark, name)
+    result = build(sr.routed_feed_stream(_feed(spark, root, base)))
+    write_updates(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return read_updates(spark, f"{base}/table", keys, result.schema)
+
+
 def stream_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Hourly transactions and USD kept current in one-hour tumbling windows."""
-    return _snapshot_report(spark, root, "stream_hourly_volume", sr.hourly_volume_stream)
+    return _update_report(spark, root, "stream_hourly_volume", sr.hourly_volume_stream, ["hour_start"])
 
 
 def stream_card_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -86,13 +95,14 @@ def stream_card_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def card_velocity_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Per-card transactions and USD in one-hour windows sliding every ten minutes."""
-    return _snapshot_report(spark, root, "card_velocity_sliding", sr.card_velocity_stream)
+    return _update_report(spark, root, "card_velocity_sliding", sr.card_velocity_stream,
+                          ["User", "Card", "window_start"])
 
 
 def stream_approx_distinct_users_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct cardholders per hour of transaction time."""
-    return _snapshot_report(spark, root, "stream_approx_distinct_users_hourly",
-                            sr.distinct_users_hourly_stream)
+    return _update_report(spark, root, "stream_approx_distinct_users_hourly",
+                          sr.distinct_users_hourly_stream, ["hour_start"])
 
 
 def hourly_volume_watermarked(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.sources import fs
@@ -89,3 +91,35 @@ def commit_routes(spark: SparkSession, routed: DataFrame, tables: dict[str, str]
         src = f"{staging}/route={route}"
         if fs.exists(spark, src) and not fs.rename(spark, src, f"{table}/batch_id={batch_id}"):
             raise RuntimeError(f"could not commit batch {batch_id} of {table}")
+
+
+def write_updates(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                  query_name: str | None = None) -> StreamingQuery:
+    """Run a keyed streaming aggregate in update mode into an update log.
+
+    Each trigger appends only the keys it changed, as ``batch_id=N``
+    committed by rename, so the cost of a trigger follows the rows that
+    arrived rather than the size of the whole result.  ``read_updates``
+    gives the current table.
+    """
+    spark = result.sparkSession
+    fs.mkdirs(spark, path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        commit_batch_dir(spark, batch, path, batch_id, partition_by=())
+
+    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_updates(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current rows of an update log: per key, the row of the newest
+    batch that changed it.  A partial aggregation keeps one row per key and
+    task before the shuffle."""
+    logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(logged).parquet(path)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v").getField(v).alias(v) for v in values])
