@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.transactions import decode_body
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import fraud_rows, parse_silver, price_vnd, routed_rows, with_event_time
-from cardflow.sources.tables import read_bronze, read_messages, read_rates
+from cardflow.sources.tables import distinct_messages, read_bronze, read_messages, read_rates
 
 
 def bronze_silver(spark: SparkSession, root: str, with_object_flag: bool = False) -> DataFrame:
@@ -40,4 +40,4 @@ def feed_silver(spark: SparkSession, root: str, keep: tuple[str, ...] = ("msg_id
     cols = tuple(dict.fromkeys(("msg_id", *keep)))
     msgs = read_messages(spark, root, *dict.fromkeys((*cols, "body")))
     decoded = msgs.select(*cols, decode_body(F.col("body")).alias("transaction_data"))
-    return parse_silver(decoded, keep=cols).dropDuplicates(["msg_id"])
+    return distinct_messages(parse_silver(decoded, keep=cols))

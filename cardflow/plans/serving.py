@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card as fraud_by_card_report
-from cardflow.operators.silver import fraud_rows, parse_silver, safe_rows, to_silver
+from cardflow.operators.silver import fraud_rows, parse_silver, routed_rows, to_silver, with_route
 from cardflow.plans.common import bronze_fraud
 from cardflow.schemas import SILVER_SCHEMA
 from cardflow.session import run_dir
@@ -16,13 +16,15 @@ from cardflow.sources.versioned import VersionedTable
 
 
 def replay_bronze(spark: SparkSession, bronze: DataFrame, rates: DataFrame, target: str) -> DataFrame:
-    """Rebuild silver fraud and safe tables and the gold table from a whole
-    bronze layer into new paths under ``target``; returns the rebuilt gold."""
-    silver = to_silver(bronze, latest_rate_value(rates))
-    fraud_rows(silver).write.parquet(f"{target}/silver_fraud")
-    safe_rows(silver).write.parquet(f"{target}/silver_safe")
-    gold = fraud_by_card_report(spark.read.schema(SILVER_SCHEMA).parquet(f"{target}/silver_fraud"))
-    gold.coalesce(1).write.parquet(f"{target}/gold")
+    """Rebuild the silver fraud and safe tables and the gold table from a
+    whole bronze layer into new paths under ``target``; returns the rebuilt
+    gold.  Bronze is parsed once: both routes come from one write
+    partitioned by route, ``silver/route=fraud`` and ``silver/route=safe``.
+    """
+    silver = with_route(routed_rows(to_silver(bronze, latest_rate_value(rates))))
+    silver.write.partitionBy("route").parquet(f"{target}/silver")
+    fraud = spark.read.schema(SILVER_SCHEMA).parquet(f"{target}/silver/route=fraud")
+    fraud_by_card_report(fraud).coalesce(1).write.parquet(f"{target}/gold")
     return spark.read.parquet(f"{target}/gold")
 
 

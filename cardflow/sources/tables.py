@@ -35,10 +35,13 @@ def read_messages(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per msg_id: rows sharing a msg_id are one message landed twice.
 
-    Callers project to the columns they need before this, so the shuffle on
-    msg_id moves only those columns.
+    Copies of a message are identical rows, so removing them is a plain
+    ``distinct`` over the projected columns: a hash aggregation that drops
+    copies inside each task before the shuffle, where keeping the first row
+    per msg_id would need a sort-based aggregation.  Callers project to the
+    columns they need first, so the shuffle moves only those columns.
     """
-    return messages.dropDuplicates(["msg_id"])
+    return messages.distinct()
 
 
 def message_bronze(messages: DataFrame) -> DataFrame:

@@ -192,3 +192,11 @@ def test_gold_publish_registers_and_replaces(spark, sf01):
     assert spark.sql("SELECT COUNT(*) FROM gold_publish_test").first()[0] == again.count()
     cards = [r.Card for r in spark.table("gold_publish_test").collect()]
     assert cards == sorted(cards, key=lambda c: (c is not None, c))
+
+
+def test_bronze_replay_counts_every_bronze_row(spark, sf01):
+    bronze = spark.read.parquet(f"{sf01}/bronze_txn.parquet").unionByName(
+        message_bronze(read_messages(spark, sf01, "msg_id", "body")))
+    expected = fraud_by_card(parse_silver(bronze).where(F.col("is_fraud") == "Yes"))
+    got = serving.bronze_replay(spark, sf01)
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(expected), key=repr)
