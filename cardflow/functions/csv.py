@@ -57,3 +57,8 @@ def record_json(header: Column, cells: Column) -> Column:
         F.concat(F.lit(',"null":'), F.to_json(F.slice(cells, n_h + 1, F.size(cells) - n_h))),
     ).otherwise(F.lit(""))
     return F.concat(F.lit("{"), F.array_join(pairs, ","), extra, F.lit("}"))
+
+
+def row_json(df_columns: list[str]) -> Column:
+    """A row as one UTF-8 JSON object of its columns (NULL columns omitted)."""
+    return F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df_columns])), "UTF-8")

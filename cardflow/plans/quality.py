@@ -10,7 +10,10 @@ from cardflow.functions.transactions import event_time
 from cardflow.plans.common import bronze_silver
 from cardflow.plans.sql import money_sum as sql_money_sum
 from cardflow.plans.sql import with_silver
+from cardflow.operators.rates import latest_rate_value
+from cardflow.operators.silver import to_silver
 from cardflow.session import run_dir
+from cardflow.sources.tables import read_bronze, read_rates
 
 _SILVER_FIELDS = ["User", "Card", "Year", "Month", "Day", "Time", "use_chip", "merchant_name",
                   "merchant_city", "merchant_state", "Zip", "MCC", "Errors?", "is_fraud", "Amount_USD"]
@@ -21,6 +24,12 @@ def _outcome() -> F.Column:
     return F.when(label == "Yes", "fraud").when(label == "No", "safe").otherwise("unrouted")
 
 
+def silver_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Every bronze row in its 16 silver columns, priced at the newest stored
+    rate, routed or not: the parse all reports share."""
+    return to_silver(read_bronze(spark, root), latest_rate_value(read_rates(spark, root)))
+
+
 def transaction_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct (Year, Month, Day, Time) with its bronze row count and the
     event time built from it."""
@@ -121,3 +130,10 @@ FROM (SELECT parsed.t, parsed.is_object,
              json_extract_string(parsed.obj, '$."Is Fraud?"') AS is_fraud FROM parsed)
 WHERE is_fraud IS NULL OR is_fraud NOT IN ('Yes', 'No')
 """)
+
+SILVER_PROJECTION_SQL = with_silver("""
+SELECT "User", "Card", "Year", "Month", "Day", "Time", use_chip, merchant_name, merchant_city, merchant_state,
+       "Zip", "MCC", "Errors?", is_fraud, "Amount_USD",
+       "Amount_USD" * (SELECT rate FROM exchange_rates ORDER BY updated_at DESC, rate DESC LIMIT 1) AS "Amount_VND"
+FROM silver
+""")

@@ -24,6 +24,7 @@ from cardflow.streaming.medallion import (
     MedallionPaths,
     layer_counts,
     read_gold,
+    read_silver,
     run_medallion,
     start_bronze,
 )
@@ -57,6 +58,14 @@ def _medallion(spark: SparkSession, root: str, name: str) -> MedallionPaths:
     return paths
 
 
+def silver_route(spark: SparkSession, root: str) -> DataFrame:
+    """The silver fraud and safe tables the streaming chain writes from the
+    feed, as one frame with each row's route."""
+    paths = _medallion(spark, root, "silver_route")
+    return read_silver(spark, paths, "fraud").withColumn("route", F.lit("fraud")).unionByName(
+        read_silver(spark, paths, "safe").withColumn("route", F.lit("safe")))
+
+
 def stream_fraud_by_card(spark: SparkSession, root: str) -> DataFrame:
     """All-time fraud loss and cases per card, kept by the streaming chain."""
     return read_gold(spark, _medallion(spark, root, "stream_fraud_by_card"))

@@ -10,12 +10,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.csv import row_json
 from cardflow.functions.transactions import decode_body
 from cardflow.schemas import MESSAGE_SCHEMA
 
 DEDUPE_DELAY = "1 day"
 
 
+def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> None:
+    """Publish each row as one unkeyed message whose body is the row as a
+    JSON object, in parallel and without pacing.
+
+    Parquet writes a message folder with a binary ``body`` column; with
+    ``fmt="kafka"`` the body goes to the ``value`` column and ``options``
+    name the brokers and topic.
+    """
+    column = "value" if fmt == "kafka" else "body"
+    out = rows.select(row_json(rows.columns).alias(column))
+    writer = out.write.format(fmt).mode("append")
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save(target) if fmt != "kafka" else writer.save()
+
+
 def land_feed(messages: DataFrame, folder: str, files: int = 4) -> None:
     """Land stored messages into ``folder`` as ``files`` successive files in
     arrival order, so a file stream sees them as the broker delivered them.

@@ -140,3 +140,21 @@ def test_csv_cells_and_json(spark):
 def test_json_object_flag(spark):
     df = one_col(spark, ['{"a": 1}', "{}", "[1]", '"s"', "1", "{bad"])
     assert [r[0] for r in df.select(is_json_object(F.col("v"))).collect()] == [True, True, False, False, False, False]
+
+
+def test_read_export_csv_and_publish(spark, tmp_path):
+    # Made-up export file for this test: a byte-order mark, an empty cell and a quoted cell.
+    path = tmp_path / "export.csv"
+    path.write_text('\ufeffUser,Errors?,Is Fraud?\n7,"Bad PIN,Timeout",No\n8,,Yes\n', encoding="utf-8")
+    from cardflow.sources.csv_files import read_export_csv
+    from cardflow.streaming.feed import publish_messages
+    import json
+    df = read_export_csv(spark, str(path))
+    assert df.columns == ["User", "Errors?", "Is Fraud?"]
+    assert [tuple(r) for r in df.orderBy("User").collect()] == [("7", "Bad PIN,Timeout", "No"), ("8", "", "Yes")]
+    publish_messages(df, str(tmp_path / "messages"))
+    bodies = [json.loads(bytes(r.body).decode()) for r in spark.read.parquet(str(tmp_path / "messages")).collect()]
+    assert sorted(bodies, key=lambda b: b["User"]) == [
+        {"User": "7", "Errors?": "Bad PIN,Timeout", "Is Fraud?": "No"},
+        {"User": "8", "Errors?": "", "Is Fraud?": "Yes"},
+    ]

@@ -27,6 +27,7 @@ CASES = [
     (volume.fraud_rate_by_entry_mode, volume.FRAUD_RATE_BY_ENTRY_MODE_SQL),
     (volume.fraud_by_merchant_state, volume.FRAUD_BY_MERCHANT_STATE_SQL),
     (volume.error_type_counts, volume.ERROR_TYPE_COUNTS_SQL),
+    (quality.silver_projection, quality.SILVER_PROJECTION_SQL),
     (quality.transaction_event_time, quality.TRANSACTION_EVENT_TIME_SQL),
     (quality.label_values_audit, quality.LABEL_VALUES_AUDIT_SQL),
     (quality.parse_quality_report, quality.PARSE_QUALITY_REPORT_SQL),

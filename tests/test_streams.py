@@ -144,3 +144,11 @@ def test_refreshing_rate_reprices_only_new_batches(spark):
     start_refreshing_rate_join(bronze, load, f"{base}/table", f"{base}/ck").awaitTermination()
     got = sorted((r.batch_id, r.route, r.rate, r.Amount_VND) for r in read_routes(spark, f"{base}/table").collect())
     assert got == [(0, "fraud", 24000.0, 240000.0), (0, "safe", 24000.0, 240000.0), (1, "safe", 25000.0, 250000.0)]
+
+
+def test_silver_route_equals_batch_routes(spark, sf01, feed_bronze):
+    got = streams.silver_route(spark, sf01).drop("Amount_VND")
+    silver = parse_silver(feed_bronze)
+    expected = silver.where(F.col("is_fraud").isin("Yes", "No")).withColumn(
+        "route", F.when(F.col("is_fraud") == "Yes", "fraud").otherwise("safe"))
+    same(got, expected.select(*got.columns))
