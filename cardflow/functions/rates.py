@@ -43,6 +43,7 @@ def cell_text(cell: Column) -> Column:
         ("&quot;", '"'),
         ("&#39;", "'"),
         ("&#44;", ","),
+        ("&copy;", "\u00a9"),
         ("&amp;", "&"),
     ):
         t = F.replace(t, F.lit(entity), F.lit(char))
