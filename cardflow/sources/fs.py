@@ -38,3 +38,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Full paths of the files directly under ``path`` ending in ``suffix``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(p)
+        if st.isFile() and st.getPath().getName().endswith(suffix)
+    )
+
+
+def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
+    fs, p = _fs(spark, path)
+    fs.setTimes(p, millis, -1)

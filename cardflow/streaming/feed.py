@@ -7,12 +7,16 @@ into a folder as time-ordered files that a file stream reads a few at a time.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.csv import row_json
 from cardflow.functions.transactions import decode_body
 from cardflow.schemas import MESSAGE_SCHEMA
+from cardflow.sources import fs
 
 DEDUPE_DELAY = "1 day"
 
@@ -35,27 +39,23 @@ def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
 
 
 def land_feed(messages: DataFrame, folder: str, files: int = 4) -> None:
-    """Land stored messages into ``folder`` as ``files`` successive files in
-    arrival order, so a file stream sees them as the broker delivered them.
+    """Land stored messages into ``folder`` as ``files`` files in arrival
+    order, so a file stream sees them as the broker delivered them.
 
-    Chunk bounds are approximate quantiles of enqueued_at; each chunk is one
-    write, which gives the files increasing modification times.
+    One range-partitioned write on enqueued_at makes the files; each is then
+    moved into ``folder`` in range order with increasing modification times,
+    the order in which file streams pick up new files.
     """
-    t = F.unix_micros("enqueued_at")
+    spark = messages.sparkSession
+    staging = f"{folder}/_landing/{uuid.uuid4().hex}"
     staged = messages.select(*MESSAGE_SCHEMA.fieldNames())
-    if files <= 1:
-        staged.write.mode("append").parquet(folder)
-        return
-    probs = [i / files for i in range(1, files)]
-    cuts = staged.select(t.alias("t")).approxQuantile("t", probs, 0.001)
-    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > lo)
-        if hi is not None:
-            cond = cond & (t <= hi)
-        staged.where(cond).write.mode("append").parquet(folder)
+    staged.repartitionByRange(max(files, 1), "enqueued_at").write.parquet(staging)
+    base = int(time.time() * 1000)
+    for i, part in enumerate(fs.list_files(spark, staging, ".parquet")):
+        target = f"{folder}/feed-{base}-{i:05d}.parquet"
+        fs.set_mtime(spark, part, base + i * 1000)
+        if not fs.rename(spark, part, target):
+            raise RuntimeError(f"could not land {part}")
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
