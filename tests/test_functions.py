@@ -1,4 +1,7 @@
-"""Edge cases of the column transforms, on small rows built here."""
+"""Edge cases of the column transforms, on small rows built here.
+
+Every transaction, page and rate in this file is made up for the tests.
+"""
 
 import datetime as dt
 
