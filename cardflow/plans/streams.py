@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators import classifier
 from cardflow.operators.silver import parse_silver, routed_rows
 from cardflow.plans.model import scoring_start_col, train_fraud_model
 from cardflow.schemas import BRONZE_SCHEMA
@@ -29,6 +28,7 @@ from cardflow.streaming.medallion import (
     start_bronze,
 )
 from cardflow.streaming.pricing import read_routes, start_live_rate, start_refreshing_rate_join
+from cardflow.streaming.scoring import start_fraud_scoring
 from cardflow.streaming.sinks import append_parquet, read_updates, write_snapshots, write_updates
 
 LANDING_FILES = 4
@@ -125,15 +125,10 @@ def hourly_volume_watermarked(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_score_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score each arriving routed message with the stored fraud model."""
-    from pyspark.ml import PipelineModel
-
     base = run_dir(spark, "fraud_score_stream")
     train_fraud_model(spark, root, f"{base}/model")
-    model = PipelineModel.load(f"{base}/model")
-    routed = sr.routed_feed_stream(_feed(spark, root, base))
-    later = classifier.labelled(routed.where(F.col("enqueued_at") >= scoring_start_col()))
-    scores = classifier.score(model, later).select("msg_id", "label", "fraud_score")
-    append_parquet(scores, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    start_fraud_scoring(_feed(spark, root, base), f"{base}/model", f"{base}/table", f"{base}/checkpoint",
+                        since=scoring_start_col()).awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
 

@@ -13,6 +13,7 @@ count.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -107,6 +108,7 @@ def start_gold(spark: SparkSession, paths: MedallionPaths, trigger: dict | None
                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the per-card fraud totals as all-time state; each trigger stores
     the complete table as a new version."""
+    fs.mkdirs(spark, paths.table("silver_fraud"))
     reader = spark.readStream.schema(ROUTE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -134,6 +136,33 @@ def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths
     start_gold(spark, paths).awaitTermination()
 
 
+def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,
+                    trigger: dict | None = None, feed_format: str = "parquet",
+                    feed_options: dict[str, str] | None = None,
+                    max_files_per_trigger: int | None = None,
+                    startup_timeout: float = 600.0) -> list[StreamingQuery]:
+    """Start all layers as long-running queries and return them.
+
+    Bronze starts first; silver attaches only once bronze's sink log exists,
+    so it reads committed bronze files only.  Stop the queries at any point
+    and start again on the same paths to resume.
+    """
+    live = trigger or {"processingTime": "10 seconds"}
+    feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
+    bronze = start_bronze(spark, feed, paths, live)
+    deadline = time.monotonic() + startup_timeout
+    while not fs.exists(spark, f"{paths.table('bronze')}/_spark_metadata"):
+        if bronze.exception() is not None:
+            raise bronze.exception()
+        if time.monotonic() > deadline:
+            bronze.stop()
+            raise TimeoutError("bronze committed no batch before the start-up timeout")
+        time.sleep(0.2)
+    silver = start_silver(spark, rates, paths, live)
+    gold = start_gold(spark, paths, live)
+    return [bronze, silver, gold]
+
+
 def layer_counts(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     """Rows in each stored table of the chain (gold: its current version)."""
     frames = [

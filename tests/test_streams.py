@@ -152,3 +152,58 @@ def test_silver_route_equals_batch_routes(spark, sf01, feed_bronze):
     expected = silver.where(F.col("is_fraud").isin("Yes", "No")).withColumn(
         "route", F.when(F.col("is_fraud") == "Yes", "fraud").otherwise("safe"))
     same(got, expected.select(*got.columns))
+
+
+def test_live_chain_stopped_mid_feed_resumes(spark, sf01, feed_bronze):
+    from cardflow.operators.rates import EmptyRateTable
+    from cardflow.sources.tables import read_rates
+    from cardflow.streaming.medallion import read_gold, start_medallion, start_silver
+
+    paths = MedallionPaths(run_dir(spark, "live_test"))
+    landing = f"{paths.root}/landing"
+    msgs = read_messages(spark, sf01)
+    cut = dt.datetime(2024, 3, 12, tzinfo=dt.timezone.utc)
+    land_feed(msgs.where(F.col("enqueued_at") < cut), landing, 2)
+    rates = read_rates(spark, sf01)
+    with pytest.raises(EmptyRateTable):
+        start_silver(spark, rates.limit(0), paths)
+
+    def run_once():
+        queries = start_medallion(spark, landing, rates, paths, trigger={"processingTime": "1 second"},
+                                  max_files_per_trigger=1)
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.stop()
+
+    run_once()
+    land_feed(msgs.where(F.col("enqueued_at") >= cut), landing, 2)
+    run_once()
+    same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
+
+
+def test_scoring_restart_neither_rescores_nor_skips(spark, sf01):
+    from cardflow.plans.model import fraud_classifier_train, scoring_start_col, train_fraud_model
+    from cardflow.streaming.scoring import start_fraud_scoring
+
+    base = run_dir(spark, "score_test")
+    train_fraud_model(spark, sf01, f"{base}/model")
+    landing = f"{base}/landing"
+    msgs = read_messages(spark, sf01)
+    cut = dt.datetime(2024, 3, 28, tzinfo=dt.timezone.utc)
+
+    def run():
+        feed = read_feed_stream(spark, landing, max_files_per_trigger=1)
+        start_fraud_scoring(feed, f"{base}/model", f"{base}/table", f"{base}/ck",
+                            since=scoring_start_col()).awaitTermination()
+
+    land_feed(msgs.where(F.col("enqueued_at") < cut), landing, 2)
+    run()
+    run()
+    land_feed(msgs.where(F.col("enqueued_at") >= cut), landing, 2)
+    run()
+    got = spark.read.parquet(f"{base}/table").toPandas()
+    batch = fraud_classifier_train(spark, sf01).toPandas()
+    assert got.msg_id.is_unique and set(got.msg_id) == set(batch.msg_id)
+    merged = got.merge(batch, on="msg_id")
+    assert ((merged.fraud_score_x - merged.fraud_score_y).abs() < 1e-9).all()
