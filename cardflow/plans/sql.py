@@ -41,7 +41,7 @@ parsed AS (
   )
 ),
 typed AS (
-  SELECT is_object,
+  SELECT is_object, obj,
     {_int('User')} AS "User",
     {_int('Card')} AS "Card",
     {_int('Year')} AS "Year",

@@ -51,6 +51,24 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
 
 
+def message_stream_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribe to the landed feed and keep every delivered row as it came,
+    binary body included, in an append-only table."""
+    base = run_dir(spark, "message_stream_scan")
+    append_parquet(_feed(spark, root, base), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def table_stream_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read the stored bronze layer as a stream of new commits and keep what
+    arrives: the layer's existing rows, then each later commit."""
+    base = run_dir(spark, "table_stream_scan")
+    read_bronze(spark, root).repartition(LANDING_FILES).write.parquet(f"{base}/bronze")
+    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{base}/bronze")
+    append_parquet(bronze, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
 def _medallion(spark: SparkSession, root: str, name: str) -> MedallionPaths:
     paths = MedallionPaths(run_dir(spark, name))
     landing = _landed_feed(spark, root, paths.root)

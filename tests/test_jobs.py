@@ -200,3 +200,26 @@ def test_bronze_replay_counts_every_bronze_row(spark, sf01):
     expected = fraud_by_card(parse_silver(bronze).where(F.col("is_fraud") == "Yes"))
     got = serving.bronze_replay(spark, sf01)
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(expected), key=repr)
+
+
+def test_layer_operators_round_trip(spark, sf01):
+    from cardflow.plans import layers
+
+    scanned = {(r.file_name, r.line_no): r.asDict() for r in layers.csv_scan(spark, sf01).collect()}
+    encoded = {(r.file_name, r.line_no): json.loads(r.body) for r in layers.json_encode(spark, sf01).collect()}
+    published = sorted(r.body for r in layers.message_publish(spark, sf01).collect())
+    assert set(scanned) == set(encoded)
+    for key, row in scanned.items():
+        assert encoded[key] == {k: v for k, v in row.items() if k not in ("file_name", "line_no") and v is not None}
+    assert published == sorted(r.body for r in layers.json_encode(spark, sf01).collect())
+    parsed = layers.transaction_parse(spark, sf01)
+    renamed = layers.column_rename(spark, sf01)
+    assert renamed.columns[6] == "Amount" and "is_fraud" in renamed.columns
+    assert sorted(rows_of(parsed), key=repr) == sorted(rows_of(renamed), key=repr)
+
+
+def test_stream_scans_keep_every_row(spark, sf01):
+    messages = spark.read.parquet(f"{sf01}/txn_messages.parquet")
+    assert sorted(rows_of(streams.message_stream_scan(spark, sf01)), key=repr) == sorted(rows_of(messages), key=repr)
+    bronze = spark.read.parquet(f"{sf01}/bronze_txn.parquet")
+    assert sorted(rows_of(streams.table_stream_scan(spark, sf01))) == sorted(rows_of(bronze))

@@ -3,7 +3,7 @@ result in DuckDB, on the regular tables and on the ones with dirt."""
 
 import pytest
 
-from cardflow.plans import export, feed, gold, quality, rates, volume
+from cardflow.plans import export, feed, gold, layers, quality, rates, volume
 from tests.compare import assert_same
 
 CASES = [
@@ -28,6 +28,13 @@ CASES = [
     (volume.fraud_by_merchant_state, volume.FRAUD_BY_MERCHANT_STATE_SQL),
     (volume.error_type_counts, volume.ERROR_TYPE_COUNTS_SQL),
     (quality.silver_projection, quality.SILVER_PROJECTION_SQL),
+    (layers.transaction_parse, layers.TRANSACTION_PARSE_SQL),
+    (layers.amount_parse, layers.AMOUNT_PARSE_SQL),
+    (layers.currency_convert, layers.CURRENCY_CONVERT_SQL),
+    (layers.latest_rate_join, layers.LATEST_RATE_JOIN_SQL),
+    (layers.fraud_filter, layers.FRAUD_FILTER_SQL),
+    (layers.safe_filter, layers.SAFE_FILTER_SQL),
+    (layers.rate_table_scan, layers.RATE_TABLE_SCAN_SQL),
     (quality.transaction_event_time, quality.TRANSACTION_EVENT_TIME_SQL),
     (quality.label_values_audit, quality.LABEL_VALUES_AUDIT_SQL),
     (quality.parse_quality_report, quality.PARSE_QUALITY_REPORT_SQL),
