@@ -39,23 +39,32 @@ def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
 
 
 def land_feed(messages: DataFrame, folder: str, files: int = 4) -> None:
-    """Land stored messages into ``folder`` as ``files`` files in arrival
-    order, so a file stream sees them as the broker delivered them.
+    """Land stored messages into ``folder`` as up to ``files`` files in
+    arrival order, so a file stream sees them as the broker delivered them.
 
-    One range-partitioned write on enqueued_at makes the files; each is then
-    moved into ``folder`` in range order with increasing modification times,
-    the order in which file streams pick up new files.
+    The arrival-time span is cut into ``files`` equal chunks (bounds from one
+    aggregate, so a replay lands the same files every time); one write makes
+    a file per chunk, and the files are moved into ``folder`` in chunk order
+    with increasing modification times, the order file streams pick them up.
     """
     spark = messages.sparkSession
-    staging = f"{folder}/_landing/{uuid.uuid4().hex}"
+    t = F.unix_micros("enqueued_at")
     staged = messages.select(*MESSAGE_SCHEMA.fieldNames())
-    staged.repartitionByRange(max(files, 1), "enqueued_at").write.parquet(staging)
+    lo, hi = staged.agg(F.min(t), F.max(t)).first()
+    if lo is None:
+        return
+    width = (hi - lo) // max(files, 1) + 1
+    chunk = F.floor((t - F.lit(lo)) / F.lit(width)).cast("int")
+    staging = f"{folder}/_landing/{uuid.uuid4().hex}"
+    staged.withColumn("_chunk", chunk).repartition("_chunk").write.partitionBy("_chunk").parquet(staging)
     base = int(time.time() * 1000)
-    for i, part in enumerate(fs.list_files(spark, staging, ".parquet")):
-        target = f"{folder}/feed-{base}-{i:05d}.parquet"
-        fs.set_mtime(spark, part, base + i * 1000)
-        if not fs.rename(spark, part, target):
-            raise RuntimeError(f"could not land {part}")
+    chunks = sorted(fs.list_dirs(spark, staging), key=lambda d: int(d.split("=", 1)[1]))
+    for i, name in enumerate(chunks):
+        for j, part in enumerate(fs.list_files(spark, f"{staging}/{name}", ".parquet")):
+            target = f"{folder}/feed-{base}-{i:05d}-{j:03d}.parquet"
+            fs.set_mtime(spark, part, base + i * 1000 + j)
+            if not fs.rename(spark, part, target):
+                raise RuntimeError(f"could not land {part}")
 
 
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
