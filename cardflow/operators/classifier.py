@@ -3,6 +3,8 @@ the same fitted model scores batch and streaming frames."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -10,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NUMERIC = ["log_amount", "is_refund", "is_online", "is_abroad", "n_errors", "is_night", "amount_missing"]
+_NUMERIC = ["log_amount", "is_refund", "is_online", "is_abroad", "n_errors", "is_night", "amount_missing",
+            "hour_sin", "hour_cos", "over_200", "over_500"]
 
 
 def features(silver: DataFrame) -> DataFrame:
@@ -29,6 +32,10 @@ def features(silver: DataFrame) -> DataFrame:
         ((state != "") & ~state.rlike("^[A-Z]{2}$")).cast("double").alias("is_abroad"),
         F.size(errors).cast("double").alias("n_errors"),
         F.coalesce((hour < 6) | (hour >= 22), F.lit(False)).cast("double").alias("is_night"),
+        F.coalesce(F.sin(hour * (2 * math.pi / 24)), F.lit(0.0)).alias("hour_sin"),
+        F.coalesce(F.cos(hour * (2 * math.pi / 24)), F.lit(0.0)).alias("hour_cos"),
+        (F.coalesce(amount, F.lit(0.0)) > 200).cast("double").alias("over_200"),
+        (F.coalesce(amount, F.lit(0.0)) > 500).cast("double").alias("over_500"),
     )
 
 
@@ -37,7 +44,8 @@ def fraud_model_pipeline() -> Pipeline:
 
     Per-category one-hot features (cardholder, merchant category, hour)
     overfit the few fraud labels a month of feed holds, so the model keeps
-    to signals that generalise: amount, refund, online, abroad, errors, night.
+    to signals that generalise: amount and large-amount flags, refund,
+    online, abroad, errors, and the hour of day as a position on a circle.
     """
     assembler = VectorAssembler(inputCols=_NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
