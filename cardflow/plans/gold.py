@@ -69,11 +69,6 @@ def merchant_fraud_rank_by_mcc(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("rank_in_mcc", F.rank().over(w).cast("int"))
 
 
-def fraud_total(fraud: DataFrame) -> DataFrame:
-    """One-row USD total of fraud rows, for cross-report checks."""
-    return fraud.agg(money_sum(F.col("Amount_USD")).alias("total"))
-
-
 _LATEST_RATE = "(SELECT rate FROM exchange_rates ORDER BY updated_at DESC, rate DESC LIMIT 1)"
 
 FRAUD_BY_CARD_SQL = with_silver(f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.csv import row_json
-from cardflow.functions.transactions import decode_body, parse_amount, parse_transaction
+from cardflow.functions.transactions import parse_amount, parse_transaction
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import fraud_rows, safe_rows, to_silver
 from cardflow.plans.export import csv_records

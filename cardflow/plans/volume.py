@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardflow.functions.money import money_sum
 from cardflow.operators import reports
 from cardflow.operators.rates import latest_rate_value
-from cardflow.operators.silver import is_fraud_flag, price_vnd, routed_rows, with_event_time, with_route
-from cardflow.plans.common import bronze_routed, bronze_silver
+from cardflow.operators.silver import is_fraud_flag, price_vnd, with_route
+from cardflow.plans.common import bronze_routed
 from cardflow.plans.sql import money_sum as sql_money_sum
 from cardflow.plans.sql import with_silver
 from cardflow.sources.tables import read_rates
