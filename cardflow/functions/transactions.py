@@ -33,7 +33,7 @@ def is_json_object(text: Column) -> Column:
 def parse_amount(amount: Column) -> Column:
     """`$12.34` to 12.34: every `$` is removed and the rest cast to double.
     Signs survive; thousands separators and other text give NULL."""
-    return F.regexp_replace(amount, r"\$", "").try_cast("double")
+    return F.replace(amount, F.lit("$"), F.lit("")).try_cast("double")
 
 
 def raw_field(name: str) -> Column:

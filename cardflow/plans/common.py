@@ -31,13 +31,19 @@ def bronze_priced(spark: SparkSession, root: str) -> DataFrame:
     return price_vnd(bronze_silver(spark, root), rate)
 
 
-def feed_silver(spark: SparkSession, root: str, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def feed_silver(spark: SparkSession, root: str, keep: tuple[str, ...] = ("msg_id",),
+                fields: tuple[str, ...] | None = None) -> DataFrame:
     """One silver row per distinct feed message, with ``keep`` columns.
 
     Copies of a message are identical, so each body is parsed where it is
-    read and only the parsed fields cross the shuffle that removes copies.
+    read and copies are removed after projecting to ``keep`` and the silver
+    ``fields`` the caller needs (all when None): only those columns cross
+    the shuffle, and filters on them run before it.
     """
     cols = tuple(dict.fromkeys(("msg_id", *keep)))
     msgs = read_messages(spark, root, *dict.fromkeys((*cols, "body")))
     decoded = msgs.select(*cols, decode_body(F.col("body")).alias("transaction_data"))
-    return distinct_messages(parse_silver(decoded, keep=cols))
+    parsed = parse_silver(decoded, keep=cols)
+    if fields is not None:
+        parsed = parsed.select(*cols, *[F.col(f"`{f}`") for f in fields])
+    return distinct_messages(parsed)

@@ -53,7 +53,8 @@ def duplicate_body_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lagged(spark: SparkSession, root: str) -> DataFrame:
-    feed = with_times(feed_silver(spark, root, keep=("msg_id", "enqueued_at")))
+    fields = ("Year", "Month", "Day", "Time")
+    feed = with_times(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=fields))
     lag = (F.unix_micros("enqueued_at") - F.unix_micros("event_ts")) / 1e6
     return feed.withColumn("lag", lag)
 
@@ -100,7 +101,8 @@ def card_amount_outliers(spark: SparkSession, root: str, min_rows: int = 10,
     Card statistics come from a partial aggregation; rows then meet their
     card's statistics in a join that adaptive execution splits for hot cards.
     """
-    feed = routed_rows(feed_silver(spark, root, keep=("msg_id",))).where(
+    fields = ("User", "Card", "Amount_USD", "is_fraud")
+    feed = routed_rows(feed_silver(spark, root, keep=("msg_id",), fields=fields)).where(
         F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("Amount_USD").isNotNull()
     ).select("msg_id", "User", "Card", "Amount_USD", "is_fraud")
     stats = feed.groupBy("User", "Card").agg(

@@ -17,12 +17,16 @@ from cardflow.session import run_dir
 SCORING_START = dt.datetime(2024, 3, 25, tzinfo=dt.timezone.utc)
 
 
+# Silver fields the classifier reads (features and label).
+MODEL_FIELDS = ("Amount_USD", "merchant_city", "merchant_state", "Time", "Errors?", "is_fraud")
+
+
 def scoring_start_col() -> F.Column:
     return F.timestamp_micros(F.lit(int(SCORING_START.timestamp() * 1_000_000)))
 
 
 def routed_feed(spark: SparkSession, root: str) -> DataFrame:
-    return routed_rows(feed_silver(spark, root, keep=("msg_id", "enqueued_at")))
+    return routed_rows(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=MODEL_FIELDS))
 
 
 def train_fraud_model(spark: SparkSession, root: str, model_path: str) -> PipelineModel:

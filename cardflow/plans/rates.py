@@ -154,7 +154,8 @@ def rate_history_upsert(spark: SparkSession, root: str, table: str | None = None
 
 
 def _routed_feed_asof(spark: SparkSession, root: str) -> DataFrame:
-    feed = with_times(routed_rows(feed_silver(spark, root, keep=("msg_id",))))
+    fields = ("Year", "Month", "Day", "Time", "Amount_USD", "is_fraud")
+    feed = with_times(routed_rows(feed_silver(spark, root, keep=("msg_id",), fields=fields)))
     return R.attach_rate_asof(feed, "event_ts", read_rates(spark, root))
 
 
