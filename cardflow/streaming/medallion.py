@@ -57,8 +57,12 @@ def bronze_stream(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
 
 
 def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths,
-                 trigger: dict | None = None) -> StreamingQuery:
-    return append_parquet(bronze_stream(feed), paths.table("bronze"), paths.checkpoint("bronze"), trigger)
+                 trigger: dict | None = None, dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
+    """Land the feed in bronze.  ``dedupe_delay`` bounds how far behind the
+    newest arrival a message's first copy may come and still be kept; it
+    also bounds the msg_id state."""
+    return append_parquet(bronze_stream(feed, dedupe_delay), paths.table("bronze"),
+                          paths.checkpoint("bronze"), trigger)
 
 
 def silver_route_writer(spark: SparkSession, paths: MedallionPaths, rate_of_batch: Callable[[], float]):
@@ -122,7 +126,7 @@ def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
 
 def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,
                   feed_format: str = "parquet", feed_options: dict[str, str] | None = None,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, dedupe_delay: str = DEDUPE_DELAY) -> None:
     """Process everything available now through bronze, silver and gold.
 
     Layers run in order, each until its input is drained, so the run is a
@@ -131,7 +135,7 @@ def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths
     layers take whatever their input table committed.
     """
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
-    start_bronze(spark, feed, paths).awaitTermination()
+    start_bronze(spark, feed, paths, dedupe_delay=dedupe_delay).awaitTermination()
     start_silver(spark, rates, paths).awaitTermination()
     start_gold(spark, paths).awaitTermination()
 
@@ -140,7 +144,7 @@ def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, pat
                     trigger: dict | None = None, feed_format: str = "parquet",
                     feed_options: dict[str, str] | None = None,
                     max_files_per_trigger: int | None = None,
-                    startup_timeout: float = 600.0) -> list[StreamingQuery]:
+                    startup_timeout: float = 600.0, dedupe_delay: str = DEDUPE_DELAY) -> list[StreamingQuery]:
     """Start all layers as long-running queries and return them.
 
     Bronze starts first; silver attaches only once bronze's sink log exists,
@@ -149,7 +153,7 @@ def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, pat
     """
     live = trigger or {"processingTime": "10 seconds"}
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
-    bronze = start_bronze(spark, feed, paths, live)
+    bronze = start_bronze(spark, feed, paths, live, dedupe_delay)
     deadline = time.monotonic() + startup_timeout
     while not fs.exists(spark, f"{paths.table('bronze')}/_spark_metadata"):
         if bronze.exception() is not None:
