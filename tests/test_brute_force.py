@@ -3,6 +3,7 @@ independent brute-force versions written with Python's standard library and
 pandas."""
 
 import csv
+import datetime as dt
 import html.parser
 import json
 import math
@@ -155,3 +156,62 @@ def test_silver_live_rate_equals_merge_asof(spark, sf01):
     merged = exp.merge(got, on="msg_id")
     assert len(merged) == len(routed) == len(got)
     assert (merged.r.fillna(-1) == merged.rate.fillna(-1)).all()
+
+
+def expected_json_rate(body):
+    if body is None:
+        return None
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    usd = doc.get("usd") if isinstance(doc, dict) else None
+    vnd = usd.get("vnd") if isinstance(usd, dict) else None
+    if isinstance(vnd, bool) or vnd is None:
+        return None
+    if isinstance(vnd, (int, float)):
+        return float(vnd)
+    if isinstance(vnd, str) and NUMBER.match(vnd.strip()):
+        return float(vnd.strip())
+    return None
+
+
+def _resolved(spark, root):
+    out = []
+    for r in spark.read.parquet(f"{root}/rate_fetches.parquet").collect():
+        api, page = expected_json_rate(r.api_body), expected_html_rate(r.html)
+        if api is not None:
+            rate, source = (api, "api") if api != 0 else (None, "failed")
+        elif page is not None and page != 0:
+            rate, source = page, "html"
+        else:
+            rate, source = None, "failed"
+        out.append((r.fetch_id, r.fetched_at, api, page, rate, source))
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_rate_reports_equal_brute_force(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    fetches = _resolved(spark, root)
+    got = {r.fetch_id: (r.rate, r.source) for r in rates.rate_resolve(spark, root).collect()}
+    assert got == {f[0]: (f[4], f[5]) for f in fetches}
+
+    daily = {}
+    for f in fetches:
+        d = f[1].astimezone(dt.timezone.utc).date() if f[1].tzinfo else f[1].date()
+        c = daily.setdefault(d, {"api": 0, "html": 0, "failed": 0})
+        c[f[5]] += 1
+    got = {r.fetch_date: (r.fetches, r.api, r.html, r.failed) for r in rates.crawler_outcomes_daily(spark, root).collect()}
+    assert got == {d: (sum(c.values()), c["api"], c["html"], c["failed"]) for d, c in daily.items()}
+
+    spread = {f[0]: (f[2], f[3], f[2] - f[3]) for f in fetches if f[2] is not None and f[2] != 0 and f[3] is not None}
+    got = {r.fetch_id: (r.api_rate, r.html_rate, r.spread) for r in rates.api_html_rate_spread(spark, root).collect()}
+    assert got == spread
+
+    times = sorted({f[1] for f in fetches if f[5] != "failed"})
+    gaps = {a: (b, (b - a).total_seconds() / 60) for a, b in zip(times, times[1:]) if (b - a).total_seconds() > 1800}
+    got = {r.gap_start: (r.gap_end, r.gap_minutes) for r in rates.rate_refresh_gaps(spark, root).collect()}
+    assert set(got) == set(gaps)
+    for k, (end, minutes) in gaps.items():
+        assert got[k][0] == end and abs(got[k][1] - minutes) < 1e-6
