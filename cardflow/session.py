@@ -14,19 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for stored tables and checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared folder for stored tables and checkpoints, and make
+    sure Spark's own checkpoints (``DataFrame.checkpoint``) go there too."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    root = tempfile.mkdtemp(prefix="cardflow-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="cardflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
