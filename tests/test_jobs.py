@@ -223,3 +223,15 @@ def test_stream_scans_keep_every_row(spark, sf01):
     assert sorted(rows_of(streams.message_stream_scan(spark, sf01)), key=repr) == sorted(rows_of(messages), key=repr)
     bronze = spark.read.parquet(f"{sf01}/bronze_txn.parquet")
     assert sorted(rows_of(streams.table_stream_scan(spark, sf01))) == sorted(rows_of(bronze))
+
+
+def test_components_on_a_long_chain(spark):
+    from cardflow.operators.graph import card_merchant_components
+    # Made-up chain of 40 cards and 41 merchants linked end to end, plus a separate pair.
+    rows = [(i, 0, f"m{i:03d}") for i in range(40)] + [(i, 0, f"m{i + 1:03d}") for i in range(40)]
+    rows += [(100, 1, "z1")]
+    edges = spark.createDataFrame(rows, "User INT, Card INT, merchant_name STRING")
+    got = {(r.User, r.Card): (r.component, r.component_cards, r.component_merchants)
+           for r in card_merchant_components(edges, ["User", "Card"], "merchant_name").collect()}
+    assert got[(100, 1)] == ("z1", 1, 1)
+    assert all(got[(i, 0)] == ("m000", 40, 41) for i in range(40))
