@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_sum
+from cardflow.functions.transactions import ntz_floor_hour
 from cardflow.operators import reports
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import is_fraud_flag, price_vnd, with_route
@@ -97,6 +98,36 @@ def rolling_7d_fraud_loss(spark: SparkSession, root: str) -> DataFrame:
     return daily.join(spread, "txn_date", "left").select("txn_date", "fraud_amount_usd", "rolling_7d_usd")
 
 
+def merchant_volume_spikes(spark: SparkSession, root: str, factor: float = 3.0,
+                           min_count: int = 5, hours: int = 24) -> DataFrame:
+    """Merchant-hours whose routed transactions jump to at least ``factor``
+    times the merchant's average over the previous ``hours`` clock hours
+    (hours without rows count 0), with at least ``min_count`` transactions:
+    a sign of a compromised terminal or a scripted attack.
+
+    Each merchant-hour's count is spread to the ``hours`` hours after it and
+    summed per target hour, an equi-aggregation over aggregated rows, so no
+    merchant's history is sorted in one task.
+    """
+    routed = bronze_routed(spark, root, timed=True).where(
+        F.col("merchant_name").isNotNull() & F.col("event_time").isNotNull())
+    hourly = routed.groupBy("merchant_name", ntz_floor_hour(F.col("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("txn_count"))
+    spread = hourly.select(
+        "merchant_name",
+        F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("_k"),
+        "hour_start", "txn_count",
+    ).select(
+        "merchant_name",
+        (F.col("hour_start") + F.make_dt_interval(F.lit(0), F.col("_k"))).alias("hour_start"),
+        F.col("txn_count").alias("_prior"),
+    ).groupBy("merchant_name", "hour_start").agg(F.sum("_prior").alias("_trailing"))
+    joined = hourly.join(spread, ["merchant_name", "hour_start"], "left")
+    mean = (F.coalesce(F.col("_trailing"), F.lit(0)) / hours).alias("trailing_mean")
+    out = joined.select("merchant_name", "hour_start", "txn_count", mean)
+    return out.where((F.col("txn_count") >= min_count) & (F.col("txn_count") >= factor * F.col("trailing_mean")))
+
+
 def fraud_rate_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Share of routed transactions labelled fraud per hour of the day."""
     routed = bronze_routed(spark, root, timed=True).where(F.col("event_time").isNotNull())
@@ -245,3 +276,13 @@ FROM (SELECT DISTINCT rid, error, is_fraud FROM (
         FROM {_ROUTED} AND "Errors?" IS NOT NULL))
 GROUP BY 1
 """)
+
+MERCHANT_VOLUME_SPIKES_SQL = with_silver(f"""
+SELECT merchant_name, hour_start, txn_count, trailing_mean FROM (
+  SELECT merchant_name, hour_start, txn_count,
+         coalesce(SUM(txn_count) OVER (PARTITION BY merchant_name ORDER BY hour_start
+                  RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) / 24.0 AS trailing_mean
+  FROM (SELECT merchant_name, date_trunc('hour', event_time) AS hour_start, COUNT(*) AS txn_count
+        FROM {_ROUTED} AND merchant_name IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2))
+WHERE txn_count >= 5 AND txn_count >= 3 * trailing_mean
+""")

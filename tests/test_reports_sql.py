@@ -27,6 +27,7 @@ CASES = [
     (volume.fraud_rate_by_entry_mode, volume.FRAUD_RATE_BY_ENTRY_MODE_SQL),
     (volume.fraud_by_merchant_state, volume.FRAUD_BY_MERCHANT_STATE_SQL),
     (volume.error_type_counts, volume.ERROR_TYPE_COUNTS_SQL),
+    (volume.merchant_volume_spikes, volume.MERCHANT_VOLUME_SPIKES_SQL),
     (quality.silver_projection, quality.SILVER_PROJECTION_SQL),
     (layers.transaction_parse, layers.TRANSACTION_PARSE_SQL),
     (layers.amount_parse, layers.AMOUNT_PARSE_SQL),
