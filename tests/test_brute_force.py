@@ -215,3 +215,45 @@ def test_rate_reports_equal_brute_force(spark, request, tables):
     assert set(got) == set(gaps)
     for k, (end, minutes) in gaps.items():
         assert got[k][0] == end and abs(got[k][1] - minutes) < 1e-6
+
+
+def test_fraud_loss_vnd_asof_daily_equals_pandas(spark, sf01):
+    priced = rates.asof_rate_convert(spark, sf01).toPandas()
+    labels = routed_rows(feed_silver(spark, sf01, keep=("msg_id",))).select("msg_id", "is_fraud").toPandas()
+    rows = priced.merge(labels, on="msg_id")
+    rows = rows[(rows.is_fraud == "Yes") & rows.event_time.notna()].copy()
+    rows["d"] = pd.to_datetime(rows.event_time).dt.date
+    exp = {}
+    for d, g in rows.groupby("d"):
+        priced_rows = g.Amount_VND.notna().sum()
+        exp[d] = (len(g), int(priced_rows), round(g.Amount_VND.sum(), 2) if priced_rows else None)
+    got = {r.txn_date: (r.fraud_rows, r.priced_rows, round(r.fraud_amount_vnd, 2) if r.fraud_amount_vnd is not None else None)
+           for r in rates.fraud_loss_vnd_asof_daily(spark, sf01).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_rate_history_upsert_equals_set_logic(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    stored = [(r.currency, r.rate, r.updated_at) for r in spark.read.parquet(f"{root}/exchange_rates.parquet").collect()]
+    keys = {(c, t) for c, _, t in stored}
+    fresh = {}
+    for f in _resolved(spark, root):
+        if f[5] != "failed":
+            k = ("USD", f[1])
+            fresh[k] = max(fresh.get(k, f[4]), f[4])
+    expected = stored + [(c, r, t) for (c, t), r in fresh.items() if (c, t) not in keys]
+    got = [(r.currency, r.rate, r.updated_at) for r in rates.rate_history_upsert(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_watermarked_hours_never_exceed_the_full_count(spark, sf01):
+    full = with_times(routed_rows(feed_silver(spark, sf01, keep=("msg_id",))))
+    full = full.where(F.col("event_ts").isNotNull()).groupBy(
+        F.window("event_ts", "1 hour").start.alias("h")).count().toPandas()
+    exact = dict(zip(pd.to_datetime(full.h), full["count"]))
+    got = streams.hourly_volume_watermarked(spark, sf01).toPandas()
+    assert got.hour_start.is_unique
+    for h, n in zip(pd.to_datetime(got.hour_start), got.txn_count):
+        assert 0 < n <= exact[h]
+    assert got.txn_count.sum() >= 0.9 * sum(exact.values())
