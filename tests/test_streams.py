@@ -29,12 +29,22 @@ def feed_bronze(spark, sf01):
     return message_bronze(read_messages(spark, sf01, "msg_id", "body"))
 
 
-def test_bronze_ingest_lands_each_message_once(spark, sf01, feed_bronze):
-    same(streams.bronze_ingest(spark, sf01), feed_bronze)
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_bronze_ingest_lands_each_message_once(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    same(streams.bronze_ingest(spark, root), message_bronze(read_messages(spark, root, "msg_id", "body")))
 
 
-def test_stream_gold_equals_batch(spark, sf01, feed_bronze):
-    same(streams.stream_fraud_by_card(spark, sf01), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_stream_gold_equals_batch(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    bronze = message_bronze(read_messages(spark, root, "msg_id", "body"))
+    same(streams.stream_fraud_by_card(spark, root), fraud_by_card(fraud_rows(parse_silver(bronze))))
+
+
+def test_stream_hourly_volume_equals_batch_on_odd_tables(spark, odd):
+    bronze = message_bronze(read_messages(spark, odd, "msg_id", "body"))
+    same(streams.stream_hourly_volume(spark, odd), hourly_volume(with_times(routed_rows(parse_silver(bronze)))))
 
 
 def test_medallion_layers_add_up(spark, sf01, feed_bronze):
