@@ -217,3 +217,29 @@ def test_scoring_restart_neither_rescores_nor_skips(spark, sf01):
     assert got.msg_id.is_unique and set(got.msg_id) == set(batch.msg_id)
     merged = got.merge(batch, on="msg_id")
     assert ((merged.fraud_score_x - merged.fraud_score_y).abs() < 1e-9).all()
+
+
+def test_live_chain_stopped_abruptly_loses_and_repeats_nothing(spark, sf01, feed_bronze):
+    import time as _time
+
+    from cardflow.sources.tables import read_rates
+    from cardflow.streaming.medallion import read_gold, start_medallion
+
+    paths = MedallionPaths(run_dir(spark, "abrupt_test"))
+    landing = f"{paths.root}/landing"
+    land_feed(read_messages(spark, sf01), landing, 4)
+    rates = read_rates(spark, sf01)
+    queries = start_medallion(spark, landing, rates, paths, trigger={"processingTime": "500 milliseconds"},
+                              max_files_per_trigger=1)
+    deadline = _time.monotonic() + 120
+    while not queries[1].recentProgress and _time.monotonic() < deadline:
+        _time.sleep(0.1)
+    for q in queries:
+        q.stop()
+    queries = start_medallion(spark, landing, rates, paths, trigger={"processingTime": "500 milliseconds"},
+                              max_files_per_trigger=1)
+    for q in queries:
+        q.processAllAvailable()
+    for q in queries:
+        q.stop()
+    same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
