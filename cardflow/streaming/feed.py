@@ -81,13 +81,18 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
-def distinct_feed(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def distinct_feed(stream: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
     """Drop the copies of a message landed more than once.
 
     Copies of a message are identical rows, enqueued_at included, so the
     state for a msg_id is needed only until the watermark on enqueued_at
-    passes it; state stays bounded by ``delay`` worth of messages.
+    passes it; state stays bounded by ``delay`` worth of messages, and a
+    first copy arriving more than ``delay`` behind the newest arrival is
+    dropped as late.  ``delay=None`` removes copies exactly whatever the
+    arrival order, keeping every msg_id in state.
     """
+    if delay is None:
+        return stream.dropDuplicates(["msg_id"])
     return stream.withWatermark("enqueued_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
 
 

@@ -51,16 +51,17 @@ class MedallionPaths:
         return f"{self.root}/checkpoints/{layer}"
 
 
-def bronze_stream(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def bronze_stream(feed: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
     """Every delivered message once, as raw text; nothing parsed or filtered."""
     return decoded_feed(distinct_feed(feed, delay), keep=()).select("transaction_data")
 
 
 def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths,
-                 trigger: dict | None = None, dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
+                 trigger: dict | None = None, dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
     """Land the feed in bronze.  ``dedupe_delay`` bounds how far behind the
     newest arrival a message's first copy may come and still be kept; it
-    also bounds the msg_id state."""
+    also bounds the msg_id state.  None removes copies exactly in any
+    arrival order, keeping every msg_id in state."""
     return append_parquet(bronze_stream(feed, dedupe_delay), paths.table("bronze"),
                           paths.checkpoint("bronze"), trigger)
 
@@ -126,7 +127,7 @@ def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
 
 def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,
                   feed_format: str = "parquet", feed_options: dict[str, str] | None = None,
-                  max_files_per_trigger: int | None = None, dedupe_delay: str = DEDUPE_DELAY) -> None:
+                  max_files_per_trigger: int | None = None, dedupe_delay: str | None = DEDUPE_DELAY) -> None:
     """Process everything available now through bronze, silver and gold.
 
     Layers run in order, each until its input is drained, so the run is a
@@ -144,7 +145,7 @@ def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, pat
                     trigger: dict | None = None, feed_format: str = "parquet",
                     feed_options: dict[str, str] | None = None,
                     max_files_per_trigger: int | None = None,
-                    startup_timeout: float = 600.0, dedupe_delay: str = DEDUPE_DELAY) -> list[StreamingQuery]:
+                    startup_timeout: float = 600.0, dedupe_delay: str | None = DEDUPE_DELAY) -> list[StreamingQuery]:
     """Start all layers as long-running queries and return them.
 
     Bronze starts first; silver attaches only once bronze's sink log exists,

@@ -243,3 +243,19 @@ def test_live_chain_stopped_abruptly_loses_and_repeats_nothing(spark, sf01, feed
     for q in queries:
         q.stop()
     same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
+
+
+def test_exact_dedupe_in_any_arrival_order(spark, sf01, feed_bronze):
+    from cardflow.sources.tables import read_rates
+    from cardflow.streaming.medallion import read_gold, run_medallion
+
+    paths = MedallionPaths(run_dir(spark, "reverse_test"))
+    landing = f"{paths.root}/landing"
+    msgs = read_messages(spark, sf01)
+    cut = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
+    land_feed(msgs.where(F.col("enqueued_at") >= cut), landing, 2)
+    land_feed(msgs.where(F.col("enqueued_at") < cut), landing, 2)
+    run_medallion(spark, landing, read_rates(spark, sf01), paths, max_files_per_trigger=1, dedupe_delay=None)
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
+    same(bronze, feed_bronze)
+    same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
