@@ -259,3 +259,25 @@ def test_exact_dedupe_in_any_arrival_order(spark, sf01, feed_bronze):
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
     same(bronze, feed_bronze)
     same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
+
+
+def test_chain_silver_can_refresh_the_rate_per_batch(spark):
+    from cardflow.streaming.medallion import read_silver, start_silver
+
+    paths = MedallionPaths(run_dir(spark, "silver_refresh_test"))
+    rates_path = f"{paths.root}/rates"
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "currency string, rate double, updated_at timestamp"
+    spark.createDataFrame([("USD", 24000.0, t0)], schema).write.parquet(rates_path)
+    # Made-up transactions for this test.
+    body = '{{"User": "1", "Card": "0", "Amount": "$10.00", "Is Fraud?": "{0}"}}'
+    spark.createDataFrame([(body.format("Yes"),)], "transaction_data string").coalesce(1) \
+        .write.parquet(paths.table("bronze"))
+    load = lambda: spark.read.parquet(rates_path)
+    start_silver(spark, load(), paths, refresh_rate=load).awaitTermination()
+    spark.createDataFrame([("USD", 25000.0, t0 + dt.timedelta(hours=1))], schema).write.mode("append").parquet(rates_path)
+    spark.createDataFrame([(body.format("No"),)], "transaction_data string").coalesce(1) \
+        .write.mode("append").parquet(paths.table("bronze"))
+    start_silver(spark, load(), paths, refresh_rate=load).awaitTermination()
+    assert [r.Amount_VND for r in read_silver(spark, paths, "fraud").collect()] == [240000.0]
+    assert [r.Amount_VND for r in read_silver(spark, paths, "safe").collect()] == [250000.0]
