@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.transactions import (
     FRAUD_LABEL,
+    raw_field,
     SAFE_LABEL,
     event_time,
     event_time_utc,
@@ -15,7 +16,7 @@ from cardflow.functions.transactions import (
     route_of,
     typed_fields,
 )
-from cardflow.schemas import SILVER_COLUMNS
+from cardflow.schemas import SILVER_COLUMNS, TRANSACTION_FIELDS
 
 
 def parse_silver(
@@ -32,12 +33,15 @@ def parse_silver(
     as a second, pruned parse of every row.  Columns in ``keep`` pass through.
     """
     text = F.col(text_col)
-    flag = [is_json_object(text).alias("is_object")] if with_object_flag else []
-    passthrough = [F.col(k) for k in keep] + ([text] if with_object_flag else [])
-    staged = df.select(*passthrough, *flag, F.inline(F.array(parse_transaction(text))))
+    passthrough = [F.col(k) for k in keep] + ([text] if with_object_flag and text_col not in keep else [])
+    staged = df.select(*passthrough, F.inline(F.array(parse_transaction(text))))
     cols = [F.col(k) for k in keep]
     if with_object_flag:
-        cols += [F.col(text_col), F.col("is_object")]
+        # Any parsed field means the text was an object; only rows with no
+        # field at all need the second look at the text.
+        any_field = F.coalesce(*[raw_field(name) for name, _ in TRANSACTION_FIELDS]).isNotNull()
+        flag = F.when(any_field, F.lit(True)).otherwise(is_json_object(text)).alias("is_object")
+        cols += ([] if text_col in keep else [F.col(text_col)]) + [flag]
     return staged.select(*cols, *typed_fields())
 
 
