@@ -155,9 +155,9 @@ def silver_live_rate(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "silver_live_rate")
     feed = decoded_feed(distinct_feed(_feed(spark, root, base)))
     routed = routed_rows(parse_silver(feed, keep=("msg_id", "enqueued_at")))
-    start_live_rate(routed, lambda: read_rates(spark, root), f"{base}/table",
+    start_live_rate(routed, lambda: read_rates(spark, root), f"{base}/tables",
                     f"{base}/checkpoint").awaitTermination()
-    return read_routes(spark, f"{base}/table").select(
+    return read_routes(spark, f"{base}/tables").select(
         "msg_id", "route", "enqueued_at", "Amount_USD", "rate", "Amount_VND"
     )
 
@@ -168,6 +168,6 @@ def refreshing_rate_join(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "refreshing_rate_join")
     read_bronze(spark, root).repartition(LANDING_FILES).write.parquet(f"{base}/bronze")
     bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{base}/bronze")
-    start_refreshing_rate_join(bronze, lambda: read_rates(spark, root), f"{base}/table",
+    start_refreshing_rate_join(bronze, lambda: read_rates(spark, root), f"{base}/tables",
                                f"{base}/checkpoint").awaitTermination()
-    return read_routes(spark, f"{base}/table")
+    return read_routes(spark, f"{base}/tables")

@@ -2,9 +2,9 @@
 
 A stream-static join fixes its static side's file listing at start-up, so
 newly stored rates would go unseen.  Here each micro-batch rereads the rate
-history inside ``foreachBatch`` and commits both routes of the batch with a
-single rename: a retried batch is skipped whole, so no row is ever priced
-twice or at two different rates.
+history inside ``foreachBatch`` and commits its fraud and safe rows to their
+tables as ``batch_id=N`` folders by rename; a retried batch keeps what an
+earlier attempt committed, so no row is ever written or priced twice.
 """
 
 from __future__ import annotations
@@ -17,61 +17,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.rates import attach_rate_asof, latest_rate_value
 from cardflow.operators.silver import routed_rows, to_silver, with_route
-from cardflow.streaming.sinks import commit_batch_dir
+from cardflow.sources import fs
+from cardflow.streaming.sinks import commit_routes
 
+ROUTES = ("fraud", "safe")
 
-def read_routes(spark: SparkSession, table: str, route: str | None = None) -> DataFrame:
-    """Rows of a route table written by these streams; ``route`` selects one
-    route by partition pruning."""
-    df = spark.read.parquet(table)
-    return df.where(F.col("route") == route) if route else df
 
+def route_tables(root: str) -> dict[str, str]:
+    """The fraud and safe table paths under ``root``."""
+    return {route: f"{root}/silver_{route}" for route in ROUTES}
 
-def refreshing_rate_writer(spark: SparkSession, load_rates: Callable[[], DataFrame], table: str):
-    """foreachBatch function: price the batch at the newest stored rate at the
-    moment it runs and commit its fraud and safe rows together."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rate = latest_rate_value(load_rates())
-        silver = with_route(routed_rows(to_silver(batch, rate))).withColumn("rate", F.lit(rate))
-        commit_batch_dir(spark, silver, table, batch_id)
-
-    return write
+def read_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Both route tables under ``root`` as one frame with each row's route."""
+    frames = [spark.read.parquet(path).withColumn("route", F.lit(route))
+              for route, path in route_tables(root).items()]
+    return frames[0].unionByName(frames[1])
 
 
-def start_refreshing_rate_join(bronze: DataFrame, load_rates: Callable[[], DataFrame], table: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    spark = bronze.sparkSession
+def _start(stream: DataFrame, write, root: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    for path in route_tables(root).values():
+        fs.mkdirs(stream.sparkSession, path)
     return (
-        bronze.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(refreshing_rate_writer(spark, load_rates, table))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
-def live_rate_writer(spark: SparkSession, load_rates: Callable[[], DataFrame], table: str):
-    """foreachBatch function: price each routed message at the newest stored
-    rate not after its arrival, then commit both routes together."""
+def start_refreshing_rate_join(bronze: DataFrame, load_rates: Callable[[], DataFrame], root: str,
+                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Route bronze micro-batches into fraud and safe tables under ``root``,
+    each batch priced at the newest stored rate at the moment it runs; the
+    rate used is kept with every row."""
+    spark = bronze.sparkSession
+    tables = route_tables(root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        priced = attach_rate_asof(batch, "enqueued_at", load_rates())
-        out = with_route(priced).select(
-            "msg_id", "route", "enqueued_at", "Amount_USD", "rate",
-            (F.col("Amount_USD") * F.col("rate")).alias("Amount_VND"),
-        )
-        commit_batch_dir(spark, out, table, batch_id)
+        rate = latest_rate_value(load_rates())
+        silver = with_route(routed_rows(to_silver(batch, rate))).withColumn("rate", F.lit(rate))
+        commit_routes(spark, silver, tables, batch_id)
 
-    return write
+    return _start(bronze, write, root, checkpoint, trigger)
 
 
-def start_live_rate(routed: DataFrame, load_rates: Callable[[], DataFrame], table: str,
+def start_live_rate(routed: DataFrame, load_rates: Callable[[], DataFrame], root: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Price each routed message at the newest stored rate not after its
+    arrival and append it to the fraud or safe table under ``root``."""
     spark = routed.sparkSession
-    return (
-        routed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(live_rate_writer(spark, load_rates, table))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    tables = route_tables(root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        priced = with_route(attach_rate_asof(batch, "enqueued_at", load_rates()))
+        out = priced.select("msg_id", "route", "enqueued_at", "Amount_USD", "rate",
+                            (F.col("Amount_USD") * F.col("rate")).alias("Amount_VND"))
+        commit_routes(spark, out, tables, batch_id)
 
+    return _start(routed, write, root, checkpoint, trigger)

@@ -147,12 +147,12 @@ def test_refreshing_rate_reprices_only_new_batches(spark):
         .coalesce(1).write.parquet(f"{base}/bronze")
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(f"{base}/bronze")
     load = lambda: spark.read.parquet(rates_path)
-    start_refreshing_rate_join(bronze, load, f"{base}/table", f"{base}/ck").awaitTermination()
+    start_refreshing_rate_join(bronze, load, f"{base}/tables", f"{base}/ck").awaitTermination()
     spark.createDataFrame([("USD", 25000.0, t0 + dt.timedelta(hours=1))], schema).write.mode("append").parquet(rates_path)
     spark.createDataFrame([(body.format("No"),)], "transaction_data string").write.mode("append").parquet(f"{base}/bronze")
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(f"{base}/bronze")
-    start_refreshing_rate_join(bronze, load, f"{base}/table", f"{base}/ck").awaitTermination()
-    got = sorted((r.batch_id, r.route, r.rate, r.Amount_VND) for r in read_routes(spark, f"{base}/table").collect())
+    start_refreshing_rate_join(bronze, load, f"{base}/tables", f"{base}/ck").awaitTermination()
+    got = sorted((r.batch_id, r.route, r.rate, r.Amount_VND) for r in read_routes(spark, f"{base}/tables").collect())
     assert got == [(0, "fraud", 24000.0, 240000.0), (0, "safe", 24000.0, 240000.0), (1, "safe", 25000.0, 250000.0)]
 
 
