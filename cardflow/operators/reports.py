@@ -65,6 +65,7 @@ def top_by_amount(df: DataFrame, keys: list[str], k: int, amount: str,
     ordered = df.where(F.col(amount).isNotNull()).orderBy(
         F.col(amount).desc(), *[F.col(c).asc_nulls_first() for c in keys]
     ).limit(k)
+    # The numbering window sees only the k rows kept above.
     w = Window.orderBy(F.col(amount).desc(), *[F.col(c).asc_nulls_first() for c in keys])
     return ordered.select(F.row_number().over(w).cast("int").alias("rank"), *keys, amount, *extra)
 

@@ -145,21 +145,24 @@ def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, pat
                     trigger: dict | None = None, feed_format: str = "parquet",
                     feed_options: dict[str, str] | None = None,
                     max_files_per_trigger: int | None = None,
-                    startup_timeout: float = 600.0, dedupe_delay: str | None = DEDUPE_DELAY) -> list[StreamingQuery]:
+                    startup_timeout: float | None = 600.0,
+                    dedupe_delay: str | None = DEDUPE_DELAY) -> list[StreamingQuery]:
     """Start all layers as long-running queries and return them.
 
-    Bronze starts first; silver attaches only once bronze's sink log exists,
-    so it reads committed bronze files only.  Stop the queries at any point
-    and start again on the same paths to resume.
+    Bronze starts first; silver attaches only once bronze's sink log exists
+    (after bronze's first committed batch), so it reads committed bronze
+    files only.  ``startup_timeout=None`` waits for that as long as it takes,
+    for a feed that is still empty.  Stop the queries at any point and start
+    again on the same paths to resume.
     """
     live = trigger or {"processingTime": "10 seconds"}
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
     bronze = start_bronze(spark, feed, paths, live, dedupe_delay)
-    deadline = time.monotonic() + startup_timeout
+    deadline = time.monotonic() + (startup_timeout or 0.0)
     while not fs.exists(spark, f"{paths.table('bronze')}/_spark_metadata"):
         if bronze.exception() is not None:
             raise bronze.exception()
-        if time.monotonic() > deadline:
+        if startup_timeout is not None and time.monotonic() > deadline:
             bronze.stop()
             raise TimeoutError("bronze committed no batch before the start-up timeout")
         time.sleep(0.2)
