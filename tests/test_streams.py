@@ -281,3 +281,25 @@ def test_chain_silver_can_refresh_the_rate_per_batch(spark):
     start_silver(spark, load(), paths, refresh_rate=load).awaitTermination()
     assert [r.Amount_VND for r in read_silver(spark, paths, "fraud").collect()] == [240000.0]
     assert [r.Amount_VND for r in read_silver(spark, paths, "safe").collect()] == [250000.0]
+
+
+def test_chain_restart_without_input_changes_no_table(spark, sf01):
+    from cardflow.sources.tables import read_rates
+    from cardflow.streaming.medallion import layer_counts, read_gold, read_silver, run_medallion
+
+    paths = MedallionPaths(run_dir(spark, "noop_restart_test"))
+    landing = f"{paths.root}/landing"
+    land_feed(read_messages(spark, sf01), landing, 2)
+    rates = read_rates(spark, sf01)
+
+    def snapshot():
+        bronze = rows_of(spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze")))
+        fraud = rows_of(read_silver(spark, paths, "fraud"))
+        safe = rows_of(read_silver(spark, paths, "safe"))
+        return [sorted(x, key=repr) for x in (bronze, fraud, safe, rows_of(read_gold(spark, paths)),
+                                              rows_of(layer_counts(spark, paths)))]
+
+    run_medallion(spark, landing, rates, paths, max_files_per_trigger=1)
+    first = snapshot()
+    run_medallion(spark, landing, rates, paths, max_files_per_trigger=1)
+    assert snapshot() == first
