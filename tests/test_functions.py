@@ -161,3 +161,21 @@ def test_read_export_csv_and_publish(spark, tmp_path):
         {"User": "7", "Errors?": "Bad PIN,Timeout", "Is Fraud?": "No"},
         {"User": "8", "Errors?": "", "Is Fraud?": "Yes"},
     ]
+
+
+def test_gold_by_card_semantics(spark):
+    from cardflow.operators.reports import fraud_by_card
+
+    def txn(user, card, amount):
+        parts = [f'"User": "{user}"', f'"Is Fraud?": "Yes"']
+        if card is not None:
+            parts.append(f'"Card": "{card}"')
+        if amount is not None:
+            parts.append(f'"Amount": "{amount}"')
+        return ("{" + ", ".join(parts) + "}",)
+
+    rows = [txn(1, 0, "$10.00"), txn(2, 0, "$5.50"), txn(3, 1, "n/a"), txn(3, 1, None),
+            txn(4, None, "$7.00"), txn(5, 2, "$-3.00"), txn(5, 2, "$1.005")]
+    silver = parse_silver(spark.createDataFrame(rows, "transaction_data string"))
+    got = {r.Card: (r.total_fraud_amount, r.total_fraud_cases) for r in fraud_by_card(silver).collect()}
+    assert got == {0: (15.5, 2), 1: (None, 2), None: (7.0, 0), 2: (-1.99, 2)}
