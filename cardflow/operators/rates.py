@@ -80,9 +80,9 @@ def attach_rate_asof(
     A range join made an equi-join: each closed validity interval is listed
     under every hour bucket it overlaps and rows join on their own hour, then
     the range condition picks the one interval that holds them.  The open
-    newest interval is a single row, joined by broadcast.  Skewed hours are
-    split by adaptive execution; the rate side grows with the time span, not
-    with the number of transactions.
+    newest interval is a single row, read once and applied as literals.
+    Skewed hours are split by adaptive execution; the rate side grows with
+    the time span, not with the number of transactions.
     """
     step = bucket_seconds * 1_000_000
     iv = rate_intervals(rates)
@@ -98,8 +98,7 @@ def attach_rate_asof(
         F.col("rate").alias("_iv_rate"),
     )
     newest = iv.where(F.col("valid_to").isNull()).select(
-        F.col("valid_from").alias("_last_from"), F.col("rate").alias("_last_rate")
-    )
+        F.unix_micros("valid_from").alias("from_us"), "rate").first()
     left = df.withColumn("_lbk", F.floor(F.unix_micros(ts_col) / step).cast("long"))
     t = F.col(ts_col)
     joined = left.join(
@@ -107,10 +106,9 @@ def attach_rate_asof(
         (F.col("_lbk") == F.col("_bk")) & (t >= F.col("_from")) & (t < F.col("_to")),
         "left",
     )
-    joined = joined.join(F.broadcast(newest), F.lit(True), "left")
-    rate = F.coalesce(
-        F.col("_iv_rate"), F.when(t >= F.col("_last_from"), F.col("_last_rate"))
-    )
-    return joined.withColumn(out, rate).drop(
-        "_lbk", "_bk", "_from", "_to", "_iv_rate", "_last_from", "_last_rate"
+    after_newest = (
+        F.when(F.unix_micros(t) >= F.lit(newest["from_us"]), F.lit(newest["rate"]))
+        if newest is not None else F.lit(None).cast("double")
     )
+    rate = F.coalesce(F.col("_iv_rate"), after_newest)
+    return joined.withColumn(out, rate).drop("_lbk", "_bk", "_from", "_to", "_iv_rate")

@@ -37,7 +37,7 @@ def test_flagship_reads_one_column_and_parses_once(spark, sf01, capsys):
     assert "from_json" not in plan.split("(2) Generate")[0]
 
 
-def test_newest_rate_is_a_one_row_broadcast(spark, sf01, capsys):
+def test_asof_pricing_has_no_nested_loop_or_cartesian_join(spark, sf01, capsys):
     plan = plan_of(rates.asof_rate_convert(spark, sf01), capsys)
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
