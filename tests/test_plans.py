@@ -41,3 +41,17 @@ def test_asof_pricing_has_no_nested_loop_or_cartesian_join(spark, sf01, capsys):
     plan = plan_of(rates.asof_rate_convert(spark, sf01), capsys)
     assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_gold_over_a_silver_table_reads_two_columns(spark, sf01, capsys):
+    from cardflow.operators.reports import fraud_by_card
+    from cardflow.plans.serving import replay_bronze
+    from cardflow.schemas import SILVER_SCHEMA
+    from cardflow.session import run_dir
+    from cardflow.sources.tables import read_bronze, read_rates
+
+    target = run_dir(spark, "pruning_test")
+    replay_bronze(spark, read_bronze(spark, sf01), read_rates(spark, sf01), target)
+    fraud = spark.read.schema(SILVER_SCHEMA).parquet(f"{target}/silver/route=fraud")
+    plan = plan_of(fraud_by_card(fraud), capsys)
+    assert "ReadSchema: struct<Card:int,Amount_USD:double>" in plan
