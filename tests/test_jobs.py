@@ -28,7 +28,9 @@ def test_amount_totals_agree_across_reports(spark, sf01):
     assert sum(recon.values()) == spark.read.parquet(f"{sf01}/bronze_txn.parquet").count()
 
 
-def test_approx_quantiles_within_rank_error(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_approx_quantiles_within_rank_error(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     got = {r.MCC: r for r in volume.approx_amount_quantiles_by_mcc(spark, sf01).collect()}
     pdf = bronze_routed(spark, sf01).where(F.col("MCC").isNotNull() & F.col("Amount_USD").isNotNull()) \
         .select("MCC", "Amount_USD").toPandas()
@@ -42,7 +44,9 @@ def test_approx_quantiles_within_rank_error(spark, sf01):
             assert est in vals and abs(rank - math.ceil(q * n)) <= 0.01 * n + 1
 
 
-def test_approx_distinct_cards_within_bounds(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_approx_distinct_cards_within_bounds(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     got = {r.merchant_name: r for r in volume.approx_distinct_cards_by_merchant(spark, sf01).collect()}
     rows = bronze_routed(spark, sf01).where(F.col("merchant_name").isNotNull())
     exact = rows.groupBy("merchant_name").agg(
