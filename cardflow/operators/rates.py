@@ -97,8 +97,10 @@ def attach_rate_asof(
         F.col("valid_to").alias("_to"),
         F.col("rate").alias("_iv_rate"),
     )
-    newest = iv.where(F.col("valid_to").isNull()).select(
-        F.unix_micros("valid_from").alias("from_us"), "rate").first()
+    # The open interval starts at the newest stored rate (ties to the higher).
+    newest = rates.select(
+        F.max(F.struct(F.unix_micros("updated_at").alias("from_us"), F.col("rate").alias("rate"))).alias("m")
+    ).first()["m"]
     left = df.withColumn("_lbk", F.floor(F.unix_micros(ts_col) / step).cast("long"))
     t = F.col(ts_col)
     joined = left.join(
