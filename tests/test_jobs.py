@@ -157,7 +157,9 @@ def test_csv_publish_round_trip(spark, sf01):
         assert [k for k in body if k != "null"][: len(header_keys)] == header_keys[: len([k for k in body if k != "null"])]
 
 
-def test_gold_merge_law_and_rerun(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_gold_merge_law_and_rerun(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     path = f"{run_dir(spark, 'merge_test')}/table"
     merged = serving.gold_merge_by_card(spark, sf01, table_path=path)
     both = bronze_silver(spark, sf01).unionByName(
