@@ -127,10 +127,15 @@ def write_updates(result: DataFrame, path: str, checkpoint: str, trigger: dict |
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_updates(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def read_updates(spark: SparkSession, path: str, keys: list[str],
+                 schema: T.StructType | None = None) -> DataFrame:
     """The current rows of an update log: per key, the row of the newest
     batch that changed it.  A partial aggregation keeps one row per key and
-    task before the shuffle."""
+    task before the shuffle.  Without ``schema`` the stored files give it
+    (the log must then hold at least one batch)."""
+    if schema is None:
+        stored = spark.read.parquet(path)
+        schema = T.StructType([f for f in stored.schema.fields if f.name != "batch_id"])
     logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(logged).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]

@@ -43,3 +43,14 @@ def test_snapshot_writer_keeps_only_its_newest_versions(spark):
     tags = [t for _, t, _ in table._versions()]
     assert tags == ["earlier-run", "b3", "b4"]
     assert table.read().count() == 5
+
+
+def test_update_log_keeps_the_newest_row_per_key(spark):
+    from cardflow.streaming.sinks import commit_batch_dir, read_updates
+
+    path = f"{run_dir(spark, 'updates')}/t"
+    # Made-up updates for this test: key 1 changes in batch 1, key 2 only in batch 0.
+    commit_batch_dir(spark, spark.createDataFrame([(1, 10), (2, 20)], "k INT, v INT"), path, 0, partition_by=())
+    commit_batch_dir(spark, spark.createDataFrame([(1, 11)], "k INT, v INT"), path, 1, partition_by=())
+    got = sorted(tuple(r) for r in read_updates(spark, path, ["k"]).collect())
+    assert got == [(1, 11), (2, 20)]
