@@ -72,7 +72,9 @@ def _cents(values):
     return round(sum(vals), 2) if vals else None
 
 
-def test_card_sessions_equal_brute_force(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_card_sessions_equal_brute_force(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = _routed_feed_pd(spark, sf01).sort_values(["User", "Card", "event_time"])
     expected = []
     for (u, c), g in pdf.groupby(["User", "Card"]):
@@ -91,7 +93,9 @@ def test_card_sessions_equal_brute_force(spark, sf01):
     assert sorted(map(norm, got)) == sorted(map(norm, expected))
 
 
-def test_card_velocity_equals_brute_force(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_card_velocity_equals_brute_force(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = _routed_feed_pd(spark, sf01)
     expected = {}
     for u, c, t, a in zip(pdf.User, pdf.Card, pdf.event_time, pdf.Amount_USD):
