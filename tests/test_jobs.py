@@ -59,7 +59,9 @@ def test_approx_distinct_cards_within_bounds(spark, request, tables):
         assert abs(g.approx_cards - r.cards) <= max(1, round(0.1 * r.cards))
 
 
-def test_asof_rate_equals_merge_asof(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_asof_rate_equals_merge_asof(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     feed_rows = with_times(routed_rows(feed_silver(spark, sf01, keep=("msg_id",)))).select("msg_id", "event_ts")
     priced = attach_rate_asof(feed_rows, "event_ts", read_rates(spark, sf01)).toPandas()
     pts = rate_points(read_rates(spark, sf01)).toPandas().sort_values("updated_at")
