@@ -71,7 +71,9 @@ def test_asof_rate_equals_merge_asof(spark, request, tables):
     assert priced[priced.event_ts.isna()].rate.isna().all()
 
 
-def test_card_amount_outliers_equal_brute_force(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_card_amount_outliers_equal_brute_force(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = routed_rows(feed_silver(spark, sf01, keep=("msg_id",))).where(
         F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("Amount_USD").isNotNull()
     ).select("msg_id", "User", "Card", "Amount_USD").toPandas()
@@ -83,7 +85,9 @@ def test_card_amount_outliers_equal_brute_force(spark, sf01):
     assert {r.msg_id for r in feed.card_amount_outliers(spark, sf01).collect()} == expected
 
 
-def test_common_point_of_purchase_equals_brute_force(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_common_point_of_purchase_equals_brute_force(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = with_times(routed_rows(bronze_silver(spark, sf01))).where(
         F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("event_time").isNotNull()
     ).select("User", "Card", "merchant_name", "event_time", "is_fraud").toPandas()
@@ -99,7 +103,9 @@ def test_common_point_of_purchase_equals_brute_force(spark, sf01):
     assert got == expected
 
 
-def test_components_equal_union_find(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_components_equal_union_find(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     edges = gold.bronze_fraud(spark, sf01).where(
         F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("merchant_name").isNotNull()
     ).select("User", "Card", "merchant_name").distinct().collect()
