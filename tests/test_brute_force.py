@@ -111,7 +111,9 @@ def _feed_pd(spark, root):
     return f.select("msg_id", "enqueued_at", "event_ts", "event_time", "is_fraud", "Amount_USD").toPandas()
 
 
-def test_late_arrival_report_equals_pandas(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_late_arrival_report_equals_pandas(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = _feed_pd(spark, sf01)
     enq = pd.to_datetime(pdf.enqueued_at, utc=True)
     ev = pd.to_datetime(pdf.event_ts, utc=True)
@@ -128,7 +130,9 @@ def test_late_arrival_report_equals_pandas(spark, sf01):
     assert got == exp
 
 
-def test_arrival_lag_quantiles_within_rank_error(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_arrival_lag_quantiles_within_rank_error(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     pdf = _feed_pd(spark, sf01)
     pdf = pdf[pdf.event_ts.notna()].copy()
     enq = pd.to_datetime(pdf.enqueued_at, utc=True)
@@ -217,7 +221,9 @@ def test_rate_reports_equal_brute_force(spark, request, tables):
         assert got[k][0] == end and abs(got[k][1] - minutes) < 1e-6
 
 
-def test_fraud_loss_vnd_asof_daily_equals_pandas(spark, sf01):
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_fraud_loss_vnd_asof_daily_equals_pandas(spark, request, tables):
+    sf01 = request.getfixturevalue(tables)
     priced = rates.asof_rate_convert(spark, sf01).toPandas()
     labels = routed_rows(feed_silver(spark, sf01, keep=("msg_id",))).select("msg_id", "is_fraud").toPandas()
     rows = priced.merge(labels, on="msg_id")
