@@ -1,0 +1,2 @@
+"""Readers of the stored tables, the CSV file source, versioned Parquet tables
+with atomic replace, and small file-system helpers."""
