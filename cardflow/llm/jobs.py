@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardflow.llm.chat import rotate_perspectives
 from cardflow.llm.decontamination import with_benchmark_hits
 from cardflow.llm.passages import repeated_passages
-from cardflow.llm.pieces import piece_ids, piece_text, read_model
+from cardflow.llm.pieces import pieces_and_text, read_model
 from cardflow.llm.pseudonyms import pseudonymised
 from cardflow.llm.quality import fit_quality, quality_score
 from cardflow.llm.records import read_records, token_starts, write_records
@@ -87,8 +87,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Add piece_ids and decoded to documents, in place of their text."""
     model = read_model(docs.sparkSession, tokenizer_file("piece_bpe_32k.model"))
-    ids = docs.withColumn("piece_ids", piece_ids(F.col("text"), model)).drop("text")
-    return ids.withColumn("decoded", piece_text(F.col("piece_ids"), model))
+    found = docs.withColumn("_encoded", pieces_and_text(F.col("text"), model))
+    return found.select(*(c for c in docs.columns if c != "text"), "_encoded.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

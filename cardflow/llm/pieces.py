@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 BORDER = "\ud800"  # between words; valid text never holds it
-STRING_SIZE = 4 << 20  # characters indexed at once
+STRING_SIZE = 3 << 18  # characters indexed at once
 
 
 @dataclass
@@ -174,9 +174,9 @@ def occurrences(codes: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.nd
 
     begin = first(False)
     count = first(True) - begin
-    which = np.repeat(np.arange(len(ids)), count)
+    which = np.repeat(np.arange(len(ids), dtype=np.int32), count)
     place = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
-    return order[place], lengths[which], ids[which]
+    return order[place].astype(np.int32), lengths[which].astype(np.int32), ids[which].astype(np.int32)
 
 
 def encode_words(words: list[str], model: PieceModel) -> list[bytes]:
@@ -201,7 +201,7 @@ def encode_words(words: list[str], model: PieceModel) -> list[bytes]:
         before = np.where(offset[s] == 0, -1, last[s])
         fits = before < 0
         inner = np.flatnonzero(~fits)
-        fits[inner] = model.neighbours(before[inner], p[inner])
+        fits[inner] = model.neighbours(before[inner].astype(np.int64), p[inner].astype(np.int64))
         last[(s + n)[fits]], back[(s + n)[fits]] = p[fits], n[fits]
     # Walk back from the end of all words at once.
     at, alive, path = bounds[:-1] + sizes, np.flatnonzero(sizes), []
@@ -245,7 +245,7 @@ def split_words(text: str) -> list[str]:
 class Encoder:
     """Encodes batches of texts; words seen before are not indexed again."""
 
-    def __init__(self, model: PieceModel, most: int = 800_000):
+    def __init__(self, model: PieceModel, most: int = 400_000):
         self.model, self.most, self.known = model, most, {}
 
     def encode(self, texts) -> list[np.ndarray]:
@@ -274,21 +274,24 @@ def read_model(spark: SparkSession, path: str) -> PieceModel:
         return PieceModel.load(file.read()).prepared()
 
 
-def _parts(texts: pd.Series, most: int = 8 << 20) -> Iterator[pd.Series]:
+def _parts(texts: pd.Series, most: int = 2 << 20) -> Iterator[pd.Series]:
     """The batch in parts of about ``most`` characters."""
     sizes = texts.str.len().fillna(0).cumsum() // most
     for _, part in texts.groupby(sizes, sort=False):
         yield part
 
 
-def piece_ids(text: Column, model: PieceModel) -> Column:
-    """The piece ids of a text; null and empty texts have none."""
+def pieces_and_text(text: Column, model: PieceModel) -> Column:
+    """A struct of piece_ids, the text's ids, and decoded, the text they spell;
+    null and empty texts have no ids and decode to an empty text."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(model)
         for texts in batches:
-            yield pd.Series([ids for part in _parts(texts) for ids in encoder.encode(part)], dtype=object)
+            for part in _parts(texts):
+                ids = encoder.encode(part)
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "decoded": [decode(i.tolist(), model) for i in ids]})
 
     return encode(text)
 
