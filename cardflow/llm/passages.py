@@ -120,13 +120,14 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
         return most + 1
     if len(a) == len(b) and (a == b).all():
         return 0
-    # Furthest[k]: words of a reached on diagonal k with the edits so far.
-    furthest = {0: -1}
+    furthest: dict[int, int] = {}  # by diagonal: the words of a reached with the edits so far
     for edits in range(most + 1):
         reached = {}
         for k in range(-edits, edits + 1):
-            x = max(furthest.get(k - 1, -2), furthest.get(k, -2) + 1, furthest.get(k + 1, -2) + 1) if edits else 0
-            x = min(max(x, 0), len(a), len(b) + k)
+            x = max(furthest.get(k - 1, -2) + 1, furthest.get(k, -2) + 1, furthest.get(k + 1, -2)) if edits else 0
+            x = min(x, len(a), len(b) + k)
+            if x < max(k, 0):
+                continue
             while x < len(a) and 0 <= x - k < len(b):
                 run = min(len(a) - x, len(b) - x + k, 64)
                 differs = np.flatnonzero(a[x:x + run] != b[x - k:x - k + run])

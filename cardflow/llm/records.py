@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CRC_BLOCK = 4096
+CRC_BLOCK = 1024
 MASK = 0xA282EAD8
 INDEX = "doc_id long, file string, offset long, n_tokens long"
 
@@ -39,10 +39,11 @@ def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
     state = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
     for _ in range(CRC_BLOCK):
         state = state >> 8 ^ byte[state & 255]
-    return from_end[::-1].copy(), state
+    return from_end[::-1].ravel(), state
 
 
 BY_PLACE, SHIFTED = _crc_tables()
+PLACES = np.arange(0, 256 * CRC_BLOCK, 256)  # where the row of each place of a block starts
 
 
 def crc32c(data: bytes) -> int:
@@ -57,11 +58,10 @@ def crc32c(data: bytes) -> int:
     raw = np.frombuffer(data, np.uint8).copy()
     raw[:4] ^= 255
     first = len(raw) % CRC_BLOCK
-    crc = int(np.bitwise_xor.reduce(BY_PLACE[np.arange(CRC_BLOCK - first, CRC_BLOCK), raw[:first]])) if first else 0
-    place = np.arange(CRC_BLOCK)
+    crc = int(np.bitwise_xor.reduce(BY_PLACE.take(PLACES[CRC_BLOCK - first:] + raw[:first]))) if first else 0
     for start in range(first, len(raw), CRC_BLOCK):
         moved = SHIFTED[0][crc & 255] ^ SHIFTED[1][crc >> 8 & 255] ^ SHIFTED[2][crc >> 16 & 255] ^ SHIFTED[3][crc >> 24]
-        crc = int(moved ^ np.bitwise_xor.reduce(BY_PLACE[place, raw[start:start + CRC_BLOCK]]))
+        crc = int(moved ^ np.bitwise_xor.reduce(BY_PLACE.take(PLACES + raw[start:start + CRC_BLOCK])))
     return crc ^ 0xFFFFFFFF
 
 
@@ -93,7 +93,7 @@ class CachedTokenizer:
 
     CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, serialized: str, most: int = 800_000):
+    def __init__(self, serialized: str, most: int = 1_000_000):
         self.tokenizer, self.most, self.known = Tokenizer.from_str(serialized), most, {}
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -102,17 +102,21 @@ class CachedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, in bytes of ``dtype``."""
-        split = [text.split(" ") for text in texts]
-        odd = {w for w in {w for words in split for w in words} if not w or w[0].isspace() or "<|" in w}
-        for n, words in enumerate(split):
-            if not odd.isdisjoint(words[1:]) or "<|" in words[0]:
-                # Runs of white space stay whole, and so does a text that may spell a special token.
-                words = self.CUT.split(texts[n]) if "<|" not in texts[n] else [texts[n]]
-            split[n] = ["\0" + words[0], *words[1:]]  # no space stands before the first word
-        seen = {w for words in split for w in words}
+        split, seen, marked = [text.split(" ") for text in texts], set(), set()
+        for words in split:
+            seen.update(words)
         if len(self.known) + len(seen) > self.most:
             self.known = {}
-        fresh = sorted(seen.difference(self.known))
+        fresh = seen.difference(self.known)
+        odd = {w for w in fresh if not w or w[0].isspace() or "<|" in w}
+        for n, words in enumerate(split):
+            if odd and not odd.isdisjoint(words):
+                # Runs of white space stay whole, and so does a text that may spell a special token.
+                split[n] = words = self.CUT.split(texts[n]) if "<|" not in texts[n] else [texts[n]]
+                marked.update(words[1:])
+            words[0] = "\0" + words[0]  # no space stands before the first word
+            marked.add(words[0])
+        fresh = ((fresh - odd) | marked).difference(self.known)
         plain = [w for w in fresh if " " not in w and w[:1] != "\0"]
         for start in range(0, len(plain), 5_000):
             some = plain[start:start + 5_000]
