@@ -114,31 +114,30 @@ def _grown(a: np.ndarray, b: np.ndarray) -> int:
     return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """The number of word edits between two texts, or most + 1 if there are more."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
+def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
+    """The number of word edits between two texts.
+
+    One column of the usual table is held as two long integers, whose bits say
+    where it rises and where it falls (Myers 1999).
+    """
     if len(a) == len(b) and (a == b).all():
         return 0
-    furthest: dict[int, int] = {}  # by diagonal: the words of a reached with the edits so far
-    for edits in range(most + 1):
-        reached = {}
-        for k in range(-edits, edits + 1):
-            x = max(furthest.get(k - 1, -2) + 1, furthest.get(k, -2) + 1, furthest.get(k + 1, -2)) if edits else 0
-            x = min(x, len(a), len(b) + k)
-            if x < max(k, 0):
-                continue
-            while x < len(a) and 0 <= x - k < len(b):
-                run = min(len(a) - x, len(b) - x + k, 64)
-                differs = np.flatnonzero(a[x:x + run] != b[x - k:x - k + run])
-                x += int(differs[0]) if len(differs) else run
-                if len(differs):
-                    break
-            if x == len(a) and x - k == len(b):
-                return edits
-            reached[k] = x
-        furthest = reached
-    return most + 1
+    if not len(a) or not len(b):
+        return max(len(a), len(b))
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    rises, falls = every, 0
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        down = equal | falls
+        across = (((equal & rises) + rises) ^ rises) | equal
+        up, less = falls | ~(across | rises) & every, rises & across
+        distance += bool(up & top) - bool(less & top)
+        up, less = up << 1 | 1, less << 1
+        rises, falls = (less | ~(down | up)) & every, up & down & every
+    return distance
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50,
@@ -162,7 +161,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     "seed": np.concatenate([h for _, _, h in found]), "id": np.repeat([i for i, _, _ in found], [len(p) for _, p, _ in found]),
                     "pos": np.concatenate([p for _, p, _ in found])})
 
-    found = texts.mapInPandas(seeds, "seed long, id long, pos int").repartition("seed")
+    # Without nulls both uses of the seeds have one plan and share one shuffle.
+    found = texts.mapInPandas(seeds, "seed long, id long, pos int").dropna().repartition("seed")
     first = found.groupBy(F.col("seed").alias("_seed")).agg(
         F.min(F.struct("id", "pos")).alias("source"), F.max("id").alias("_top")).where("source.id < _top")
     pairs = found.join(first, F.col("seed") == F.col("_seed")).where("id <> source.id")
@@ -201,7 +201,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             i1, j1 = i0 + a1 - a0, j0 + b1 - b0
             before, after = _grown(x[:i0][::-1], y[:j0][::-1]), _grown(x[i1:], y[j1:])
             size = max(a1 - a0, b1 - b0) + before + after
-            edits = edit_distance(x[i0 - before:i1 + after], y[j0 - before:j1 + after], int((1 - similarity) * size + 1e-9))
+            edits = edit_distance(x[i0 - before:i1 + after], y[j0 - before:j1 + after])
             out.append((a0 - before, a1 + after, b0 - before, b1 + after, 1 - edits / size))
         return pd.DataFrame(out, columns=["start", "end", "source_start", "source_end", "similarity"])
 

@@ -199,7 +199,7 @@ def test_edit_distance_equals_dynamic_programming():
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
             row = next_row(row, i, x, b)
-        assert edit_distance(a, b, 20) == row[-1]
+        assert edit_distance(a, b) == row[-1]
 
 
 def next_row(old, i, x, b):
