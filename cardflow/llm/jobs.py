@@ -14,7 +14,7 @@ from cardflow.llm.passages import repeated_passages
 from cardflow.llm.pieces import pieces_and_text, read_model
 from cardflow.llm.pseudonyms import pseudonymised
 from cardflow.llm.quality import fit_quality, quality_score
-from cardflow.llm.records import read_records, token_starts, write_records
+from cardflow.llm.records import read_records, write_records
 from cardflow.llm.simhash import near_duplicates
 from cardflow.llm.toxicity import fit_toxicity, toxicity_score
 from cardflow.session import run_dir
@@ -60,10 +60,7 @@ def token_records(spark: SparkSession, root: str) -> DataFrame:
     folder = run_dir(spark, "records")
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         write_records(_table(spark, root, "documents"), folder, file.read(), END_OF_TEXT)
-    records = read_records(spark, folder).select(
-        "doc_id", "file", "offset", F.octet_length("tokens").alias("_bytes"), F.crc32("tokens").alias("ids_crc32"))
-    placed = token_starts(records, (F.col("_bytes") / 4).cast("long"))
-    return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

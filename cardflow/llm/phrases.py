@@ -9,38 +9,56 @@ from the smallest hashes, tells how alike they are.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 SIZE = 128  # hashes kept per text; the estimate is off by about 0.04
-BASE, LIMIT = 1_000_003, (1 << 60) - 1
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def phrase_hashes(text: str) -> set[int]:
-    """A hash of every phrase of the parse."""
-    seen: set[int] = set()
-    add, state = seen.add, 0
-    for code in np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).tolist():
-        state = (state * BASE + code + 1) & LIMIT
-        if state not in seen:
-            add(state)
-            state = 0
-    return seen
+def _phrases(text: str, phrases: dict[str, None]) -> dict[str, None]:
+    """Go on from the phrases that the start of the text has given."""
+    phrase = ""
+    for char in text[sum(map(len, phrases)):]:
+        phrase += char
+        if phrase not in phrases:
+            phrases[phrase] = None
+            phrase = ""
+    return phrases
 
 
-@lru_cache(maxsize=64)
-def phrase_fingerprint(text: str) -> str:
+@lru_cache(maxsize=4)
+def parse_text(text: str) -> dict[str, None]:
+    """Cut a text into phrases, in order."""
+    return _phrases(text, {})
+
+
+def parse_version(text: str, base: str) -> dict[str, None]:
+    """Cut a text into phrases, taking over those of a long start that it
+    shares with ``base``."""
+    a, b = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in (base, text))
+    n = min(len(a), len(b))
+    differs = a[:n] != b[:n]
+    shared = int(differs.argmax()) if differs.any() else n
+    if 2 * shared < len(text):
+        return parse_text(text)
+    ends = accumulate(map(len, parse_text(base)))
+    return _phrases(text, dict.fromkeys(p for p, end in zip(parse_text(base), ends) if end <= shared))
+
+
+def fingerprint_of(phrases: dict[str, None]) -> str:
     """The smallest phrase hashes in ascending order, eight hex digits each.
     Equal texts have equal fingerprints; the empty text has an empty one."""
-    hashes = phrase_hashes(text)
-    mixed = np.fromiter(hashes, np.uint64, len(hashes))
-    mixed = (mixed ^ mixed >> np.uint64(31)) * SPREAD
-    mixed = (mixed ^ mixed >> np.uint64(29)) * SPREAD >> np.uint64(32)
-    return np.unique(mixed)[:SIZE].astype(">u4").tobytes().hex()
+    hashes = np.fromiter(map(xxh32_intdigest, phrases), np.uint32, len(phrases))
+    return np.unique(hashes)[:SIZE].astype(">u4").tobytes().hex()
+
+
+def phrase_fingerprint(text: str) -> str:
+    return fingerprint_of(parse_text(text))
 
 
 def likeness(a: str, b: str) -> float:
@@ -68,7 +86,7 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
             own = phrase_fingerprint(text or "")
             row = [own]
             for other in more:
-                found = phrase_fingerprint(other or "")
+                found = fingerprint_of(parse_version(other or "", text or ""))
                 row += [found, likeness(own, found)]
             out.append(row)
         return pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -182,35 +182,29 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all records back through the index, one file at a time.
+    """Read all records back, each file in one go.
 
-    Returns doc_id, file, offset, tokens (binary: the ids as 32-bit numbers).
+    Returns doc_id, start (the tokens of all records before this one), n_tokens
+    and tokens (binary: the ids as 32-bit numbers).  Where a file starts comes
+    from the index, of which one row per file passes through a single task.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _store(folder)
         for batch in batches:
-            for name in batch["file"]:
+            for name, start in zip(batch["file"], batch["start"].tolist()):
                 with store.open_input_file(f"{root}/{name}") as file:
                     raw, offset, rows = memoryview(file.read()), 0, []
                 while offset < len(raw):
                     data = unframe(raw, offset)
                     doc, width = struct.unpack_from("<qI", data)
-                    rows.append((doc, name, offset, np.frombuffer(data, f"<u{width}", offset=12).astype("<u4").tobytes()))
-                    offset += len(data) + 16
-                yield pd.DataFrame(rows, columns=["doc_id", "file", "offset", "tokens"])
-
-    files = spark.read.parquet(f"{folder}/index").select("file").distinct()
-    return files.mapInPandas(read, "doc_id long, file string, offset long, tokens binary")
-
-
-def token_starts(records: DataFrame, size: Column) -> DataFrame:
-    """Add ``start``: the tokens of all records before each one, in file and
-    offset order.  Only one row per file passes through a single task."""
-    sized = records.withColumn("n_tokens", size)
-    files = sized.groupBy("file").agg(F.sum("n_tokens").alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    files = files.select(F.col("file").alias("_file"), F.coalesce(before, F.lit(0)).alias("_before"))
-    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
-    return sized.withColumn("start", F.coalesce(inside, F.lit(0))).join(files, F.col("file") == F.col("_file")).withColumn(
-        "start", F.col("start") + F.col("_before")).drop("_file", "_before")
+                    tokens = np.frombuffer(data, f"<u{width}", offset=12)
+                    rows.append((doc, start, len(tokens), tokens.astype("<u4").tobytes()))
+                    start, offset = start + len(tokens), offset + len(data) + 16
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "tokens"])
+
+    files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select("file", F.coalesce(before, F.lit(0)).alias("start"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks).mapInPandas(read, "doc_id long, start long, n_tokens long, tokens binary")

@@ -18,7 +18,7 @@ from cardflow.llm.decontamination import with_benchmark_hits, words_of
 from cardflow.llm.passages import chain_matches, edit_distance, repeated_passages
 from cardflow.llm.phrases import compare_versions, likeness, phrase_fingerprint
 from cardflow.llm.pieces import Encoder, decode, pieces_and_text, read_model
-from cardflow.llm.records import CachedTokenizer, crc32c, frame, read_records, token_starts, unframe, write_records
+from cardflow.llm.records import CachedTokenizer, crc32c, frame, read_records, unframe, write_records
 from cardflow.llm.simhash import near_duplicates, segment_blocks, simhash
 
 DOCS = "doc_id long, text string, note string"
@@ -90,6 +90,7 @@ def test_fingerprints_follow_edits(spark):
     assert one.b_likeness > 0.4 > one.c_likeness and one.a_fingerprint == phrase_fingerprint(text)
     assert (two.b_likeness, two.c_likeness, two.a_fingerprint) == (1.0, 0.0, "")
     assert likeness(one.a_fingerprint, one.a_fingerprint) == 1.0
+    assert one.b_fingerprint == phrase_fingerprint(edited)
 
 
 def test_checksums_and_frames():
@@ -120,7 +121,7 @@ def test_record_files_round_trip(spark, tmp_path):
     folder = f"file://{tmp_path}/records"
     index = write_records(odd_docs(spark).repartition(3), folder, serialized, 2, file_bytes=200)
     assert index.count() == len(ODD_TEXTS) and index.select("file").distinct().count() > 1
-    records = token_starts(read_records(spark, folder), (F.octet_length("tokens") / 4).cast("long")).orderBy("doc_id").collect()
+    records = read_records(spark, folder).orderBy("doc_id").collect()
     start = 0
     for row, text in zip(records, ODD_TEXTS, strict=True):
         ids = Tokenizer.from_str(serialized).encode(text or "", add_special_tokens=False).ids + [2]
