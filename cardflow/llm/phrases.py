@@ -37,37 +37,38 @@ def parse_text(text: str) -> dict[str, None]:
     return _phrases(text, {})
 
 
-def parse_version(text: str, base: str) -> dict[str, None]:
-    """Cut a text into phrases, taking over those of a long start that it
-    shares with ``base``."""
-    a, b = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in (base, text))
-    n = min(len(a), len(b))
-    differs = a[:n] != b[:n]
-    shared = int(differs.argmax()) if differs.any() else n
-    if 2 * shared < len(text):
-        return parse_text(text)
-    ends = accumulate(map(len, parse_text(base)))
-    return _phrases(text, dict.fromkeys(p for p, end in zip(parse_text(base), ends) if end <= shared))
-
-
 def fingerprint_of(phrases: dict[str, None]) -> str:
     """The smallest phrase hashes in ascending order, eight hex digits each.
     Equal texts have equal fingerprints; the empty text has an empty one."""
     hashes = np.fromiter(map(xxh32_intdigest, phrases), np.uint32, len(phrases))
-    return np.unique(hashes)[:SIZE].astype(">u4").tobytes().hex()
+    return np.array(sorted(set(np.sort(hashes)[:8 * SIZE].tolist()))[:SIZE], ">u4").tobytes().hex()
 
 
+@lru_cache(maxsize=4)
 def phrase_fingerprint(text: str) -> str:
     return fingerprint_of(parse_text(text))
 
 
+def version_fingerprint(text: str, base: str) -> str:
+    """The fingerprint of a text.  The phrases of a long start that it shares
+    with ``base`` are taken over from there."""
+    a, b = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in (base, text))
+    n = min(len(a), len(b))
+    differs = a[:n] != b[:n]
+    shared = int(differs.argmax()) if differs.any() else n
+    if 2 * shared < len(text):
+        return phrase_fingerprint(text)
+    ends = accumulate(map(len, parse_text(base)))
+    return fingerprint_of(_phrases(text, dict.fromkeys(p for p, end in zip(parse_text(base), ends) if end <= shared)))
+
+
 def likeness(a: str, b: str) -> float:
     """The estimated share of common phrases, 0 to 1; two empty ones are alike."""
     if a == b:
         return 1.0
-    one, two = (np.frombuffer(bytes.fromhex(x), ">u4") for x in (a, b))
-    smallest = np.union1d(one, two)[:SIZE]
-    return float(np.isin(smallest, np.intersect1d(one, two)).mean())
+    one, two = ({x[i:i + 8] for i in range(0, len(x), 8)} for x in (a, b))
+    smallest = sorted(one | two)[:SIZE]
+    return sum(x in one and x in two for x in smallest) / len(smallest)
 
 
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
@@ -86,7 +87,7 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
             own = phrase_fingerprint(text or "")
             row = [own]
             for other in more:
-                found = fingerprint_of(parse_version(other or "", text or ""))
+                found = version_fingerprint(other or "", text or "")
                 row += [found, likeness(own, found)]
             out.append(row)
         return pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])

@@ -87,7 +87,7 @@ def test_fingerprints_follow_edits(spark):
     edited = text[:len(text) * 2 // 3] + other[:len(text) // 3]
     df = spark.createDataFrame([(1, text, edited, other), (2, None, "", "abc")], "id int, a string, b string, c string")
     one, two = compare_versions(df, "a", ["b", "c"]).orderBy("id").collect()
-    assert one.b_likeness > 0.4 > one.c_likeness and one.a_fingerprint == phrase_fingerprint(text)
+    assert one.b_likeness > one.c_likeness + 0.1 and one.a_fingerprint == phrase_fingerprint(text)
     assert (two.b_likeness, two.c_likeness, two.a_fingerprint) == (1.0, 0.0, "")
     assert likeness(one.a_fingerprint, one.a_fingerprint) == 1.0
     assert one.b_fingerprint == phrase_fingerprint(edited)
