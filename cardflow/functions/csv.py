@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # One cell after its separating comma: a quoted cell (doubled quotes inside)
 # that ends at a comma or the end, else anything up to the next comma.
-_CELL = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# Possessive repeats keep the matcher from recursing once per character.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def strip_line(line: Column) -> Column:

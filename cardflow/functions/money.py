@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def round_money(amount: Column, scale: int = 2) -> Column:
     """Round a double half away from zero to ``scale`` decimals as an exact
     decimal.  NaN, infinities and out-of-range values become NULL."""
-    return amount.try_cast(f"decimal(18,{scale})")
+    return amount.try_cast(f"decimal(28,{scale})")
 
 
 def money_sum(amount: Column, scale: int = 2) -> Column:

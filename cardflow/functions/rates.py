@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardflow.functions.transactions import is_json_object
+
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -12,7 +14,7 @@ _API_SCHEMA = "usd STRUCT<vnd STRING>"
 
 
 def _decimal_text(text: Column) -> Column:
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = F.regexp_replace(text, r"^[\s\x{A0}]+|[\s\x{A0}]+$", "")
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
@@ -23,7 +25,7 @@ def rate_from_json(api_body: Column) -> Column:
     that are not one complete JSON object, or that lack either key, give NULL.
     """
     vnd = F.from_json(api_body, _API_SCHEMA).getField("usd").getField("vnd")
-    return F.when(F.json_object_keys(api_body).isNotNull(), _decimal_text(vnd))
+    return F.when(is_json_object(api_body), _decimal_text(vnd))
 
 
 def _strip_markup(html: Column) -> Column:
@@ -31,18 +33,27 @@ def _strip_markup(html: Column) -> Column:
     return F.regexp_replace(no_comments, r"(?is)<(script|style)\b.*?</\1\s*>", " ")
 
 
+def _decode_numbers(text: Column) -> Column:
+    """Numeric character references, decimal or hexadecimal, as characters."""
+    gaps = F.split(text, "&#[xX]?[0-9a-fA-F]{1,6};", -1)
+    codes = F.regexp_extract_all(text, F.lit("&#([xX]?[0-9a-fA-F]{1,6});"), F.lit(1))
+
+    def char(code: Column) -> Column:
+        hexadecimal = F.when(code.rlike("^[xX]"), F.substring(code, 2, 6)).otherwise(F.conv(code, 10, 16))
+        return F.decode(F.unhex(F.lpad(hexadecimal, 8, "0")), "UTF-32")
+
+    return F.array_join(F.zip_with(gaps, codes, lambda g, c: F.concat(g, F.coalesce(char(c), F.lit("")))), "")
+
+
 def cell_text(cell: Column) -> Column:
     """Visible text of a table cell: inner tags removed, common entities
     decoded, `&nbsp;` read as a space."""
-    t = F.regexp_replace(cell, r"(?s)<[^>]*>", "")
+    t = _decode_numbers(F.regexp_replace(cell, r"(?s)<[^>]*>", ""))
     for entity, char in (
         ("&nbsp;", " "),
-        ("&#160;", " "),
         ("&lt;", "<"),
         ("&gt;", ">"),
         ("&quot;", '"'),
-        ("&#39;", "'"),
-        ("&#44;", ","),
         ("&copy;", "\u00a9"),
         ("&amp;", "&"),
     ):

@@ -26,8 +26,15 @@ def parse_transaction(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object.
+
+    The first check refuses other values, the next two text after the object,
+    the last single quotes and other leniencies.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(wrapped) == 1) & (listed == 1)
+                      & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def parse_amount(amount: Column) -> Column:

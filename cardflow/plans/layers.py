@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.csv import row_json
+from cardflow.functions.csv import record_json
 from cardflow.functions.transactions import parse_amount, parse_transaction
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import fraud_rows, safe_rows, to_silver
@@ -35,17 +35,16 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, root: str) -> DataFrame:
     """Each export-file record as one JSON object of strings, as the producer
-    sends it."""
-    rows = csv_scan(spark, root)
-    return rows.select("file_name", "line_no",
-                       F.decode(row_json(RAW_NAMES), "UTF-8").alias("body"))
+    sends it: a missing cell is null, cells beyond the header are kept."""
+    records = csv_records(read_csv_lines(spark, root))
+    return records.select("file_name", "line_no", record_json(F.col("header"), F.col("cells")).alias("body"))
 
 
 def message_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish every export-file record as one message to a message folder;
     returns the folder's messages with their bodies as text."""
     folder = f"{run_dir(spark, 'message_publish')}/messages"
-    publish_messages(csv_scan(spark, root).select(*RAW_NAMES), folder)
+    publish_messages(json_encode(spark, root).select("body"), folder)
     return spark.read.parquet(folder).select(F.decode("body", "UTF-8").alias("body"))
 
 

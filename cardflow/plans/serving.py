@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card as fraud_by_card_report
@@ -23,7 +24,9 @@ def replay_bronze(spark: SparkSession, bronze: DataFrame, rates: DataFrame, targ
     """
     silver = with_route(routed_rows(to_silver(bronze, latest_rate_value(rates))))
     silver.write.partitionBy("route").parquet(f"{target}/silver")
-    fraud = spark.read.schema(SILVER_SCHEMA).parquet(f"{target}/silver/route=fraud")
+    # The declared schema also reads a table without any row.
+    stored = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField("route", T.StringType())]))
+    fraud = stored.parquet(f"{target}/silver").where("route = 'fraud'")
     fraud_by_card_report(fraud).coalesce(1).write.parquet(f"{target}/gold")
     return spark.read.parquet(f"{target}/gold")
 

@@ -1,8 +1,7 @@
 """Streaming jobs over the stored feed.
 
-Each job replays the stored feed (or bronze layer) into a landing folder,
-runs its stream until everything available is processed, and returns what
-its sink holds.  Tables and checkpoints go to a fresh folder under the shared
+Each job streams the files of the stored feed (or bronze layer) until
+everything available is processed, and returns what its sink holds.  Tables and checkpoints go to a fresh folder under the shared
 checkpoint location, so every run starts from an empty checkpoint.
 """
 
@@ -15,10 +14,11 @@ from cardflow.operators.silver import parse_silver, routed_rows
 from cardflow.plans.model import scoring_start_col, train_fraud_model
 from cardflow.schemas import BRONZE_SCHEMA
 from cardflow.session import run_dir
-from cardflow.sources.tables import read_bronze, read_messages, read_rates
+from cardflow.sources import fs
+from cardflow.sources.tables import read_rates
 from cardflow.sources.versioned import VersionedTable
 from cardflow.streaming import reports as sr
-from cardflow.streaming.feed import decoded_feed, distinct_feed, land_feed, read_feed_stream
+from cardflow.streaming.feed import decoded_feed, distinct_feed, read_feed_stream
 from cardflow.streaming.medallion import (
     MedallionPaths,
     layer_counts,
@@ -31,23 +31,27 @@ from cardflow.streaming.pricing import read_routes, start_live_rate, start_refre
 from cardflow.streaming.scoring import start_fraud_scoring
 from cardflow.streaming.sinks import append_parquet, read_updates, write_snapshots, write_updates
 
-LANDING_FILES = 4
+def stored_source(spark: SparkSession, root: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where a file stream finds the stored table ``name`` under ``root``, and
+    the options to read it with: a table is a folder of files or one file."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (root, {"pathGlobFilter": f"{name}.parquet"}) if fs.is_file(spark, path) else (path, {})
 
 
-def _landed_feed(spark: SparkSession, root: str, base: str) -> str:
-    landing = f"{base}/landing"
-    land_feed(read_messages(spark, root), landing, LANDING_FILES)
-    return landing
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    source, options = stored_source(spark, root, "txn_messages")
+    return read_feed_stream(spark, source, options=options)
 
 
-def _feed(spark: SparkSession, root: str, base: str) -> DataFrame:
-    return read_feed_stream(spark, _landed_feed(spark, root, base), max_files_per_trigger=1)
+def _bronze(spark: SparkSession, root: str) -> DataFrame:
+    source, options = stored_source(spark, root, "bronze_txn")
+    return spark.readStream.schema(BRONZE_SCHEMA).options(**options).parquet(source)
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land every feed message once, as raw text, in an append-only bronze table."""
     paths = MedallionPaths(run_dir(spark, "bronze_ingest"))
-    start_bronze(spark, _feed(spark, root, paths.root), paths).awaitTermination()
+    start_bronze(spark, _feed(spark, root), paths).awaitTermination()
     return spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
 
 
@@ -55,7 +59,7 @@ def message_stream_scan(spark: SparkSession, root: str) -> DataFrame:
     """Subscribe to the landed feed and keep every delivered row as it came,
     binary body included, in an append-only table."""
     base = run_dir(spark, "message_stream_scan")
-    append_parquet(_feed(spark, root, base), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    append_parquet(_feed(spark, root), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
 
@@ -63,16 +67,14 @@ def table_stream_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the stored bronze layer as a stream of new commits and keep what
     arrives: the layer's existing rows, then each later commit."""
     base = run_dir(spark, "table_stream_scan")
-    read_bronze(spark, root).repartition(LANDING_FILES).write.parquet(f"{base}/bronze")
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{base}/bronze")
-    append_parquet(bronze, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    append_parquet(_bronze(spark, root), f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
 
 def _medallion(spark: SparkSession, root: str, name: str) -> MedallionPaths:
     paths = MedallionPaths(run_dir(spark, name))
-    landing = _landed_feed(spark, root, paths.root)
-    run_medallion(spark, landing, read_rates(spark, root), paths, max_files_per_trigger=1)
+    source, options = stored_source(spark, root, "txn_messages")
+    run_medallion(spark, source, read_rates(spark, root), paths, feed_options=options)
     return paths
 
 
@@ -97,7 +99,7 @@ def medallion_run(spark: SparkSession, root: str) -> DataFrame:
 def _snapshot_report(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     """Complete-mode report: each trigger stores the whole result."""
     base = run_dir(spark, name)
-    result = build(sr.routed_feed_stream(_feed(spark, root, base)))
+    result = build(sr.routed_feed_stream(_feed(spark, root)))
     write_snapshots(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return VersionedTable(spark, f"{base}/table").read()
 
@@ -105,7 +107,7 @@ def _snapshot_report(spark: SparkSession, root: str, name: str, build) -> DataFr
 def _update_report(spark: SparkSession, root: str, name: str, build, keys: list[str]) -> DataFrame:
     """Update-mode report: each trigger logs only the keys it changed."""
     base = run_dir(spark, name)
-    result = build(sr.routed_feed_stream(_feed(spark, root, base)))
+    result = build(sr.routed_feed_stream(_feed(spark, root)))
     write_updates(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return read_updates(spark, f"{base}/table", keys, result.schema)
 
@@ -136,7 +138,7 @@ def hourly_volume_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Hourly volume with bounded state: hours close behind a watermark and
     are appended once; rows for a closed hour are dropped."""
     base = run_dir(spark, "hourly_volume_watermarked")
-    result = sr.hourly_volume_watermarked_stream(_feed(spark, root, base))
+    result = sr.hourly_volume_watermarked_stream(_feed(spark, root))
     append_parquet(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
@@ -145,7 +147,7 @@ def fraud_score_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score each arriving routed message with the stored fraud model."""
     base = run_dir(spark, "fraud_score_stream")
     train_fraud_model(spark, root, f"{base}/model")
-    start_fraud_scoring(_feed(spark, root, base), f"{base}/model", f"{base}/table", f"{base}/checkpoint",
+    start_fraud_scoring(_feed(spark, root), f"{base}/model", f"{base}/table", f"{base}/checkpoint",
                         since=scoring_start_col()).awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
@@ -153,7 +155,7 @@ def fraud_score_stream(spark: SparkSession, root: str) -> DataFrame:
 def silver_live_rate(spark: SparkSession, root: str) -> DataFrame:
     """Each routed feed message priced at the newest stored rate before its arrival."""
     base = run_dir(spark, "silver_live_rate")
-    feed = decoded_feed(distinct_feed(_feed(spark, root, base)))
+    feed = decoded_feed(distinct_feed(_feed(spark, root)))
     routed = routed_rows(parse_silver(feed, keep=("msg_id", "enqueued_at")))
     start_live_rate(routed, lambda: read_rates(spark, root), f"{base}/tables",
                     f"{base}/checkpoint").awaitTermination()
@@ -166,8 +168,6 @@ def refreshing_rate_join(spark: SparkSession, root: str) -> DataFrame:
     """Silver micro-batches of the bronze layer, each priced at the newest
     stored rate when it runs; rows already written keep their price."""
     base = run_dir(spark, "refreshing_rate_join")
-    read_bronze(spark, root).repartition(LANDING_FILES).write.parquet(f"{base}/bronze")
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{base}/bronze")
-    start_refreshing_rate_join(bronze, lambda: read_rates(spark, root), f"{base}/tables",
+    start_refreshing_rate_join(_bronze(spark, root), lambda: read_rates(spark, root), f"{base}/tables",
                                f"{base}/checkpoint").awaitTermination()
     return read_routes(spark, f"{base}/tables")

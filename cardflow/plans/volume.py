@@ -93,7 +93,7 @@ def rolling_7d_fraud_loss(spark: SparkSession, root: str) -> DataFrame:
     )
     spread = daily.select(
         F.explode(F.sequence(F.col("txn_date"), F.date_add(F.col("txn_date"), 6))).alias("txn_date"),
-        F.col("fraud_amount_usd").try_cast("decimal(18,2)").alias("_amount"),
+        F.col("fraud_amount_usd").try_cast("decimal(28,2)").alias("_amount"),
     ).groupBy("txn_date").agg(F.sum("_amount").cast("double").alias("rolling_7d_usd"))
     return daily.join(spread, "txn_date", "left").select("txn_date", "fraud_amount_usd", "rolling_7d_usd")
 

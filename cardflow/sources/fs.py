@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic directory rename where the file system offers one."""
     fs, s = _fs(spark, src)

@@ -13,6 +13,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cardflow.sources import fs
 
@@ -39,8 +40,12 @@ class VersionedTable:
     def has_tag(self, tag: str) -> bool:
         return any(t == tag for _, t, _ in self._versions())
 
-    def read(self) -> DataFrame:
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The newest version; with a ``schema``, a table that has no version
+        yet reads as empty."""
         latest = self.latest_path()
+        if latest is None and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if latest is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(latest)

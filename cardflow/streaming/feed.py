@@ -13,25 +13,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.csv import row_json
 from cardflow.functions.transactions import decode_body
 from cardflow.schemas import MESSAGE_SCHEMA
 from cardflow.sources import fs
 
-DEDUPE_DELAY = "1 day"
+DEDUPE_DELAY = None  # copies are removed exactly, in any arrival order
 
 
 def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> None:
-    """Publish each row as one unkeyed message whose body is the row as a
-    JSON object, in parallel and without pacing.
+    """Publish each row's text ``body`` as one unkeyed message of UTF-8
+    bytes, in parallel and without pacing.
 
     Parquet writes a message folder with a binary ``body`` column; with
     ``fmt="kafka"`` the body goes to the ``value`` column and ``options``
     name the brokers and topic.
     """
     column = "value" if fmt == "kafka" else "body"
-    out = rows.select(row_json(rows.columns).alias(column))
+    out = rows.select(F.encode("body", "UTF-8").alias(column))
     writer = out.write.format(fmt).mode("append")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -84,12 +83,11 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 def distinct_feed(stream: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
     """Drop the copies of a message landed more than once.
 
-    Copies of a message are identical rows, enqueued_at included, so the
-    state for a msg_id is needed only until the watermark on enqueued_at
-    passes it; state stays bounded by ``delay`` worth of messages, and a
-    first copy arriving more than ``delay`` behind the newest arrival is
-    dropped as late.  ``delay=None`` removes copies exactly whatever the
-    arrival order, keeping every msg_id in state.
+    By default copies are removed exactly whatever the arrival order, so no
+    message is lost; every msg_id stays in state, which the RocksDB state
+    store keeps on disk.  A ``delay`` bounds the state to that much arrival
+    time, and a first copy that comes further behind the newest arrival is
+    then dropped: set one only for a feed that never lags so far.
     """
     if delay is None:
         return stream.dropDuplicates(["msg_id"])

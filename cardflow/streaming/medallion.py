@@ -122,7 +122,9 @@ def start_gold(spark: SparkSession, paths: MedallionPaths, trigger: dict | None
 
 
 def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
-    return VersionedTable(spark, paths.table("gold")).read()
+    """The newest gold table, empty while no fraud row has arrived."""
+    empty = fraud_by_card(spark.createDataFrame([], SILVER_SCHEMA))
+    return VersionedTable(spark, paths.table("gold")).read(empty.schema)
 
 
 def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,

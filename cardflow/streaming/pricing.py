@@ -13,26 +13,37 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.operators.rates import attach_rate_asof, latest_rate_value
 from cardflow.operators.silver import routed_rows, to_silver, with_route
+from cardflow.schemas import SILVER_SCHEMA
 from cardflow.sources import fs
 from cardflow.streaming.sinks import commit_routes
 
 ROUTES = ("fraud", "safe")
 
 
+# What a pricing stream that has seen no routed row at all reads as.
+ROUTED_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("enqueued_at", T.TimestampType()), *SILVER_SCHEMA.fields,
+    T.StructField("rate", T.DoubleType()), T.StructField("batch_id", T.LongType()), T.StructField("route", T.StringType())])
+
+
 def route_tables(root: str) -> dict[str, str]:
     """The fraud and safe table paths under ``root``."""
     return {route: f"{root}/silver_{route}" for route in ROUTES}
 
 
 def read_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Both route tables under ``root`` as one frame with each row's route."""
-    frames = [spark.read.parquet(path).withColumn("route", F.lit(route))
-              for route, path in route_tables(root).items()]
-    return frames[0].unionByName(frames[1])
+    """Both route tables under ``root`` as one frame with each row's route; a
+    route without rows takes the columns of the other."""
+    paths = {route: path for route, path in route_tables(root).items() if fs.list_dirs(spark, path)}
+    if not paths:
+        return spark.createDataFrame([], ROUTED_SCHEMA)
+    frames = [spark.read.parquet(path).withColumn("route", F.lit(route)) for route, path in paths.items()]
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
 def _start(stream: DataFrame, write, root: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
