@@ -61,5 +61,5 @@ def record_json(header: Column, cells: Column) -> Column:
 
 
 def row_json(df_columns: list[str]) -> Column:
-    """A row as one UTF-8 JSON object of its columns (NULL columns omitted)."""
-    return F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df_columns])), "UTF-8")
+    """A row as one UTF-8 JSON object of its columns (NULL columns as null)."""
+    return F.encode(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df_columns]), {"ignoreNullFields": "false"}), "UTF-8")

@@ -16,7 +16,6 @@ from cardflow.plans.sql import with_silver
 from cardflow.schemas import RATE_SCHEMA, SILVER_RENAMES, TRANSACTION_FIELDS
 from cardflow.session import run_dir
 from cardflow.sources.tables import message_bronze, read_bronze, read_csv_lines, read_messages, read_rates
-from cardflow.streaming.feed import publish_messages
 
 RAW_NAMES = [name for name, _ in TRANSACTION_FIELDS]
 
@@ -44,7 +43,7 @@ def message_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish every export-file record as one message to a message folder;
     returns the folder's messages with their bodies as text."""
     folder = f"{run_dir(spark, 'message_publish')}/messages"
-    publish_messages(json_encode(spark, root).select("body"), folder)
+    json_encode(spark, root).select(F.encode("body", "UTF-8").alias("body")).write.parquet(folder)
     return spark.read.parquet(folder).select(F.decode("body", "UTF-8").alias("body"))
 
 

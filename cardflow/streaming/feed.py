@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.csv import row_json
 from cardflow.functions.transactions import decode_body
 from cardflow.schemas import MESSAGE_SCHEMA
 from cardflow.sources import fs
@@ -22,15 +23,15 @@ DEDUPE_DELAY = None  # copies are removed exactly, in any arrival order
 
 def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> None:
-    """Publish each row's text ``body`` as one unkeyed message of UTF-8
-    bytes, in parallel and without pacing.
+    """Publish each row as one unkeyed message whose body is the row as a
+    JSON object, in parallel and without pacing.
 
     Parquet writes a message folder with a binary ``body`` column; with
     ``fmt="kafka"`` the body goes to the ``value`` column and ``options``
     name the brokers and topic.
     """
     column = "value" if fmt == "kafka" else "body"
-    out = rows.select(F.encode("body", "UTF-8").alias(column))
+    out = rows.select(row_json(rows.columns).alias(column))
     writer = out.write.format(fmt).mode("append")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -66,10 +67,30 @@ def land_feed(messages: DataFrame, folder: str, files: int = 4) -> None:
                 raise RuntimeError(f"could not land {part}")
 
 
+def broker_messages(records: DataFrame, fmt: str) -> DataFrame:
+    """Records of a Kafka topic or an Event Hubs stream under the columns of
+    landed messages.  A record's partition and place in it identify it, so a
+    record delivered twice has one msg_id; other formats pass unchanged."""
+    if fmt == "kafka":
+        place, arrived, body = F.col("offset"), F.col("timestamp"), F.col("value")
+    elif fmt == "eventhubs":
+        place, arrived, body = F.col("sequenceNumber"), F.col("enqueuedTime"), F.col("body")
+    else:
+        return records
+    partition = F.col("partition").cast("int")
+    return records.select(
+        F.shiftleft(partition.cast("long"), 48).bitwiseOR(place.cast("long")).alias("msg_id"), partition.alias("hub_partition"),
+        place.cast("long").alias("seq_no"), arrived.cast("timestamp").alias("enqueued_at"), body.cast("binary").alias("body"))
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a streaming frame with the landed-message schema."""
+    """The feed as a streaming frame with the landed-message schema.
+
+    ``source`` is a folder, the topic for ``fmt="kafka"``, and unused for
+    ``fmt="eventhubs"``, whose options name the hub.
+    """
     reader = spark.readStream.format(fmt)
     if fmt in ("parquet", "json", "orc"):
         reader = reader.schema(MESSAGE_SCHEMA)
@@ -77,7 +98,10 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(source)
+    if fmt == "kafka":
+        reader = reader.option("subscribe", source)
+    records = reader.load() if fmt in ("kafka", "eventhubs") else reader.load(source)
+    return broker_messages(records, fmt)
 
 
 def distinct_feed(stream: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:

@@ -10,7 +10,8 @@ from cardflow.functions.rates import rate_from_html, rate_from_json
 from cardflow.plans.serving import replay_bronze
 from cardflow.schemas import MESSAGE_SCHEMA
 from cardflow.session import run_dir
-from cardflow.streaming.medallion import MedallionPaths, layer_counts, read_gold, run_medallion
+from cardflow.streaming.feed import broker_messages
+from cardflow.streaming.medallion import MedallionPaths, bronze_stream, layer_counts, read_gold, run_medallion
 
 
 def test_long_quoted_cell(spark):
@@ -67,3 +68,16 @@ def test_replay_without_fraud(spark):
     for rows in ([(message(1, 2, "No")[4],)], []):
         bronze = spark.createDataFrame(rows, "transaction_data string")
         assert replay_bronze(spark, bronze, rates, run_dir(spark, "odd_replay")).count() == 0
+
+
+def test_broker_records_become_messages(spark):
+    at = "2024-03-01 10:00:00"
+    kafka = spark.createDataFrame([(None, "{}", "t", 3, 7, at, 0)], "key binary, value string, topic string, partition int, offset long, timestamp string, timestampType int")
+    hubs = spark.createDataFrame([("{}", "3", "1200", 7, at, None)], "body string, partition string, offset string, sequenceNumber long, enqueuedTime string, publisher string")
+    rows = []
+    for records, fmt in ((kafka, "kafka"), (hubs, "eventhubs")):
+        messages = broker_messages(records, fmt)
+        assert [f.dataType for f in messages.schema] == [f.dataType for f in MESSAGE_SCHEMA]
+        assert bronze_stream(messages).first().transaction_data == "{}"
+        rows += messages.collect()
+    assert rows[0] == rows[1] and (rows[0].msg_id, rows[0].seq_no) == ((3 << 48) + 7, 7)
