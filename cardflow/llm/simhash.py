@@ -108,15 +108,15 @@ def fingerprint_groups(fps: DataFrame, max_distance: int = 4) -> DataFrame:
     """
     work_root(fps.sparkSession)
     index = fps.select("fp", F.explode(_variants(F.col("fp"), max_distance)).alias("key"))
-    index = index.repartition("key")
+    index = index.where("fp is not null").repartition("key")
     shared = index.groupBy("key").agg(F.min("fp").alias("hub"), F.max("fp").alias("_top"))
     shared = shared.where("hub < _top").select("key", "hub")
-    meets = index.join(shared, "key").checkpoint()
-    stars = meets.where("fp <> hub").where(_close("fp", "hub", max_distance))
+    meets = index.join(shared, "key").where("fp <> hub").checkpoint()
+    stars = meets.where(_close("fp", "hub", max_distance))
     links = stars.select(F.col("fp").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
     groups = connected_components(links)
 
-    rest = meets.where("fp <> hub").join(groups, F.col("fp") == F.col("node"), "left").select(
+    rest = meets.join(groups, F.col("fp") == F.col("node"), "left").select(
         "key", "fp", F.coalesce("component", "fp").alias("component"))
     sizes = rest.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(
