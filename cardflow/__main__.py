@@ -1,8 +1,10 @@
-"""Command line: list the jobs, or run one over a folder of tables.
+"""Command line: list the jobs, run one over a folder of tables, or bring the
+stored layers up to date with the feed.
 
     python -m cardflow list
     python -m cardflow run fraud_by_card --root /data/lake --output /data/reports/fraud_by_card
     python -m cardflow run hourly_volume --root /data/lake --show 20
+    python -m cardflow chain --source /data/landing --rates /data/exchange_rates --lake /data/cards
 
 Run it through spark-submit (or with a SparkSession already configured) so
 the cluster's settings, including spark.checkpoint.dir, apply.
@@ -16,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cardflow.jobs import JOBS
+from cardflow.streaming.medallion import MedallionPaths, layer_counts, run_medallion
 
 
 def parser() -> argparse.ArgumentParser:
@@ -29,6 +32,13 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--format", default="parquet", help="output format (default parquet)")
     run.add_argument("--mode", default="errorifexists", help="save mode (default errorifexists)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    chain = sub.add_parser("chain", help="take what is new in the feed through bronze, silver and gold, then stop; "
+                           "the next run goes on where this one ended")
+    chain.add_argument("--source", default="", help="feed folder, or topic for kafka")
+    chain.add_argument("--format", default="parquet", help="parquet (default), kafka or eventhubs")
+    chain.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="source option, repeatable")
+    chain.add_argument("--rates", required=True, help="table of exchange rates")
+    chain.add_argument("--lake", required=True, help="folder of the chain's tables and checkpoints")
     return p
 
 
@@ -37,7 +47,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    session = spark or SparkSession.builder.appName(f"cardflow-{args.job}").getOrCreate()
+    session = spark or SparkSession.builder.appName(f"cardflow-{getattr(args, 'job', 'chain')}").getOrCreate()
+    if args.command == "chain":
+        paths, options = MedallionPaths(args.lake), dict(o.split("=", 1) for o in args.option)
+        run_medallion(session, args.source, session.read.parquet(args.rates), paths, args.format, options)
+        layer_counts(session, paths).show()
+        return 0
     result = JOBS[args.job](session, args.root)
     if args.output:
         result.write.format(args.format).mode(args.mode).save(args.output)

@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "rate_resolve": rates.rate_resolve,
     "crawler_outcomes_daily": rates.crawler_outcomes_daily,
     "api_html_rate_spread": rates.api_html_rate_spread,
+    "rate_json_html_agreement": rates.rate_json_html_agreement,
     "rate_refresh_gaps": rates.rate_refresh_gaps,
     "rate_daily_stats": rates.rate_daily_stats,
     "rate_series_clean": rates.rate_series_clean,
@@ -78,12 +79,16 @@ JOBS: dict[str, Job] = {
     "late_arrival_report": feed.late_arrival_report,
     "arrival_throughput_per_minute": feed.arrival_throughput_per_minute,
     "approx_arrival_lag_quantiles": feed.approx_arrival_lag_quantiles,
+    "future_dated_messages": feed.future_dated_messages,
+    "fraud_loss_restatement": feed.fraud_loss_restatement,
     "card_amount_outliers": feed.card_amount_outliers,
     # export files
     "csv_malformed_lines": export.csv_malformed_lines,
     "csv_file_publish": export.csv_file_publish,
     # investigation
     "common_point_of_purchase": investigation.common_point_of_purchase,
+    "card_state_jumps": investigation.card_state_jumps,
+    "card_testing_purchases": investigation.card_testing_purchases,
     "fraud_card_merchant_components": investigation.fraud_card_merchant_components,
     "fraud_classifier_train": model.fraud_classifier_train,
     # serving

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import money_sum
 from cardflow.functions.transactions import utc_date, utc_floor
+from cardflow.operators.joins import join_spread
 from cardflow.operators.ordered import with_next
-from cardflow.operators.silver import routed_rows
+from cardflow.operators.silver import fraud_rows, routed_rows
 from cardflow.plans.common import feed_silver
 from cardflow.operators.silver import with_times
 from cardflow.sources.tables import distinct_messages, read_messages
@@ -71,6 +73,29 @@ def late_arrival_report(spark: SparkSession, root: str, late_seconds: float = 36
     )
 
 
+def future_dated_messages(spark: SparkSession, root: str, ahead_seconds: float = 86400.0) -> DataFrame:
+    """Messages whose transaction is dated more than a day after they arrived:
+    a wrong clock or a mistyped date.  The watermarked report leaves them out."""
+    ahead = _lagged(spark, root).where(F.col("lag") < -ahead_seconds)
+    return ahead.select("msg_id", "enqueued_at", "event_time", (-F.col("lag") / 86400).alias("days_ahead"))
+
+
+def fraud_loss_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's fraud loss as known when the day ended (UTC), what arrived
+    later, and the final value, to correct figures already published."""
+    fields = ("Year", "Month", "Day", "Time", "Amount_USD", "is_fraud")
+    fraud = with_times(fraud_rows(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=fields)))
+    dated = fraud.where(F.col("event_time").isNotNull()).withColumn("txn_date", F.to_date("event_time"))
+    in_time = utc_date(F.col("enqueued_at")) <= F.col("txn_date")
+
+    def total(rows):
+        return F.coalesce(money_sum(F.when(rows, F.col("Amount_USD"))), F.lit(0.0))
+
+    return dated.groupBy("txn_date").agg(
+        F.count_if(in_time).alias("closing_rows"), total(in_time).alias("closing_usd"),
+        F.count_if(~in_time).alias("late_rows"), total(~in_time).alias("late_usd"), total(F.lit(True)).alias("final_usd"))
+
+
 def arrival_throughput_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Messages and payload bytes arriving per UTC minute."""
     msgs = read_messages(spark, root, "msg_id", "enqueued_at", "body").select(
@@ -99,7 +124,7 @@ def card_amount_outliers(spark: SparkSession, root: str, min_rows: int = 10,
     from their card's mean amount, for cards with at least ``min_rows`` rows.
 
     Card statistics come from a partial aggregation; rows then meet their
-    card's statistics in a join that adaptive execution splits for hot cards.
+    card's statistics in a join that spreads a hot card over many tasks.
     """
     fields = ("User", "Card", "Amount_USD", "is_fraud")
     feed = routed_rows(feed_silver(spark, root, keep=("msg_id",), fields=fields)).where(
@@ -110,7 +135,7 @@ def card_amount_outliers(spark: SparkSession, root: str, min_rows: int = 10,
         F.avg("Amount_USD").alias("mean_usd"),
         F.stddev_pop("Amount_USD").alias("std_usd"),
     ).where((F.col("_n") >= min_rows) & (F.col("std_usd") > 0))
-    joined = feed.join(stats, ["User", "Card"])
+    joined = join_spread(feed, stats, ["User", "Card"], ["msg_id"])
     out = joined.where(F.abs(F.col("Amount_USD") - F.col("mean_usd")) > sigmas * F.col("std_usd"))
     return out.select("msg_id", "User", "Card", "Amount_USD", "mean_usd", "std_usd", "is_fraud")
 

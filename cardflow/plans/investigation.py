@@ -1,12 +1,18 @@
-"""Fraud investigation jobs: shared points of purchase and fraud rings."""
+"""Fraud investigation jobs: shared points of purchase, fraud rings, cloned
+cards and cards that a thief tests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.graph import card_merchant_components
-from cardflow.plans.common import bronze_fraud, bronze_routed
+from cardflow.operators.joins import join_spread
+from cardflow.operators.silver import routed_rows, with_times
+from cardflow.plans.common import bronze_fraud, bronze_routed, feed_silver
+
+HOUR = 3600
+DAY = 24 * HOUR
 
 
 def common_point_of_purchase(spark: SparkSession, root: str, days: int = 30,
@@ -22,7 +28,7 @@ def common_point_of_purchase(spark: SparkSession, root: str, days: int = 30,
     visits = routed.where((F.col("is_fraud") == "No") & F.col("merchant_name").isNotNull()).select(
         "User", "Card", "merchant_name", "event_time"
     )
-    window = visits.join(first, ["User", "Card"]).where(
+    window = join_spread(visits, first, ["User", "Card"], ["merchant_name", "event_time"]).where(
         (F.col("event_time") >= F.col("first_fraud") - F.make_interval(days=F.lit(days)))
         & (F.col("event_time") < F.col("first_fraud"))
     )
@@ -40,3 +46,58 @@ def fraud_card_merchant_components(spark: SparkSession, root: str) -> DataFrame:
     )
     return card_merchant_components(fraud.select("User", "Card", "merchant_name"),
                                     ["User", "Card"], "merchant_name")
+
+
+def _card_feed(spark: SparkSession, root: str, field: str) -> DataFrame:
+    """Routed feed messages of a known card and time, with one more silver
+    field; ``at`` is the transaction time in seconds."""
+    fields = ("User", "Card", "Year", "Month", "Day", "Time", "is_fraud", field)
+    feed = with_times(routed_rows(feed_silver(spark, root, fields=fields))).where(
+        F.col("User").isNotNull() & F.col("Card").isNotNull() & F.col("event_time").isNotNull())
+    return feed.select("msg_id", "User", "Card", "event_time", field, "is_fraud", F.unix_seconds("event_ts").alias("at"))
+
+
+def _looking_back(moments: DataFrame, seconds: int) -> DataFrame:
+    """Place each row in its own period of ``seconds`` and in the one after.
+
+    A window over one card and ``period`` then holds all that lies up to
+    ``seconds`` before the period's own rows (``own = period``), and no
+    card's whole history is sorted in one task.
+    """
+    own = F.floor(F.col("at") / seconds)
+    return moments.withColumn("own", own).withColumn("period", F.explode(F.array("own", F.col("own") + 1)))
+
+
+def card_state_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """In-person transactions of a card that was used in other states or
+    countries in the same minute or up to an hour before: a sign of a clone.
+
+    Only distinct states per card and minute are compared, so a busy card
+    costs no more than the minutes of its periods.
+    """
+    feed = _card_feed(spark, root, "merchant_state").where(F.col("merchant_state") != "")
+    keys = ["User", "Card", "at", "merchant_state"]
+    recent = Window.partitionBy("User", "Card", "period").orderBy("at").rangeBetween(-HOUR, 0)
+    seen = _looking_back(feed.select(*keys).distinct(), HOUR).withColumn("states", F.collect_set("merchant_state").over(recent))
+    jumps = seen.where("own = period and size(states) > 1").select(*keys, (F.size("states") - 1).cast("long").alias("other_states"))
+    return feed.join(jumps, keys).select("msg_id", "User", "Card", "event_time", "merchant_state", "other_states", "is_fraud")
+
+
+def card_testing_purchases(spark: SparkSession, root: str, test_usd: float = 5.0, large_usd: float = 200.0,
+                           min_tests: int = 2) -> DataFrame:
+    """Purchases of at least ``large_usd`` that follow ``min_tests`` or more
+    purchases of at most ``test_usd`` on the same card within 24 hours, as
+    when a thief tries out a stolen card.
+
+    Test purchases are counted per card and minute before any are compared.
+    """
+    feed = _card_feed(spark, root, "Amount_USD")
+    keys = ["User", "Card", "at"]
+    is_test, is_large = F.col("Amount_USD").between(0, test_usd) & (F.col("Amount_USD") != 0), F.col("Amount_USD") >= large_usd
+    minutes = feed.where(is_test | is_large).groupBy(*keys).agg(
+        F.count_if(is_test).alias("tests"), F.count_if(is_large).alias("large"))
+    before = Window.partitionBy("User", "Card", "period").orderBy("at").rangeBetween(-DAY, -1)
+    counted = _looking_back(minutes, DAY).withColumn("test_purchases", F.sum("tests").over(before))
+    found = counted.where((F.col("own") == F.col("period")) & (F.col("large") > 0) & (F.col("test_purchases") >= min_tests))
+    return feed.where(is_large).join(found.select(*keys, "test_purchases"), keys).select(
+        "msg_id", "User", "Card", "event_time", "Amount_USD", "test_purchases", "is_fraud")

@@ -60,6 +60,15 @@ def api_html_rate_spread(spark: SparkSession, root: str) -> DataFrame:
                        (F.col("api_rate") - F.col("html_rate")).alias("spread"))
 
 
+def rate_json_html_agreement(spark: SparkSession, root: str, max_spread: float = 300.0) -> DataFrame:
+    """Per UTC date, the fetches both sources answered and the share whose two
+    rates lie more than ``max_spread`` VND apart."""
+    both = api_html_rate_spread(spark, root)
+    days = both.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("answered"), F.count_if(F.abs("spread") > max_spread).alias("apart"))
+    return days.withColumn("apart_share", F.col("apart") / F.col("answered"))
+
+
 def rate_refresh_gaps(spark: SparkSession, root: str, minutes: float = 30.0) -> DataFrame:
     """Periods longer than ``minutes`` between consecutive resolved fetches."""
     res = R.resolve_fetches(read_fetches(spark, root, "fetch_id", "fetched_at", "api_body", "html"))

@@ -103,7 +103,9 @@ def merchant_volume_spikes(spark: SparkSession, root: str, factor: float = 3.0,
     """Merchant-hours whose routed transactions jump to at least ``factor``
     times the merchant's average over the previous ``hours`` clock hours
     (hours without rows count 0), with at least ``min_count`` transactions:
-    a sign of a compromised terminal or a scripted attack.
+    a sign of a compromised terminal or a scripted attack.  Hours with
+    transactions of any merchant in less than half of the hours before them
+    are left out: where the data begins, there is no usual volume to compare.
 
     Each merchant-hour's count is spread to the ``hours`` hours after it and
     summed per target hour, an equi-aggregation over aggregated rows, so no
@@ -123,6 +125,11 @@ def merchant_volume_spikes(spark: SparkSession, root: str, factor: float = 3.0,
         F.col("txn_count").alias("_prior"),
     ).groupBy("merchant_name", "hour_start").agg(F.sum("_prior").alias("_trailing"))
     joined = hourly.join(spread, ["merchant_name", "hour_start"], "left")
+    after = F.explode(F.sequence(F.lit(1), F.lit(hours)))
+    covered = hourly.select("hour_start").distinct().select("hour_start", after.alias("_k")).groupBy(
+        (F.col("hour_start") + F.make_dt_interval(F.lit(0), F.col("_k"))).alias("hour_start")).count().where(
+        F.col("count") >= hours / 2)
+    joined = joined.join(covered, "hour_start", "left_semi")
     mean = (F.coalesce(F.col("_trailing"), F.lit(0)) / hours).alias("trailing_mean")
     out = joined.select("merchant_name", "hour_start", "txn_count", mean)
     return out.where((F.col("txn_count") >= min_count) & (F.col("txn_count") >= factor * F.col("trailing_mean")))
@@ -284,5 +291,11 @@ SELECT merchant_name, hour_start, txn_count, trailing_mean FROM (
                   RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) / 24.0 AS trailing_mean
   FROM (SELECT merchant_name, date_trunc('hour', event_time) AS hour_start, COUNT(*) AS txn_count
         FROM {_ROUTED} AND merchant_name IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2))
-WHERE txn_count >= 5 AND txn_count >= 3 * trailing_mean
+WHERE txn_count >= 5 AND txn_count >= 3 * trailing_mean AND hour_start IN (
+  SELECT hour_start FROM (
+    SELECT hour_start, COUNT(*) OVER (ORDER BY hour_start
+           RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS hours_before
+    FROM (SELECT DISTINCT date_trunc('hour', event_time) AS hour_start
+          FROM {_ROUTED} AND merchant_name IS NOT NULL AND event_time IS NOT NULL))
+  WHERE hours_before >= 12)
 """)

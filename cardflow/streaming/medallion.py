@@ -147,14 +147,14 @@ def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, pat
                     trigger: dict | None = None, feed_format: str = "parquet",
                     feed_options: dict[str, str] | None = None,
                     max_files_per_trigger: int | None = None,
-                    startup_timeout: float | None = 600.0,
+                    startup_timeout: float | None = None,
                     dedupe_delay: str | None = DEDUPE_DELAY) -> list[StreamingQuery]:
     """Start all layers as long-running queries and return them.
 
     Bronze starts first; silver attaches only once bronze's sink log exists
     (after bronze's first committed batch), so it reads committed bronze
-    files only.  ``startup_timeout=None`` waits for that as long as it takes,
-    for a feed that is still empty.  Stop the queries at any point and start
+    files only.  A quiet feed may take any time to bring one; with
+    ``startup_timeout`` the wait ends in an error after that many seconds.  Stop the queries at any point and start
     again on the same paths to resume.
     """
     live = trigger or {"processingTime": "10 seconds"}

@@ -69,10 +69,12 @@ def hourly_volume_watermarked_stream(feed: DataFrame, delay: str = "2 hours") ->
     of landed copies (copies share every field, so they share that time) and
     the hourly windows: an hour closes ``delay`` after the newest transaction
     seen, its row is emitted once, and rows arriving later for it are dropped.
+    A transaction dated more than a day after its own arrival has a wrong date;
+    it is left out, or it would close every hour before that date.
     """
-    keep = ("msg_id",)
+    keep = ("msg_id", "enqueued_at")
     parsed = with_times(routed_rows(parse_silver(decoded_feed(feed, keep=keep), keep=keep)))
-    timed = parsed.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
+    timed = parsed.where(F.col("event_ts") <= F.col("enqueued_at") + F.expr("INTERVAL 1 DAY")).withWatermark("event_ts", delay)
     distinct = timed.dropDuplicatesWithinWatermark(["msg_id"])
     return distinct.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("txn_count"), money_sum(F.col("Amount_USD")).alias("total_amount")

@@ -3,6 +3,7 @@ take directly."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,38 +22,38 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def snapshot_writer(table: VersionedTable, files: int | None = None, keep_versions: int | None = 3):
+def snapshot_writer(table: VersionedTable, files: int | None = None, keep_seconds: float | None = 3600.0):
     """foreachBatch function that stores each complete result as a version
     tagged with its batch id; a retried batch finds its tag and is drained.
 
-    With ``keep_versions``, versions this writer committed earlier in the
-    same run are removed once that many newer ones exist, so storage stays
-    bounded while readers of the previous versions finish; versions from
-    other runs are left alone.
+    A version this writer committed is removed once it has been out of date
+    for ``keep_seconds``, the time a slow reader has to finish with it;
+    versions from other runs are left alone.
     """
-    committed: list[str] = []
+    committed: list[tuple[float, str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         path = table.commit(batch, tag=f"b{batch_id}", files=files)
         if path is None:
             drain(batch)
             return
-        committed.append(path)
-        while keep_versions is not None and len(committed) > keep_versions:
-            fs.delete(table.spark, committed.pop(0))
+        now = time.monotonic()
+        committed.append((now, path))
+        while keep_seconds is not None and len(committed) > 1 and now - committed[1][0] > keep_seconds:
+            fs.delete(table.spark, committed.pop(0)[1])
 
     return write
 
 
 def write_snapshots(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                     files: int | None = None, query_name: str | None = None,
-                    keep_versions: int | None = 3) -> StreamingQuery:
+                    keep_seconds: float | None = 3600.0) -> StreamingQuery:
     """Run a complete-mode aggregate into a versioned table at ``path``."""
     spark = result.sparkSession
     writer = (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(VersionedTable(spark, path), files, keep_versions))
+        .foreachBatch(snapshot_writer(VersionedTable(spark, path), files, keep_seconds))
     )
     if query_name:
         writer = writer.queryName(query_name)

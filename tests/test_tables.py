@@ -32,12 +32,12 @@ def test_route_commit_retry_fills_only_the_missing_route(spark):
     assert sorted((r.id, r.batch_id) for r in safe) == [(2, 7), (3, 7)]
 
 
-def test_snapshot_writer_keeps_only_its_newest_versions(spark):
+def test_snapshot_writer_removes_its_own_outdated_versions(spark):
     from cardflow.streaming.sinks import snapshot_writer
 
     table = VersionedTable(spark, f"{run_dir(spark, 'retention')}/t")
     table.commit(spark.range(1), tag="earlier-run")
-    write = snapshot_writer(table, keep_versions=2)
+    write = snapshot_writer(table, keep_seconds=0)
     for batch_id in range(5):
         write(spark.range(batch_id + 1), batch_id)
     tags = [t for _, t, _ in table._versions()]
