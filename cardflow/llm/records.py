@@ -13,6 +13,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -133,6 +134,12 @@ class CachedTokenizer:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(serialized: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return CachedTokenizer(serialized)
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and the folder's path in it."""
     return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
@@ -152,7 +159,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = _store(folder)
-        encoder, attempt, out, name = CachedTokenizer(tokenizer), uuid.uuid4().hex[:12], None, ""
+        encoder, attempt, out, name = shared_tokenizer(tokenizer), uuid.uuid4().hex[:12], None, ""
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
         part = number = 0
         for batch in batches:
