@@ -37,6 +37,28 @@ def is_json_object(text: Column) -> Column:
                       & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
+def json_key_types(text: Column) -> Column:
+    """The distinct top-level keys of one complete JSON object with the type of
+    their values, as sorted (key_name, value_type) structs; NULL for other text.
+
+    A key sent twice with values of two types gives two entries.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    entries = F.map_entries(F.from_json(text, "map<string,variant>", strict))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1)
+
+    # The first letters of the type names that schema_of_variant gives.
+    kinds = {"ST": "string", "BI": "number", "DE": "number", "DO": "number", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array"}
+    named = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
+
+    def kind(value: Column) -> Column:
+        return F.coalesce(F.try_element_at(named, F.substring(F.schema_of_variant(value), 1, 2)), F.lit("null"))
+
+    pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("key_name"), kind(e["value"]).alias("value_type")))
+    return F.when(alone, F.sort_array(F.array_distinct(pairs)))
+
+
 def parse_amount(amount: Column) -> Column:
     """`$12.34` to 12.34: every `$` is removed and the rest cast to double.
     Signs survive; thousands separators and other text give NULL."""

@@ -80,13 +80,16 @@ JOBS: dict[str, Job] = {
     "arrival_throughput_per_minute": feed.arrival_throughput_per_minute,
     "approx_arrival_lag_quantiles": feed.approx_arrival_lag_quantiles,
     "future_dated_messages": feed.future_dated_messages,
+    "feed_schema_drift": feed.feed_schema_drift,
     "fraud_loss_restatement": feed.fraud_loss_restatement,
     "card_amount_outliers": feed.card_amount_outliers,
     # export files
     "csv_malformed_lines": export.csv_malformed_lines,
     "csv_file_publish": export.csv_file_publish,
+    "csv_history_load": export.csv_history_load,
     # investigation
     "common_point_of_purchase": investigation.common_point_of_purchase,
+    "card_history_features": investigation.card_history_features,
     "card_state_jumps": investigation.card_state_jumps,
     "card_testing_purchases": investigation.card_testing_purchases,
     "fraud_card_merchant_components": investigation.fraud_card_merchant_components,

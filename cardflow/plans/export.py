@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.csv import csv_cells, is_blank, record_json, strip_bom, strip_line
+from cardflow.functions.money import money_sum
+from cardflow.operators.rates import latest_rate_value
+from cardflow.operators.reports import fraud_by_card
+from cardflow.operators.silver import to_silver, with_route
+from cardflow.functions.transactions import decode_body
 from cardflow.session import run_dir
-from cardflow.sources.tables import read_csv_lines
+from cardflow.sources.tables import read_csv_lines, read_rates
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
@@ -52,6 +57,34 @@ def csv_file_publish(spark: SparkSession, root: str, folder: str | None = None)
     return spark.read.parquet(target)
 
 
+def csv_history_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Take whole export files through messages, bronze, silver and gold tables
+    under ``target``, and account for every record of every file.
+
+    All tables keep the file name, so a load can be traced and repeated.
+    """
+    base = target or run_dir(spark, "csv_history")
+    lines = read_csv_lines(spark, root)
+    publish_records(csv_records(lines), f"{base}/messages")
+    messages = spark.read.parquet(f"{base}/messages")
+    messages.select("file_name", decode_body(F.col("body")).alias("transaction_data")).write.parquet(f"{base}/bronze")
+    bronze = spark.read.parquet(f"{base}/bronze")
+    silver = with_route(to_silver(bronze, latest_rate_value(read_rates(spark, root)), keep=("file_name",)))
+    silver = silver.where(F.col("route").isNotNull())
+    silver.write.partitionBy("route").parquet(f"{base}/silver")
+    stored = spark.read.schema(silver.schema).parquet(f"{base}/silver")
+    fraud, safe = F.col("route") == "fraud", F.col("route") == "safe"
+    fraud_by_card(stored.where(fraud)).write.parquet(f"{base}/gold")
+
+    files = lines.select("file_name").distinct()
+    records = bronze.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+    routed = stored.groupBy("file_name").agg(F.count_if(fraud).alias("fraud_rows"), F.count_if(safe).alias("safe_rows"),
+                                             money_sum(F.when(fraud, F.col("Amount_USD"))).alias("fraud_amount_usd"))
+    counted = files.join(records, "file_name", "left").join(routed, "file_name", "left").fillna(0, ["records", "fraud_rows", "safe_rows"])
+    return counted.select("file_name", "records", "fraud_rows", "safe_rows",
+                          (F.col("records") - F.col("fraud_rows") - F.col("safe_rows")).alias("unrouted_rows"), "fraud_amount_usd")
+
+
 def _csv_cells_sql(expr: str) -> str:
     return (
         f"""list_transform(regexp_extract_all(',' || {expr}, ',("(?:[^"]|"")*"|[^,]*)', 1),"""

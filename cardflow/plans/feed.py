@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_sum
-from cardflow.functions.transactions import utc_date, utc_floor
+from cardflow.functions.transactions import decode_body, json_key_types, utc_date, utc_floor
 from cardflow.operators.joins import join_spread
 from cardflow.operators.ordered import with_next
 from cardflow.operators.silver import fraud_rows, routed_rows
 from cardflow.plans.common import feed_silver
 from cardflow.operators.silver import with_times
+from cardflow.schemas import TRANSACTION_FIELDS
 from cardflow.sources.tables import distinct_messages, read_messages
 
 SEQ_BUCKET = 1 << 20
@@ -54,6 +55,23 @@ def duplicate_body_report(spark: SparkSession, root: str) -> DataFrame:
     return per.where(F.col("copies") > 1)
 
 
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every key and value type that messages carry, how many messages carry it
+    and since when, to notice a producer that departs from the expected fields.
+
+    Messages of one layout are counted together before their keys are listed,
+    so the work after the first aggregation grows with the number of layouts.
+    """
+    msgs = read_messages(spark, root, "msg_id", "enqueued_at", "body")
+    keyed = distinct_messages(msgs.select("msg_id", "enqueued_at", json_key_types(decode_body(F.col("body"))).alias("pairs")))
+    layouts = keyed.where(F.col("pairs").isNotNull()).groupBy("pairs").agg(
+        F.count(F.lit(1)).alias("n"), F.min("enqueued_at").alias("first"), F.max("enqueued_at").alias("last"))
+    expected = F.col("key_name").isin([name for name, _ in TRANSACTION_FIELDS])
+    return layouts.select("n", "first", "last", F.inline("pairs")).groupBy("key_name", "value_type").agg(
+        F.sum("n").alias("messages"), F.min("first").alias("first_enqueued_at"), F.max("last").alias("last_enqueued_at"),
+    ).select("key_name", "value_type", expected.alias("expected"), "messages", "first_enqueued_at", "last_enqueued_at")
+
+
 def _lagged(spark: SparkSession, root: str) -> DataFrame:
     fields = ("Year", "Month", "Day", "Time")
     feed = with_times(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=fields))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.money import round_money
 from cardflow.operators.graph import card_merchant_components
 from cardflow.operators.joins import join_spread
 from cardflow.operators.silver import routed_rows, with_times
@@ -101,3 +102,46 @@ def card_testing_purchases(spark: SparkSession, root: str, test_usd: float = 5.0
     found = counted.where((F.col("own") == F.col("period")) & (F.col("large") > 0) & (F.col("test_purchases") >= min_tests))
     return feed.where(is_large).join(found.select(*keys, "test_purchases"), keys).select(
         "msg_id", "User", "Card", "event_time", "Amount_USD", "test_purchases", "is_fraud")
+
+
+def card_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of a card when each of its transactions arrived: earlier
+    transactions in all and within 24 hours, time since the last one, money
+    spent, and whether the merchant was known.  Later arrivals change no row,
+    so a model trained on these features never looks ahead.
+
+    Every row enters its card's history when it arrives and leaves the 24-hour
+    count a day later, so both counts are running totals.  They run within one
+    card and day and start from the totals of the days before.
+    """
+    fields = ("User", "Card", "merchant_name", "Amount_USD", "is_fraud")
+    feed = routed_rows(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=fields)).where(
+        F.col("User").isNotNull() & F.col("Card").isNotNull())
+    rows = feed.select("msg_id", "User", "Card", "is_fraud", "merchant_name", round_money(F.col("Amount_USD")).alias("usd"),
+                       F.unix_micros("enqueued_at").alias("at"))
+    firsts = rows.where(F.col("merchant_name").isNotNull()).groupBy("User", "Card", "merchant_name").agg(F.min("at").alias("first_at"))
+    rows = join_spread(rows, firsts, ["User", "Card", "merchant_name"], ["msg_id"], how="left").withColumn(
+        "known_merchant", F.col("first_at") < F.col("at"))
+
+    day = DAY * 1_000_000
+    payload = ("msg_id", "is_fraud", "usd", "known_merchant")
+    events = rows.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("arrives")).select(
+        "User", "Card", "arrives", F.when(F.col("arrives"), F.col("at")).otherwise(F.col("at") + day).alias("time"),
+        *(F.when(F.col("arrives"), F.col(c)).alias(c) for c in payload)).withColumn("day", F.floor(F.col("time") / day))
+    totals = {"came": F.count_if("arrives"), "left": F.count_if(~F.col("arrives")), "spent": F.sum("usd"),
+              "latest": F.max(F.when(F.col("arrives"), F.col("time")))}
+    days = events.groupBy("User", "Card", "day").agg(*(total.alias(name) for name, total in totals.items()))
+    before = Window.partitionBy("User", "Card").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    merged = {"came": F.sum, "left": F.sum, "spent": F.sum, "latest": F.max}
+    days = days.select("User", "Card", "day", *(merge(name).over(before).alias(f"{name}_before") for name, merge in merged.items()))
+    earlier = Window.partitionBy("User", "Card", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    running = events.select("*", *(total.over(earlier).alias(name) for name, total in totals.items())).where("arrives")
+    found = running.join(days, ["User", "Card", "day"])
+
+    def both(name: str):
+        return F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"{name}_before"), F.lit(0))
+
+    return found.select(
+        "msg_id", "User", "Card", "is_fraud", both("came").alias("prior_txns"), (both("came") - both("left")).alias("prior_txns_24h"),
+        ((F.col("time") - F.coalesce("latest", "latest_before")) / 1e6).alias("seconds_since_prev"),
+        F.when(F.coalesce("spent", "spent_before").isNotNull(), both("spent")).cast("double").alias("prior_usd"), "known_merchant")

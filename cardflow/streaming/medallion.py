@@ -22,18 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cardflow.functions.transactions import decode_body
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card
 from cardflow.operators.silver import routed_rows, to_silver, with_route
-from cardflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from cardflow.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from cardflow.sources import fs
 from cardflow.sources.versioned import VersionedTable
-from cardflow.streaming.feed import DEDUPE_DELAY, decoded_feed, distinct_feed, read_feed_stream
+from cardflow.streaming.feed import DEDUPE_DELAY, broker_messages, decoded_feed, distinct_feed, read_feed_stream
 from cardflow.streaming.sinks import append_parquet, commit_routes, write_snapshots
 
 # Silver route tables hold one folder per committed micro-batch.
 ROUTE_TABLE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
+# Bronze rows that keep where a message stood in the broker's log.
+LANDED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, *BRONZE_SCHEMA.fields])
 
 LAYERS = ("bronze", "silver_fraud", "silver_safe", "gold")
 
@@ -66,6 +69,16 @@ def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths,
                           paths.checkpoint("bronze"), trigger)
 
 
+def land_broker_records(records: DataFrame, fmt: str, table: str, checkpoint: str,
+                        trigger: dict | None = None) -> DataFrame:
+    """Land a stream of Kafka or Event Hubs records in a bronze table that
+    keeps each message's position, arrival and bytes beside its text, until
+    everything available is landed.  Run again, it goes on from its checkpoint."""
+    messages = distinct_feed(broker_messages(records, fmt))
+    append_parquet(messages.withColumn("transaction_data", decode_body(F.col("body"))), table, checkpoint, trigger).awaitTermination()
+    return records.sparkSession.read.schema(LANDED_SCHEMA).parquet(table)
+
+
 def silver_route_writer(spark: SparkSession, paths: MedallionPaths, rate_of_batch: Callable[[], float]):
     """foreachBatch function: parse each bronze micro-batch once, price it
     and commit its fraud and safe rows to their tables."""
