@@ -1,9 +1,14 @@
 """Passages that repeat, exactly or with small changes, across documents.
 
 Selected runs of five words (seeds) are joined by equality.  Each document is
-matched with the first document that holds a seed, not with all others, so a
-passage shared by n documents gives n - 1 links.  Matches of one pair of
-documents are chained in the order both texts agree on, and the chained
+matched with the first document that holds a seed, not with all others, so the
+links grow with the text and not with the square of a passage's holders.
+
+The first holder of a seed may hold only a part of the passage.  Where seeds
+are shared, longer keys are therefore joined in the same way: every window as
+long as the shortest passage, which finds all exact repeats, and pairs of seeds
+that lie apart, which hold when words between them differ.  Matches of one pair
+of documents are chained in the order both texts agree on, and the chained
 stretches are aligned word by word.
 """
 
@@ -25,6 +30,8 @@ MARGIN = SEED_WORDS + WINDOW  # words beyond a chain that may still belong to th
 GAP = 0.1  # cost of each word that a chain skips in either text
 MATCH, MISMATCH, DROP = 1, -3, 12  # scores for growing a passage past its chain
 
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+
 SPANS = "array<struct<start:int,end:int,source_start:int,source_end:int>>"
 
 
@@ -41,7 +48,7 @@ def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = np.zeros(n, np.uint64)
     for k in range(SEED_WORDS):
-        hashes = (hashes ^ codes[k:n + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = (hashes ^ codes[k:n + k]) * np.uint64(BASE)
         hashes ^= hashes >> np.uint64(29)
     if n <= WINDOW:
         at = np.array([hashes.argmin()])
@@ -51,6 +58,57 @@ def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at].view(np.int64)
 
 
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, from differences of running sums."""
+    if len(codes) < size:
+        return np.empty(0, np.int64)
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(BASE)
+    mixed ^= mixed >> np.uint64(32)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * np.cumprod(np.full(len(codes), BASE, np.uint64)))])
+    scale = np.cumprod(np.full(len(codes) - size + 1, pow(BASE, -1, 1 << 64), np.uint64))
+    return ((sums[size:] - sums[:-size]) * scale).view(np.int64)
+
+
+def passage_keys(codes: np.ndarray, shared: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys as wide as a passage: hashes, positions and the distance to the last
+    seed of each.  ``shared`` are the positions of seeds that other documents
+    hold too; a window with any other selected seed stands nowhere else."""
+    at, hashes = select_seeds(codes)
+    held = np.isin(at, shared)
+    windows, last = window_hashes(codes, least_words), least_words - SEED_WORDS
+    alone = np.zeros(len(codes) + 1, np.int64)
+    alone[at[~held] + 1] = 1
+    alone = np.cumsum(alone)
+    starts = np.flatnonzero(alone[last + 1:last + 1 + len(windows)] == alone[:len(windows)])
+    keys, places, reaches = [windows[starts]], [starts], [np.full(len(starts), last)]
+    at, hashes = at[held], hashes[held].view(np.uint64)
+    none = np.uint64(2**64 - 1)
+    line = np.full(len(codes) + least_words, none)
+    line[at] = hashes
+    for low, high in ((SEED_WORDS, least_words // 2), (least_words // 2, last + 1)):
+        if high <= low or not len(at):
+            continue
+        ahead = line[at[:, None] + np.arange(low, high)]
+        reach = ahead.argmin(axis=1)
+        other = ahead[np.arange(len(at)), reach]
+        found = other != none
+        keys.append(((hashes * np.uint64(BASE) ^ other) * np.uint64(BASE))[found].view(np.int64))
+        places.append(at[found])
+        reaches.append(reach[found] + low)
+    return np.concatenate(keys), np.concatenate(places), np.concatenate(reaches)
+
+
+def thinned(matches: np.ndarray) -> list[tuple[int, int]]:
+    """Matches (position, source position) without most of those inside a run of
+    neighbours; its ends and one in WINDOW stay, which chain to the same stretch."""
+    shift = matches[:, 0] - matches[:, 1]
+    matches = matches[np.lexsort((matches[:, 0], shift))]
+    breaks = (np.diff(matches[:, 0]) != 1) | (np.diff(matches[:, 1]) != 1)
+    edge = np.concatenate([[True], breaks]) | np.concatenate([breaks, [True]])
+    return list(map(tuple, matches[edge | (matches[:, 0] % WINDOW == 0)].tolist()))
+
+
 class PrefixMaximum:
     """A Fenwick tree: the largest value, with its owner, at places below a limit."""
 
@@ -153,28 +211,47 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     work_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
 
+    def rows(found: list[tuple]) -> pd.DataFrame:
+        ids = np.repeat([i for i, *_ in found], [len(k) for _, k, _, _ in found])
+        return pd.DataFrame({"id": ids} | {name: np.concatenate([f[n] for f in found]) for n, name in enumerate(("key", "pos", "reach"), 1)})
+
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 found = [(i, *select_seeds(word_codes(t))) for i, t in batch.iloc[low:low + 1000].itertuples(index=False)]
-                yield pd.DataFrame({
-                    "seed": np.concatenate([h for _, _, h in found]), "id": np.repeat([i for i, _, _ in found], [len(p) for _, p, _ in found]),
-                    "pos": np.concatenate([p for _, p, _ in found])})
-
-    # Without nulls both uses of the seeds have one plan and share one shuffle.
-    found = texts.mapInPandas(seeds, "seed long, id long, pos int").dropna().repartition("seed")
-    first = found.groupBy(F.col("seed").alias("_seed")).agg(
-        F.min(F.struct("id", "pos")).alias("source"), F.max("id").alias("_top")).where("source.id < _top")
-    pairs = found.join(first, F.col("seed") == F.col("_seed")).where("id <> source.id")
-    pairs = pairs.groupBy("id", F.col("source.id").alias("source_id")).agg(
-        F.collect_list(F.struct("pos", F.col("source.pos").alias("source_pos"))).alias("matches")).where("size(matches) > 1")
+                yield rows([(i, hashes, at, np.zeros_like(at)) for i, at, hashes in found])
+
+    def wide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                yield rows([(i, *passage_keys(word_codes(t), shared, least_words)) for i, t, shared in batch.iloc[low:low + 200].itertuples(index=False)])
+
+    def with_first_holder(keys: DataFrame) -> DataFrame:
+        # Without nulls both uses of the keys have one plan and share one shuffle.
+        keys = keys.dropna().repartition("key")
+        first = keys.groupBy(F.col("key").alias("_key")).agg(
+            F.min(F.struct("id", "pos", "reach")).alias("source"), F.max("id").alias("_top")).where("source.id < _top")
+        return keys.join(first, F.col("key") == F.col("_key")).select("id", "pos", "reach", "source")
+
+    form = "id long, key long, pos int, reach int"
+    short = with_first_holder(texts.mapInPandas(seeds, form)).checkpoint()
+    shared = short.groupBy("id").agg(F.collect_set("pos").alias("shared"))
+    long = with_first_holder(texts.join(shared, "id").select("id", "text", "shared").mapInPandas(wide, form))
+    pairs = short.union(long).where("id <> source.id").groupBy("id", F.col("source.id").alias("source_id")).agg(F.collect_list(F.struct(
+        "pos", "reach", F.col("source.pos").alias("source_pos"), F.col("source.reach").alias("source_reach"))).alias("matches"))
+    pairs = pairs.where("size(matches) > 1 or matches[0].reach > 0")
 
     @F.pandas_udf(SPANS)
     def chained(lists: pd.Series) -> pd.Series:
         # Ends of a passage may hold no seed, and edits may remove some within.
-        return pd.Series([[dict(zip(("start", "end", "source_start", "source_end"), c)) for c in chain_matches(
-            [(m["pos"], m["source_pos"]) for m in matches]) if c[1] - c[0] + 2 * MARGIN >= least_words and c[1] - c[0] > SEED_WORDS]
-            for matches in lists], dtype=object)
+        # A wide key stands for a line of matches from its first seed to its last.
+        out, steps = [], least_words // WINDOW + 1
+        for matches in lists:
+            m = np.array([(m["pos"], m["source_pos"], m["reach"], m["source_reach"]) for m in matches])
+            line = np.unique(np.concatenate([m[:, :2] + m[:, 2:] * step // steps for step in range(steps + 1)] if m[:, 2].any() else [m[:, :2]]), axis=0)
+            out.append([dict(zip(("start", "end", "source_start", "source_end"), c)) for c in chain_matches(thinned(line))
+                        if c[1] - c[0] + 2 * MARGIN >= least_words and c[1] - c[0] > SEED_WORDS])
+        return pd.Series(out, dtype=object)
 
     chains = pairs.select("id", "source_id", F.inline(chained("matches"))).checkpoint()
 

@@ -188,6 +188,18 @@ def test_repeated_passages_are_found_and_clean_texts_left(spark):
     assert rows[3].start <= 32 and rows[3].end >= 90 and 0.9 <= rows[3].similarity < 1
 
 
+def test_a_passage_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(3)
+    for size, part in ((70, 35), (50, 49)):
+        passage = prose(rng, size)
+        texts = [prose(rng, 20) + passage[:part] + prose(rng, 20), prose(rng, 30) + passage[-part:] + prose(rng, 9),
+                 prose(rng, 40) + passage + prose(rng, 30), prose(rng, 10) + passage + prose(rng, 50)]
+        docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], DOCS)
+        rows = {(r.doc_id, r.source_id): r for r in repeated_passages(docs).collect()}
+        found = rows[3, 2]
+        assert (found.start, found.end, found.source_start, found.similarity) == (10, 10 + size, 40, 1.0)
+
+
 def test_chains_ascend_in_both_texts():
     matches = [(0, 100), (10, 110), (20, 5), (30, 131), (40, 15), (41, 141)]
     assert set(chain_matches(matches)) == {(0, 46, 100, 146), (20, 45, 5, 20)}
