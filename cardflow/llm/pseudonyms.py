@@ -18,13 +18,25 @@ ROUNDS = 10
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 CREDENTIAL = r"(?<![A-Za-z0-9])(?:(?i:password|passwd|secret|token|api_key)\s?[=:]\s?\"?[A-Za-z0-9+/_-]{8,}|AKIA[A-Z0-9]{12,20}(?![A-Za-z0-9]))"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+IBAN_COUNTRIES = {  # by length, so that a word or number behind an account is not read as its end
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_COUNTRIES.items()) + ")(?![A-Za-z0-9])"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join((EMAIL, CREDENTIAL, IBAN, IPV4, DATE, SSN, PHONE, CARD))
+# A card may stand among other numbers, such as its expiry date or security code.
+NUMBERS = rf"(?<![0-9])[0-9](?:(?:[ -](?!{DATE}|{SSN}|{PHONE}))?[0-9]){{12,}}+"
+CARD_FORMS = (  # the usual groups, then 19 digits in groups, then any groups
+    r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}|(?:[ -][0-9]{3}){3})(?![0-9])))",
+    r"(?<![0-9])(?=([0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}(?![0-9])))",
+    r"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){12,18}(?![0-9])))")
+ANY = "|".join((EMAIL, CREDENTIAL, IBAN, IPV4, DATE, SSN, PHONE, NUMBERS))
 
 
 def _whole(value: Column, pattern: str) -> Column:
@@ -93,6 +105,13 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_luhn_sum(digits, 1) % 10 == 0, _refilled(value, new)).otherwise(value)
 
 
+def _cards(numbers: Column, key: str) -> Column:
+    """A row of numbers with the cards in it replaced.  A candidate that shares
+    digits with a replaced card is no longer found in the row."""
+    candidates = F.concat(*(F.regexp_extract_all(numbers, F.lit(form), F.lit(1)) for form in CARD_FORMS))
+    return F.aggregate(candidates, numbers, lambda row, card: F.when(F.contains(row, card), F.replace(row, card, _card(card, key))).otherwise(row))
+
+
 def _iban_rest(country: Column, check: Column, account: Column) -> Column:
     """The ISO 7064 remainder modulo 97 with letters read as 10 to 35."""
     chars = F.split(F.concat(account, country, check), "")
@@ -174,7 +193,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(_whole(value, SSN), _ssn(value, key))
             .when(_whole(value, IBAN), _iban(value, key))
             .when(_whole(value, PHONE), _phone(value, key))
-            .when(_whole(value, CARD), _card(value, key))
+            .when(_whole(value, NUMBERS), _cards(value, key))
             .otherwise(value))
 
 

@@ -54,6 +54,21 @@ def test_what_fails_its_check_stays(spark):
     assert replaced(spark, *texts) == texts
 
 
+def test_neighbours_of_cards_and_accounts(spark):
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    new, = replaced(spark, card)
+    new_spaced = " ".join(new[i:i + 4] for i in range(0, 16, 4))
+    around = ["{} 12/27", "{} 123", "{}-12", "123 {}", "5678 {} 1227 123", "12 {} 999.1.1.1"]
+    assert replaced(spark, *(a.format(card) for a in around)) == [a.format(new) for a in around]
+    assert replaced(spark, *(a.format(spaced) for a in around)) == [a.format(new_spaced) for a in around]
+    assert replaced(spark, f"{card} {card}") == [f"{new} {new}"]
+    day, number = replaced(spark, "2027-12-31", "123-45-6789")
+    assert replaced(spark, f"{card} 2027-12-31", f"{card} 123-45-6789") == [f"{new} {day}", f"{new} {number}"]
+    for iban in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "BE68539007547034"):
+        new, = replaced(spark, iban)
+        assert new != iban and replaced(spark, f"{iban} EUR", f"{iban} 1250 EUR") == [f"{new} EUR", f"{new} 1250 EUR"]
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(2000, 4))
