@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from cardflow.session import work_root
 
 SEED_WORDS = 5
-WINDOW = 12  # one seed at least is selected among so many neighbours
-MARGIN = SEED_WORDS + WINDOW  # words beyond a chain that may still belong to the passage
+SAMPLE = 2  # one seed in so many is selected, by its own words alone
+STEP = 12  # words between the matches that stand for a longer run of them
 GAP = 0.1  # cost of each word that a chain skips in either text
-MATCH, MISMATCH, DROP = 1, -3, 12  # scores for growing a passage past its chain
+EDIT = 4  # words that must agree for each edit when a passage grows past its chain
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -42,19 +42,19 @@ def word_codes(text: str | None) -> np.ndarray:
 
 
 def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the seeds with the smallest hash of any window."""
+    """Positions and hashes of the selected seeds.  Their neighbours have no say,
+    so edits around a seed do not hide it.  Seeds that repeat a word are all
+    selected, as a text of few words may have no others."""
     n = len(codes) - SEED_WORDS + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.zeros(n, np.uint64)
+    hashes, repeats = np.zeros(n, np.uint64), np.zeros(n, bool)
     for k in range(SEED_WORDS):
         hashes = (hashes ^ codes[k:n + k]) * np.uint64(BASE)
         hashes ^= hashes >> np.uint64(29)
-    if n <= WINDOW:
-        at = np.array([hashes.argmin()])
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
-        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        for j in range(k):
+            repeats |= codes[k:n + k] == codes[j:n + j]
+    at = np.flatnonzero(repeats | (hashes % np.uint64(SAMPLE) == 0))
     return at, hashes[at].view(np.int64)
 
 
@@ -101,12 +101,12 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, least_words: int) -> tup
 
 def thinned(matches: np.ndarray) -> list[tuple[int, int]]:
     """Matches (position, source position) without most of those inside a run of
-    neighbours; its ends and one in WINDOW stay, which chain to the same stretch."""
+    neighbours; its ends and one in STEP stay, which chain to the same stretch."""
     shift = matches[:, 0] - matches[:, 1]
     matches = matches[np.lexsort((matches[:, 0], shift))]
     breaks = (np.diff(matches[:, 0]) != 1) | (np.diff(matches[:, 1]) != 1)
     edge = np.concatenate([[True], breaks]) | np.concatenate([breaks, [True]])
-    return list(map(tuple, matches[edge | (matches[:, 0] % WINDOW == 0)].tolist()))
+    return list(map(tuple, matches[edge | (matches[:, 0] % STEP == 0)].tolist()))
 
 
 class PrefixMaximum:
@@ -163,13 +163,23 @@ def chain_matches(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, i
     return out
 
 
-def _grown(a: np.ndarray, b: np.ndarray) -> int:
-    """How far two texts go on alike: the best-scoring length, up to a run of mismatches."""
-    n = min(len(a), len(b))
-    total = np.cumsum(np.where(a[:n] == b[:n], MATCH, MISMATCH))
-    lost = np.flatnonzero(np.maximum.accumulate(total) - total > DROP)
-    total = total[:lost[0]] if len(lost) else total
-    return int(total.argmax()) + 1 if len(total) and total.max() > 0 else 0
+def edits_along(a: np.ndarray, b: np.ndarray, spare: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each number of first words of ``a`` the fewest edits to any start of
+    ``b``, and the length of that start; up to where more than ``spare`` edits
+    in excess of the best place are lost."""
+    line = np.arange(len(b) + 1)
+    row, edits, used, best = line, [0], [0], 0
+    for i, word in enumerate(a, 1):
+        new = row + 1
+        np.minimum(new[1:], row[:-1] + (b != word), out=new[1:])
+        row = np.minimum.accumulate(new - line) + line
+        used.append(int(row.argmin()))
+        edits.append(int(row[used[-1]]))
+        score = i - EDIT * edits[-1]
+        best = max(best, score)
+        if score < best - EDIT * (spare + 1):
+            break
+    return np.array(edits), np.array(used)
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -245,12 +255,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def chained(lists: pd.Series) -> pd.Series:
         # Ends of a passage may hold no seed, and edits may remove some within.
         # A wide key stands for a line of matches from its first seed to its last.
-        out, steps = [], least_words // WINDOW + 1
+        out, steps = [], least_words // STEP + 1
         for matches in lists:
             m = np.array([(m["pos"], m["source_pos"], m["reach"], m["source_reach"]) for m in matches])
             line = np.unique(np.concatenate([m[:, :2] + m[:, 2:] * step // steps for step in range(steps + 1)] if m[:, 2].any() else [m[:, :2]]), axis=0)
             out.append([dict(zip(("start", "end", "source_start", "source_end"), c)) for c in chain_matches(thinned(line))
-                        if c[1] - c[0] + 2 * MARGIN >= least_words and c[1] - c[0] > SEED_WORDS])
+                        if c[1] - c[0] > SEED_WORDS])
         return pd.Series(out, dtype=object)
 
     chains = pairs.select("id", "source_id", F.inline(chained("matches"))).checkpoint()
@@ -264,22 +274,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         out = []
         for t, some in zip(text, spans):
             codes = word_codes(t)
-            out.append([{"low": s["low"], "high": s["high"], "words": codes[max(0, s["low"] - MARGIN):s["high"] + MARGIN].tobytes()} for s in some])
+            out.append([{"low": s["low"], "high": s["high"], "words": codes[max(0, s["low"] - least_words):s["high"] + least_words].tobytes()} for s in some])
         return pd.Series(out, dtype=object)
 
     slices = texts.join(wanted, "id").select("id", F.inline(cut("text", "spans"))).dropDuplicates(["id", "low", "high"]).checkpoint()
 
     @F.pandas_udf("start int, end int, source_start int, source_end int, similarity double")
     def align(chain: pd.DataFrame, words: pd.Series, source_words: pd.Series) -> pd.DataFrame:
-        out = []
+        out, spare = [], int(least_words * (1 - similarity) + 1e-9)
         for (a0, a1, b0, b1), x, y in zip(chain.itertuples(index=False), words, source_words):
             x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            i0, j0 = min(a0, MARGIN), min(b0, MARGIN)
+            i0, j0 = min(a0, least_words), min(b0, least_words)
             i1, j1 = i0 + a1 - a0, j0 + b1 - b0
-            before, after = _grown(x[:i0][::-1], y[:j0][::-1]), _grown(x[i1:], y[j1:])
-            size = max(a1 - a0, b1 - b0) + before + after
-            edits = edit_distance(x[i0 - before:i1 + after], y[j0 - before:j1 + after])
-            out.append((a0 - before, a1 + after, b0 - before, b1 + after, 1 - edits / size))
+            (lost, back), (more, on) = edits_along(x[:i0][::-1], y[:j0][::-1], spare), edits_along(x[i1:], y[j1:], spare)
+
+            def passage(before: int, after: int) -> tuple[int, int, int, int, float]:
+                p, q, s, t = i0 - before, i1 + after, j0 - int(back[before]), j1 + int(on[after])
+                alike = 1 - edit_distance(x[p:q], y[s:t]) / max(q - p, t - s)
+                return a0 - i0 + p, a0 - i0 + q, b0 - j0 + s, b0 - j0 + t, alike
+
+            found = passage(*(int((np.arange(len(e)) - EDIT * e).argmax()) for e in (lost, more)))
+            missing = least_words - (a1 - a0)
+            if missing > 0 and (found[1] - found[0] < least_words or found[4] < similarity - 1e-9):
+                # Edits at its ends may still belong to a passage of the least length.
+                ways = [(lost[k] + more[missing - k], k) for k in range(max(0, missing - len(more) + 1), min(missing, len(lost) - 1) + 1)]
+                if ways and min(ways)[0] <= spare:
+                    found = passage(int(min(ways)[1]), missing - int(min(ways)[1]))
+            out.append(found)
         return pd.DataFrame(out, columns=["start", "end", "source_start", "source_end", "similarity"])
 
     mine = slices.select(F.col("id").alias("_id"), F.col("low").alias("_low"), F.col("high").alias("_high"), F.col("words").alias("x"))
@@ -287,5 +308,5 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     both = chains.join(mine, (F.col("id") == F.col("_id")) & (F.col("start") == F.col("_low")) & (F.col("end") == F.col("_high")))
     both = both.join(theirs, (F.col("source_id") == F.col("_sid")) & (F.col("source_start") == F.col("_slow")) & (F.col("source_end") == F.col("_shigh")))
     aligned = both.select("id", "source_id", align(F.struct("start", "end", "source_start", "source_end"), "x", "y").alias("a"))
-    kept = aligned.where((F.col("a.similarity") >= similarity) & (F.col("a.end") - F.col("a.start") >= least_words))
+    kept = aligned.where((F.col("a.similarity") >= similarity - 1e-9) & (F.col("a.end") - F.col("a.start") >= least_words))
     return kept.select(F.col("id").alias(id_col), "a.start", "a.end", "source_id", "a.source_start", "a.source_end", "a.similarity")

@@ -200,6 +200,22 @@ def test_a_passage_whose_parts_stand_in_earlier_documents(spark):
         assert (found.start, found.end, found.source_start, found.similarity) == (10, 10 + size, 40, 1.0)
 
 
+def test_most_reworded_passages_are_found(spark):
+    rng = random.Random(5)
+    texts, n = {}, 100
+    for size, share in ((50, 0.2), (50, 0.1), (60, 0.2), (80, 0.15)):
+        for _ in range(n):
+            passage, k = prose(rng, size), len(texts)
+            changed = set(rng.sample(range(size), round(size * share)))
+            texts[k] = prose(rng, 60) + passage + prose(rng, 60)
+            texts[k + 1] = prose(rng, 70) + ["new" + w if i in changed else w for i, w in enumerate(passage)] + prose(rng, 60)
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in texts.items()], DOCS)
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    recall = [sum((k + 1, k) in found for k in range(low, low + 2 * n, 2)) / n for low in range(0, 8 * n, 2 * n)]
+    assert min(recall) >= 0.95, recall
+    assert all(source == doc - 1 and doc % 2 for doc, source in found)
+
+
 def test_chains_ascend_in_both_texts():
     matches = [(0, 100), (10, 110), (20, 5), (30, 131), (40, 15), (41, 141)]
     assert set(chain_matches(matches)) == {(0, 46, 100, 146), (20, 45, 5, 20)}
