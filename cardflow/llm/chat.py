@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_TURNS = 64  # turn numbers that always stay together
+
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                        text_col: str = "text", part_turns: int = 64) -> DataFrame:
+                        text_col: str = "text", part_bytes: int = 4 << 20) -> DataFrame:
     """Render each dialogue for every participant: their messages as the
     assistant's, all others as named users', system messages as they are.
 
     Returns conv_col, speaker, part, text, n_turns and spans: the character
     ranges [start, end) of the speaker's own messages and their end marks, the
-    only places where a model learns.  A dialogue is cut into parts of
-    ``part_turns`` turn numbers, so a very long one never meets in one task;
-    part 0 starts with turn 0, and messages without a turn number form part -1.
+    only places where a model learns.  A dialogue is one part, 0, unless its
+    messages take more than ``part_bytes``; then further parts follow, each of
+    which starts with the system messages of the parts before it.  Messages
+    without a turn number form part -1.
 
     Equal rows count once; different messages of one turn are ordered by role
     and text.  A missing role is the speaker "unknown", a missing text is
@@ -27,7 +30,17 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.col(conv_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"),
         F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|"), F.lit("< |")).alias("message"))
-    said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1))).distinct()
+    said = said.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS)).distinct()
+    # Sizes are added up over blocks, so few rows of a long dialogue meet in one task.
+    in_order = Window.partitionBy("conv").orderBy("block")
+    blocks = said.groupBy("conv", "block").agg(F.sum(F.when(F.col("block").isNotNull(), F.octet_length("message")).otherwise(0)).alias("size"))
+    blocks = blocks.withColumn("filled", F.floor((F.sum("size").over(in_order) - F.col("size")) / part_bytes))
+    blocks = blocks.withColumn("number", F.dense_rank().over(Window.partitionBy("conv").orderBy("filled")) - 1)
+    blocks = blocks.select(F.col("conv").alias("_c"), F.col("block").alias("_b"), F.when(F.col("block").isNull(), -1).otherwise(F.col("number")).alias("part"))
+    said = said.join(blocks, F.col("conv").eqNullSafe(F.col("_c")) & F.col("block").eqNullSafe(F.col("_b"))).select("conv", "turn", "role", "message", "part")
+    parts = blocks.select("_c", F.col("part").alias("later")).distinct()
+    rules = said.where("role = 'system'").join(parts, F.col("conv").eqNullSafe(F.col("_c")) & (F.col("later") > F.col("part")))
+    said = said.union(rules.select("conv", "turn", "role", "message", "later"))
     people = said.where("role <> 'system'").select(F.col("conv").alias("_conv"), F.col("role").alias("speaker")).distinct()
     seen = said.join(people, F.col("conv").eqNullSafe(F.col("_conv")))
     own = F.col("role") == F.col("speaker")

@@ -243,9 +243,20 @@ def test_every_speaker_becomes_the_assistant(spark):
              (2, None, None, "alone"), (3, 0, "system", "nobody"), (None, 0, "ann", "no id")]
     df = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
     rows = {(r.conv_id, r.speaker, r.part): r for r in rotate_perspectives(df).collect()}
-    assert set(rows) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (2, "unknown", -1), (None, "ann", 0)}
+    assert set(rows) == {(1, "ann", 0), (1, "bob", 0), (2, "unknown", -1), (None, "ann", 0)}
     ann, bob = rows[1, "ann", 0], rows[1, "bob", 0]
-    assert ann.text == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user name=bob|>\nHello<|end|>\n"
-    assert [ann.text[s:e] for s, e in ann.spans] == ["Hi < |end|><|end|>"]
+    assert ann.text == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user name=bob|>\nHello<|end|>\n<|assistant|>\n<|end|>\n"
+    assert [ann.text[s:e] for s, e in ann.spans] == ["Hi < |end|><|end|>", "<|end|>"]
     assert [bob.text[s:e] for s, e in bob.spans] == ["Hello<|end|>"]
-    assert rows[1, "bob", 1].spans == []
+
+
+def test_only_large_dialogues_are_cut_and_keep_their_rules(spark):
+    # Turns made up for the test.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"message {i}") for i in range(1, 200)]
+    df = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    whole = rotate_perspectives(df).collect()
+    assert [(r.part, r.n_turns) for r in whole] == [(0, 200)] * 2
+    cut = sorted((r for r in rotate_perspectives(df, part_bytes=1000).collect() if r.speaker == "ann"), key=lambda r: r.part)
+    assert [(r.part, r.n_turns) for r in cut] == [(0, 128), (1, 65), (2, 9)]
+    assert all(r.text.startswith("<|system|>\nBe kind.<|end|>\n") for r in cut)
+    assert sum(len(r.spans) for r in cut) == 100
