@@ -27,7 +27,8 @@ IBAN_COUNTRIES = {  # by length, so that a word or number behind an account is n
 IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_COUNTRIES.items()) + ")(?![A-Za-z0-9])"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])(?:1[89]|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+DATE = r"(?<![0-9-])(?:1[89]|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9]|[0-9][./-])(?:" + "|".join(
+    rf"[0-3]?[0-9]{mark}[0-3]?[0-9]{mark}" for mark in (r"\.", "/", "-")) + r")(?:1[89]|20)[0-9]{2}(?![0-9]|[./-][0-9])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
 # A card may stand among other numbers, such as its expiry date or security code.
@@ -154,6 +155,25 @@ def _ssn(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Equal days get equal pseudonyms in every format.  The day comes before
+    the month, unless only the other order gives a date."""
+    p, mark = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0)
+    month_first = p[1].cast("int") > 12
+    day, month = F.when(month_first, p[1]).otherwise(p[0]), F.when(month_first, p[0]).otherwise(p[1])
+    plain = F.concat_ws("-", p[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+
+    def written(new: Column) -> Column:
+        n = F.split(new, "-")
+        parts = F.when(month_first, F.array(n[1], n[2], n[0])).otherwise(F.array(n[2], n[1], n[0]))
+        parts = F.transform(parts, lambda x: F.when(F.length(value) < 10, x.cast("int").cast("string")).otherwise(x))
+        return F.concat(parts[0], mark, parts[1], mark, parts[2])
+
+    iso = value.rlike("^[0-9]{4}")
+    moved = _iso_date(F.when(iso, value).otherwise(plain), key)
+    return _with(moved, lambda new: F.when(iso, new).when(F.try_to_date(plain, "yyyy-MM-dd").isNotNull(), written(new)).otherwise(value))
+
+
+def _iso_date(value: Column, key: str) -> Column:
     """A day moves within its century, whose length is a product of two
     factors: 36,525 = 75 x 487 days from 2000, 36,524 = 92 x 397 before."""
     day = F.try_to_date(value, "yyyy-MM-dd")
@@ -199,7 +219,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymised(text: Column, key: str) -> Column:
     """The text with e-mail addresses, phone, card, account and social security
-    numbers, IPv4 addresses, ISO dates and credentials replaced by pseudonyms.
+    numbers, IPv4 addresses, dates with four-digit years and credentials replaced by pseudonyms.
 
     Null stays null; texts without such values stay as they are.  Card and
     account numbers with a wrong check digit and impossible dates, addresses

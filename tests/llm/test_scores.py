@@ -69,6 +69,13 @@ def test_neighbours_of_cards_and_accounts(spark):
         assert new != iban and replaced(spark, f"{iban} EUR", f"{iban} 1250 EUR") == [f"{new} EUR", f"{new} 1250 EUR"]
 
 
+def test_dates_of_all_formats_link(spark):
+    iso, dots, slashes, short, wrong = replaced(spark, "1980-12-31", "31.12.1980", "12/31/1980 and 31/12/1980", "1-2-1980", "31.02.1980")
+    year, month, day = iso.split("-")
+    assert iso != "1980-12-31" and dots == f"{day}.{month}.{year}" and slashes == f"{month}/{day}/{year} and {day}/{month}/{year}"
+    assert short != "1-2-1980" and short.count("-") == 2 and wrong == "31.02.1980"
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(2000, 4))
