@@ -15,8 +15,10 @@ from cardflow.llm.pieces import pieces_and_text, read_model
 from cardflow.llm.pseudonyms import pseudonymised
 from cardflow.llm.quality import fit_quality, quality_score
 from cardflow.llm.records import read_records, write_records
+from cardflow.llm.sharding import with_shards
 from cardflow.llm.simhash import near_duplicates
 from cardflow.llm.toxicity import fit_toxicity, toxicity_score
+from cardflow.llm.whitening import whitened_components
 from cardflow.session import run_dir
 
 END_OF_TEXT = 2
@@ -102,3 +104,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, _table(spark, root, "labels").where(~_held_out(3, 1)))
     scored = docs.select("doc_id", _held_out(3, 1).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its table's four leading whitened components."""
+    return whitened_components(_table(spark, root, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document and its slot there, for 40 shards of nearly
+    equal size; 16 bytes a document are counted for its frame."""
+    docs = _table(spark, root, "documents")
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 16).cast("long")
+    placed = with_shards(docs.select("doc_id", "text"), 40, size, text)
+    return placed.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
