@@ -39,6 +39,7 @@ def parser() -> argparse.ArgumentParser:
     chain.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="source option, repeatable")
     chain.add_argument("--rates", required=True, help="table of exchange rates")
     chain.add_argument("--lake", required=True, help="folder of the chain's tables and checkpoints")
+    chain.add_argument("--table-format", default="parquet", help="file format of the chain's tables (default parquet)")
     return p
 
 
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     session = spark or SparkSession.builder.appName(f"cardflow-{getattr(args, 'job', 'chain')}").getOrCreate()
     if args.command == "chain":
-        paths, options = MedallionPaths(args.lake), dict(o.split("=", 1) for o in args.option)
+        paths, options = MedallionPaths(args.lake, args.table_format), dict(o.split("=", 1) for o in args.option)
         run_medallion(session, args.source, session.read.parquet(args.rates), paths, args.format, options)
         layer_counts(session, paths).show()
         return 0

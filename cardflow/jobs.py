@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "card_usage_summary": volume.card_usage_summary,
     "merchant_daily_volume": volume.merchant_daily_volume,
     "merchant_volume_spikes": volume.merchant_volume_spikes,
+    "rolling_card_activity": volume.rolling_card_activity,
     "fraud_rate_by_hour_of_day": volume.fraud_rate_by_hour_of_day,
     "fraud_rate_by_mcc": volume.fraud_rate_by_mcc,
     "fraud_rate_by_entry_mode": volume.fraud_rate_by_entry_mode,
@@ -98,6 +99,7 @@ JOBS: dict[str, Job] = {
     "bronze_replay": serving.bronze_replay,
     "gold_publish": serving.gold_publish,
     "gold_merge_by_card": serving.gold_merge_by_card,
+    "gold_version_changes": serving.gold_version_changes,
     # streams over a replay of the stored feed
     "message_stream_scan": streams.message_stream_scan,
     "table_stream_scan": streams.table_stream_scan,
@@ -113,4 +115,5 @@ JOBS: dict[str, Job] = {
     "fraud_score_stream": streams.fraud_score_stream,
     "silver_live_rate": streams.silver_live_rate,
     "refreshing_rate_join": streams.refreshing_rate_join,
+    "purchases_after_fraud": streams.purchases_after_fraud,
 }

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.operators.changes import row_changes
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card as fraud_by_card_report
+from cardflow.operators.reports import fraud_loss_by
 from cardflow.operators.silver import fraud_rows, parse_silver, routed_rows, to_silver, with_route
-from cardflow.plans.common import bronze_fraud
+from cardflow.plans.common import bronze_fraud, feed_silver
 from cardflow.schemas import SILVER_SCHEMA
 from cardflow.session import run_dir
 from cardflow.sources.tables import message_bronze, read_bronze, read_messages, read_rates
@@ -97,3 +99,13 @@ def gold_merge_by_card(spark: SparkSession, root: str, table_path: str | None =
     feed = parse_silver(message_bronze(read_messages(spark, root, "msg_id", "body")))
     merge_into_gold(table, fraud_by_card_report(fraud_rows(feed)), batch_id)
     return table.read()
+
+
+def gold_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored per-card fraud table of the bronze layer by the feed's and
+    list the rows that this changed, for consumers that keep a copy."""
+    table = VersionedTable(spark, f"{run_dir(spark, 'gold_versions')}/table")
+    keys, names = ["User", "Card"], {"total_fraud_amount": "amount", "total_fraud_cases": "cases"}
+    feed = fraud_rows(feed_silver(spark, root, fields=("User", "Card", "is_fraud", "Amount_USD")))
+    old, new = (spark.read.parquet(table.commit(fraud_loss_by(rows, keys).withColumnsRenamed(names))) for rows in (bronze_fraud(spark, root), feed))
+    return row_changes(old, new, keys, ["amount", "cases"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators.silver import parse_silver, routed_rows
+from cardflow.operators.silver import fraud_rows, parse_silver, routed_rows, safe_rows
 from cardflow.plans.model import scoring_start_col, train_fraud_model
 from cardflow.schemas import BRONZE_SCHEMA
 from cardflow.session import run_dir
@@ -18,10 +18,12 @@ from cardflow.sources import fs
 from cardflow.sources.tables import read_rates
 from cardflow.sources.versioned import VersionedTable
 from cardflow.streaming import reports as sr
-from cardflow.streaming.feed import decoded_feed, distinct_feed, read_feed_stream
+from cardflow.streaming.feed import read_feed_stream
+from cardflow.streaming.landing import start_landing
 from cardflow.streaming.medallion import (
     MedallionPaths,
     layer_counts,
+    read_bronze,
     read_gold,
     read_silver,
     run_medallion,
@@ -29,7 +31,7 @@ from cardflow.streaming.medallion import (
 )
 from cardflow.streaming.pricing import read_routes, start_live_rate, start_refreshing_rate_join
 from cardflow.streaming.scoring import start_fraud_scoring
-from cardflow.streaming.sinks import append_parquet, read_updates, write_snapshots, write_updates
+from cardflow.streaming.sinks import append_parquet, read_buckets, write_buckets, write_snapshots
 
 def stored_source(spark: SparkSession, root: str, name: str) -> tuple[str, dict[str, str]]:
     """Where a file stream finds the stored table ``name`` under ``root``, and
@@ -48,11 +50,20 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.readStream.schema(BRONZE_SCHEMA).options(**options).parquet(source)
 
 
+LANDED = "msg_id long, enqueued_at timestamp, transaction_data string, batch_id long"
+
+
+def _landed(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Land the feed below ``base`` and read the landed messages as a stream."""
+    start_landing(_feed(spark, root), f"{base}/landed", f"{base}/landed_ids", f"{base}/landing", ("msg_id", "enqueued_at")).awaitTermination()
+    return spark.readStream.schema(LANDED).parquet(f"{base}/landed").drop("batch_id")
+
+
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land every feed message once, as raw text, in an append-only bronze table."""
     paths = MedallionPaths(run_dir(spark, "bronze_ingest"))
     start_bronze(spark, _feed(spark, root), paths).awaitTermination()
-    return spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
+    return read_bronze(spark, paths)
 
 
 def message_stream_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -99,22 +110,23 @@ def medallion_run(spark: SparkSession, root: str) -> DataFrame:
 def _snapshot_report(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     """Complete-mode report: each trigger stores the whole result."""
     base = run_dir(spark, name)
-    result = build(sr.routed_feed_stream(_feed(spark, root)))
+    result = build(sr.routed_stream(_landed(spark, root, base)))
     write_snapshots(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return VersionedTable(spark, f"{base}/table").read()
 
 
-def _update_report(spark: SparkSession, root: str, name: str, build, keys: list[str]) -> DataFrame:
-    """Update-mode report: each trigger logs only the keys it changed."""
+def _bucket_report(spark: SparkSession, root: str, name: str, build, keys: list[str]) -> DataFrame:
+    """Update-mode report: each trigger replaces only the dates it changed; the
+    last key is the time that places a row."""
     base = run_dir(spark, name)
-    result = build(sr.routed_feed_stream(_feed(spark, root)))
-    write_updates(result, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return read_updates(spark, f"{base}/table", keys, result.schema)
+    result = build(sr.routed_stream(_landed(spark, root, base)))
+    write_buckets(result, f"{base}/table", f"{base}/checkpoint", keys, F.to_date(keys[-1])).awaitTermination()
+    return read_buckets(spark, f"{base}/table", result.schema)
 
 
 def stream_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Hourly transactions and USD kept current in one-hour tumbling windows."""
-    return _update_report(spark, root, "stream_hourly_volume", sr.hourly_volume_stream, ["hour_start"])
+    return _bucket_report(spark, root, "stream_hourly_volume", sr.hourly_volume_stream, ["hour_start"])
 
 
 def stream_card_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -124,13 +136,13 @@ def stream_card_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def card_velocity_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Per-card transactions and USD in one-hour windows sliding every ten minutes."""
-    return _update_report(spark, root, "card_velocity_sliding", sr.card_velocity_stream,
+    return _bucket_report(spark, root, "card_velocity_sliding", sr.card_velocity_stream,
                           ["User", "Card", "window_start"])
 
 
 def stream_approx_distinct_users_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct cardholders per hour of transaction time."""
-    return _update_report(spark, root, "stream_approx_distinct_users_hourly",
+    return _bucket_report(spark, root, "stream_approx_distinct_users_hourly",
                           sr.distinct_users_hourly_stream, ["hour_start"])
 
 
@@ -147,7 +159,7 @@ def fraud_score_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score each arriving routed message with the stored fraud model."""
     base = run_dir(spark, "fraud_score_stream")
     train_fraud_model(spark, root, f"{base}/model")
-    start_fraud_scoring(_feed(spark, root), f"{base}/model", f"{base}/table", f"{base}/checkpoint",
+    start_fraud_scoring(_landed(spark, root, base), f"{base}/model", f"{base}/table", f"{base}/checkpoint",
                         since=scoring_start_col()).awaitTermination()
     return spark.read.parquet(f"{base}/table")
 
@@ -155,8 +167,7 @@ def fraud_score_stream(spark: SparkSession, root: str) -> DataFrame:
 def silver_live_rate(spark: SparkSession, root: str) -> DataFrame:
     """Each routed feed message priced at the newest stored rate before its arrival."""
     base = run_dir(spark, "silver_live_rate")
-    feed = decoded_feed(distinct_feed(_feed(spark, root)))
-    routed = routed_rows(parse_silver(feed, keep=("msg_id", "enqueued_at")))
+    routed = routed_rows(parse_silver(_landed(spark, root, base), keep=("msg_id", "enqueued_at")))
     start_live_rate(routed, lambda: read_rates(spark, root), f"{base}/tables",
                     f"{base}/checkpoint").awaitTermination()
     return read_routes(spark, f"{base}/tables").select(
@@ -171,3 +182,13 @@ def refreshing_rate_join(spark: SparkSession, root: str) -> DataFrame:
     start_refreshing_rate_join(_bronze(spark, root), lambda: read_rates(spark, root), f"{base}/tables",
                                f"{base}/checkpoint").awaitTermination()
     return read_routes(spark, f"{base}/tables")
+
+
+def purchases_after_fraud(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Transactions still accepted on a card within ``hours`` after a fraud on it
+    arrived, matched from the streams of fraud and safe messages."""
+    base = run_dir(spark, "purchases_after_fraud")
+    routed = sr.routed_stream(_landed(spark, root, base))
+    matches = sr.purchases_after_fraud_stream(fraud_rows(routed), safe_rows(routed), hours)
+    append_parquet(matches, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(matches.schema).parquet(f"{base}/table")

@@ -9,10 +9,12 @@ from cardflow.functions.money import money_sum
 from cardflow.functions.transactions import ntz_floor_hour
 from cardflow.operators import reports
 from cardflow.operators.rates import latest_rate_value
-from cardflow.operators.silver import is_fraud_flag, price_vnd, with_route
-from cardflow.plans.common import bronze_routed
+from cardflow.operators.silver import is_fraud_flag, price_vnd, routed_rows, with_event_time, with_route
+from cardflow.operators.summaries import hourly_summaries, rolling_activity
+from cardflow.plans.common import bronze_routed, feed_silver
 from cardflow.plans.sql import money_sum as sql_money_sum
 from cardflow.plans.sql import with_silver
+from cardflow.session import run_dir
 from cardflow.sources.tables import read_rates
 
 
@@ -200,6 +202,15 @@ _LATEST_RATE = "(SELECT rate FROM exchange_rates ORDER BY updated_at DESC, rate
 _ROUTED = "silver WHERE is_fraud IN ('Yes', 'No')"
 _FRAUD_FLAG = "CASE WHEN is_fraud = 'Yes' THEN 1 ELSE 0 END"
 
+def rolling_card_activity(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Active cards and typical amounts of the seven days ending on each date, from
+    a stored table of hourly summaries of the feed."""
+    path = table or f"{run_dir(spark, 'hourly_summaries')}/table"
+    fields = ("User", "Card", "Year", "Month", "Day", "Time", "is_fraud", "Amount_USD")
+    hourly_summaries(with_event_time(routed_rows(feed_silver(spark, root, fields=fields)))).write.parquet(path)
+    return rolling_activity(spark.read.parquet(path))
+
+
 HOURLY_VOLUME_SQL = with_silver(f"""
 SELECT date_trunc('hour', event_time) AS hour_start, COUNT(*) AS txn_count,
        {sql_money_sum('"Amount_USD"')} AS total_amount

@@ -57,11 +57,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
-def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs(spark, path)
-    fs.setTimes(p, millis, -1)
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder; callers pass only folders they created in this run."""
     fs, p = _fs(spark, path)

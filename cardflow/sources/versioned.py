@@ -1,4 +1,4 @@
-"""A Parquet table kept as numbered, immutable versions.
+"""A table kept as numbered, immutable versions.
 
 Each commit writes a complete new version into a staging folder and renames
 it into place, so a reader that opens the newest version sees either the old
@@ -21,8 +21,8 @@ _VERSION = re.compile(r"^v(\d{10})(?:-(.+))?$")
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+        self.spark, self.fmt = spark, fmt
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[tuple[int, str | None, str]]:
@@ -48,7 +48,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         if latest is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(latest)
+        return self.spark.read.format(self.fmt).load(latest)
 
     def commit(self, df: DataFrame, tag: str | None = None, files: int | None = None,
                sort_by: list[str] | None = None) -> str | None:
@@ -65,7 +65,7 @@ class VersionedTable:
             out = out.repartitionByRange(files or 1, *sort_by).sortWithinPartitions(*sort_by)
         elif files:
             out = out.coalesce(files)
-        out.write.parquet(staging)
+        out.write.format(self.fmt).save(staging)
         target = f"{self.path}/{name}"
         if not fs.rename(self.spark, staging, target):
             raise RuntimeError(f"could not commit {target}")

@@ -1,24 +1,14 @@
-"""The broker feed as a stream.
-
-On a cluster the feed comes from a broker connector (``format`` and
-``options`` pass through).  A stored feed can also be replayed: it is landed
-into a folder as time-ordered files that a file stream reads a few at a time.
-"""
+"""The broker feed as a stream: from a broker connector, whose format and options
+pass through, or from a folder in which files of messages arrive."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.csv import row_json
 from cardflow.functions.transactions import decode_body
 from cardflow.schemas import MESSAGE_SCHEMA
-from cardflow.sources import fs
-
-DEDUPE_DELAY = None  # copies are removed exactly, in any arrival order
 
 
 def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
@@ -38,35 +28,6 @@ def publish_messages(rows: DataFrame, target: str, fmt: str = "parquet",
     writer.save(target) if fmt != "kafka" else writer.save()
 
 
-def land_feed(messages: DataFrame, folder: str, files: int = 4) -> None:
-    """Land stored messages into ``folder`` as up to ``files`` files in
-    arrival order, so a file stream sees them as the broker delivered them.
-
-    The arrival-time span is cut into ``files`` equal chunks (bounds from one
-    aggregate, so a replay lands the same files every time); one write makes
-    a file per chunk, and the files are moved into ``folder`` in chunk order
-    with increasing modification times, the order file streams pick them up.
-    """
-    spark = messages.sparkSession
-    t = F.unix_micros("enqueued_at")
-    staged = messages.select(*MESSAGE_SCHEMA.fieldNames())
-    lo, hi = staged.agg(F.min(t), F.max(t)).first()
-    if lo is None:
-        return
-    width = (hi - lo) // max(files, 1) + 1
-    chunk = F.floor((t - F.lit(lo)) / F.lit(width)).cast("int")
-    staging = f"{folder}/_landing/{uuid.uuid4().hex}"
-    staged.withColumn("_chunk", chunk).repartition("_chunk").write.partitionBy("_chunk").parquet(staging)
-    base = int(time.time() * 1000)
-    chunks = sorted(fs.list_dirs(spark, staging), key=lambda d: int(d.split("=", 1)[1]))
-    for i, name in enumerate(chunks):
-        for j, part in enumerate(fs.list_files(spark, f"{staging}/{name}", ".parquet")):
-            target = f"{folder}/feed-{base}-{i:05d}-{j:03d}.parquet"
-            fs.set_mtime(spark, part, base + i * 1000 + j)
-            if not fs.rename(spark, part, target):
-                raise RuntimeError(f"could not land {part}")
-
-
 def broker_messages(records: DataFrame, fmt: str) -> DataFrame:
     """Records of a Kafka topic or an Event Hubs stream under the columns of
     landed messages.  A record's partition and place in it identify it, so a
@@ -104,19 +65,5 @@ def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return broker_messages(records, fmt)
 
 
-def distinct_feed(stream: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """Drop the copies of a message landed more than once.
-
-    By default copies are removed exactly whatever the arrival order, so no
-    message is lost; every msg_id stays in state, which the RocksDB state
-    store keeps on disk.  A ``delay`` bounds the state to that much arrival
-    time, and a first copy that comes further behind the newest arrival is
-    then dropped: set one only for a feed that never lags so far.
-    """
-    if delay is None:
-        return stream.dropDuplicates(["msg_id"])
-    return stream.withWatermark("enqueued_at", delay).dropDuplicatesWithinWatermark(["msg_id"])
-
-
 def decoded_feed(stream: DataFrame, keep: tuple[str, ...] = ("msg_id", "enqueued_at")) -> DataFrame:
     return stream.select(*keep, decode_body(F.col("body")).alias("transaction_data"))

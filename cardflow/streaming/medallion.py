@@ -2,18 +2,16 @@
 silver fraud and safe tables, fraud to the per-card gold table.
 
 Each layer is its own query with its own checkpoint, linked to the next
-through a stored table that the next layer reads as a stream.  Bronze is a
-Parquet file sink, whose log lets silver read each committed file once.
-Silver parses each bronze micro-batch once and commits both routes as
-``batch_id=N`` folders by rename, skipping routes a retried batch already
-committed, so gold reads every silver row exactly once.  Restarting any
+through a stored table that the next layer reads as a stream.  Bronze lands
+each message once.  Silver parses each bronze micro-batch once and commits both
+routes.  Every micro-batch is a ``batch_id=N`` folder that appears by a rename and
+is never written twice, so the next layer reads every row exactly once.  Restarting any
 layer on its checkpoint resumes where it stopped without loss or double
 count.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,17 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardflow.functions.transactions import decode_body
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.reports import fraud_by_card
 from cardflow.operators.silver import routed_rows, to_silver, with_route
 from cardflow.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
 from cardflow.sources import fs
 from cardflow.sources.versioned import VersionedTable
-from cardflow.streaming.feed import DEDUPE_DELAY, broker_messages, decoded_feed, distinct_feed, read_feed_stream
-from cardflow.streaming.sinks import append_parquet, commit_routes, write_snapshots
+from cardflow.streaming.feed import broker_messages, read_feed_stream
+from cardflow.streaming.landing import start_landing
+from cardflow.streaming.sinks import commit_routes, write_snapshots
 
-# Silver route tables hold one folder per committed micro-batch.
+# Bronze and silver tables hold one folder per committed micro-batch.
+BRONZE_TABLE_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 ROUTE_TABLE_SCHEMA = T.StructType([*SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 # Bronze rows that keep where a message stood in the broker's log.
@@ -43,9 +42,11 @@ LAYERS = ("bronze", "silver_fraud", "silver_safe", "gold")
 
 @dataclass(frozen=True)
 class MedallionPaths:
-    """Table and checkpoint locations of one deployment of the chain."""
+    """Table and checkpoint locations of one deployment of the chain, and the
+    file format of its tables (any that Spark reads as a stream, such as orc)."""
 
     root: str
+    fmt: str = "parquet"
 
     def table(self, layer: str) -> str:
         return f"{self.root}/tables/{layer}"
@@ -54,19 +55,14 @@ class MedallionPaths:
         return f"{self.root}/checkpoints/{layer}"
 
 
-def bronze_stream(feed: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """Every delivered message once, as raw text; nothing parsed or filtered."""
-    return decoded_feed(distinct_feed(feed, delay), keep=()).select("transaction_data")
+def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Land every message of the feed once, as raw text, whatever order it comes in."""
+    return start_landing(feed, paths.table("bronze"), paths.table("message_ids"), paths.checkpoint("bronze"), (), trigger, paths.fmt)
 
 
-def start_bronze(spark: SparkSession, feed: DataFrame, paths: MedallionPaths,
-                 trigger: dict | None = None, dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
-    """Land the feed in bronze.  ``dedupe_delay`` bounds how far behind the
-    newest arrival a message's first copy may come and still be kept; it
-    also bounds the msg_id state.  None removes copies exactly in any
-    arrival order, keeping every msg_id in state."""
-    return append_parquet(bronze_stream(feed, dedupe_delay), paths.table("bronze"),
-                          paths.checkpoint("bronze"), trigger)
+def read_bronze(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
+    """The stored bronze table as a batch frame."""
+    return spark.read.format(paths.fmt).schema(BRONZE_TABLE_SCHEMA).load(paths.table("bronze")).select("transaction_data")
 
 
 def land_broker_records(records: DataFrame, fmt: str, table: str, checkpoint: str,
@@ -74,9 +70,9 @@ def land_broker_records(records: DataFrame, fmt: str, table: str, checkpoint: st
     """Land a stream of Kafka or Event Hubs records in a bronze table that
     keeps each message's position, arrival and bytes beside its text, until
     everything available is landed.  Run again, it goes on from its checkpoint."""
-    messages = distinct_feed(broker_messages(records, fmt))
-    append_parquet(messages.withColumn("transaction_data", decode_body(F.col("body"))), table, checkpoint, trigger).awaitTermination()
-    return records.sparkSession.read.schema(LANDED_SCHEMA).parquet(table)
+    messages = broker_messages(records, fmt)
+    start_landing(messages, table, f"{table}_ids", checkpoint, tuple(messages.columns), trigger).awaitTermination()
+    return records.sparkSession.read.schema(LANDED_SCHEMA).parquet(table).select(*LANDED_SCHEMA.fieldNames())
 
 
 def silver_route_writer(spark: SparkSession, paths: MedallionPaths, rate_of_batch: Callable[[], float]):
@@ -86,7 +82,7 @@ def silver_route_writer(spark: SparkSession, paths: MedallionPaths, rate_of_batc
 
     def write(batch: DataFrame, batch_id: int) -> None:
         silver = with_route(routed_rows(to_silver(batch, rate_of_batch())))
-        commit_routes(spark, silver, tables, batch_id)
+        commit_routes(spark, silver, tables, batch_id, paths.fmt)
 
     return write
 
@@ -103,12 +99,12 @@ def start_silver(spark: SparkSession, rates: DataFrame, paths: MedallionPaths,
     """
     pinned = latest_rate_value(rates)
     rate_of_batch = (lambda: latest_rate_value(refresh_rate())) if refresh_rate else (lambda: pinned)
-    for layer in ("silver_fraud", "silver_safe"):
+    for layer in ("bronze", "silver_fraud", "silver_safe"):
         fs.mkdirs(spark, paths.table(layer))
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    reader = spark.readStream.format(paths.fmt).schema(BRONZE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    bronze = reader.parquet(paths.table("bronze"))
+    bronze = reader.load(paths.table("bronze")).select("transaction_data")
     return (
         bronze.writeStream.option("checkpointLocation", paths.checkpoint("silver"))
         .foreachBatch(silver_route_writer(spark, paths, rate_of_batch))
@@ -119,7 +115,7 @@ def start_silver(spark: SparkSession, rates: DataFrame, paths: MedallionPaths,
 
 def read_silver(spark: SparkSession, paths: MedallionPaths, route: str) -> DataFrame:
     """A silver route table as a batch frame (its batch_id folders dropped)."""
-    return spark.read.schema(ROUTE_TABLE_SCHEMA).parquet(paths.table(f"silver_{route}")).select(*SILVER_SCHEMA.fieldNames())
+    return spark.read.format(paths.fmt).schema(ROUTE_TABLE_SCHEMA).load(paths.table(f"silver_{route}")).select(*SILVER_SCHEMA.fieldNames())
 
 
 def start_gold(spark: SparkSession, paths: MedallionPaths, trigger: dict | None = None,
@@ -127,22 +123,22 @@ def start_gold(spark: SparkSession, paths: MedallionPaths, trigger: dict | None
     """Keep the per-card fraud totals as all-time state; each trigger stores
     the complete table as a new version."""
     fs.mkdirs(spark, paths.table("silver_fraud"))
-    reader = spark.readStream.schema(ROUTE_TABLE_SCHEMA)
+    reader = spark.readStream.format(paths.fmt).schema(ROUTE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    gold = fraud_by_card(reader.parquet(paths.table("silver_fraud")))
-    return write_snapshots(gold, paths.table("gold"), paths.checkpoint("gold"), trigger, files=1)
+    gold = fraud_by_card(reader.load(paths.table("silver_fraud")))
+    return write_snapshots(gold, paths.table("gold"), paths.checkpoint("gold"), trigger, files=1, fmt=paths.fmt)
 
 
 def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     """The newest gold table, empty while no fraud row has arrived."""
     empty = fraud_by_card(spark.createDataFrame([], SILVER_SCHEMA))
-    return VersionedTable(spark, paths.table("gold")).read(empty.schema)
+    return VersionedTable(spark, paths.table("gold"), paths.fmt).read(empty.schema)
 
 
 def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,
                   feed_format: str = "parquet", feed_options: dict[str, str] | None = None,
-                  max_files_per_trigger: int | None = None, dedupe_delay: str | None = DEDUPE_DELAY) -> None:
+                  max_files_per_trigger: int | None = None) -> None:
     """Process everything available now through bronze, silver and gold.
 
     Layers run in order, each until its input is drained, so the run is a
@@ -151,7 +147,7 @@ def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths
     layers take whatever their input table committed.
     """
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
-    start_bronze(spark, feed, paths, dedupe_delay=dedupe_delay).awaitTermination()
+    start_bronze(spark, feed, paths).awaitTermination()
     start_silver(spark, rates, paths).awaitTermination()
     start_gold(spark, paths).awaitTermination()
 
@@ -159,37 +155,21 @@ def run_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths
 def start_medallion(spark: SparkSession, feed_source: str, rates: DataFrame, paths: MedallionPaths,
                     trigger: dict | None = None, feed_format: str = "parquet",
                     feed_options: dict[str, str] | None = None,
-                    max_files_per_trigger: int | None = None,
-                    startup_timeout: float | None = None,
-                    dedupe_delay: str | None = DEDUPE_DELAY) -> list[StreamingQuery]:
+                    max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start all layers as long-running queries and return them.
 
-    Bronze starts first; silver attaches only once bronze's sink log exists
-    (after bronze's first committed batch), so it reads committed bronze
-    files only.  A quiet feed may take any time to bring one; with
-    ``startup_timeout`` the wait ends in an error after that many seconds.  Stop the queries at any point and start
-    again on the same paths to resume.
+    Each follows the table of the one before it.  Stop them at any point and
+    start again on the same paths to resume.
     """
     live = trigger or {"processingTime": "10 seconds"}
     feed = read_feed_stream(spark, feed_source, feed_format, feed_options, max_files_per_trigger)
-    bronze = start_bronze(spark, feed, paths, live, dedupe_delay)
-    deadline = time.monotonic() + (startup_timeout or 0.0)
-    while not fs.exists(spark, f"{paths.table('bronze')}/_spark_metadata"):
-        if bronze.exception() is not None:
-            raise bronze.exception()
-        if startup_timeout is not None and time.monotonic() > deadline:
-            bronze.stop()
-            raise TimeoutError("bronze committed no batch before the start-up timeout")
-        time.sleep(0.2)
-    silver = start_silver(spark, rates, paths, live)
-    gold = start_gold(spark, paths, live)
-    return [bronze, silver, gold]
+    return [start_bronze(spark, feed, paths, live), start_silver(spark, rates, paths, live), start_gold(spark, paths, live)]
 
 
 def layer_counts(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     """Rows in each stored table of the chain (gold: its current version)."""
     frames = [
-        spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze")).select(F.lit("bronze").alias("layer")),
+        read_bronze(spark, paths).select(F.lit("bronze").alias("layer")),
         read_silver(spark, paths, "fraud").select(F.lit("silver_fraud").alias("layer")),
         read_silver(spark, paths, "safe").select(F.lit("silver_safe").alias("layer")),
         read_gold(spark, paths).select(F.lit("gold").alias("layer")),

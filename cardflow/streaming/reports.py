@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from cardflow.functions.money import money_sum
 from cardflow.operators.silver import parse_silver, routed_rows
 from cardflow.operators.silver import with_times
-from cardflow.streaming.feed import DEDUPE_DELAY, decoded_feed, distinct_feed
+from cardflow.streaming.feed import decoded_feed
 
 
-def routed_feed_stream(feed: DataFrame, delay: str = DEDUPE_DELAY,
-                       keep: tuple[str, ...] = ("msg_id", "enqueued_at")) -> DataFrame:
-    """Distinct routed feed messages in silver form with event times."""
-    decoded = decoded_feed(distinct_feed(feed, delay), keep=keep)
-    return with_times(routed_rows(parse_silver(decoded, keep=keep)))
+def routed_stream(landed: DataFrame, keep: tuple[str, ...] = ("msg_id", "enqueued_at")) -> DataFrame:
+    """The routed messages of a landed table in silver form with event times."""
+    return with_times(routed_rows(parse_silver(landed, keep=keep)))
 
 
 def hourly_volume_stream(routed: DataFrame) -> DataFrame:
@@ -79,3 +77,24 @@ def hourly_volume_watermarked_stream(feed: DataFrame, delay: str = "2 hours") ->
     return distinct.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("txn_count"), money_sum(F.col("Amount_USD")).alias("total_amount")
     ).select(F.col("w.start").alias("hour_start"), "txn_count", "total_amount")
+
+
+def purchases_after_fraud_stream(fraud: DataFrame, safe: DataFrame, hours: int = 24, lateness: str | None = None) -> DataFrame:
+    """Join two streams: each safe message with the frauds on its card that arrived
+    up to ``hours`` before it.
+
+    Rows meet by card and period of ``hours``, so a busy card's state is spread over
+    tasks.  Whichever side comes first waits for the other.  By default it waits for
+    ever and no match is lost; ``lateness`` lets state go once both streams are that
+    far past the period, and rows that come later still are dropped.
+    """
+    if lateness:
+        fraud, safe = fraud.withWatermark("enqueued_at", lateness), safe.withWatermark("enqueued_at", lateness)
+    period = F.floor(F.unix_seconds("enqueued_at") / (hours * 3600))
+    first = fraud.select(F.col("msg_id").alias("fraud_msg_id"), F.col("User").alias("_user"), F.col("Card").alias("_card"), F.col("enqueued_at").alias("fraud_at"),
+                         F.explode(F.array(period, period + 1)).alias("_period"))
+    then = safe.select(F.col("msg_id").alias("safe_msg_id"), "User", "Card", F.col("enqueued_at").alias("safe_at"), period.alias("period"), "Amount_USD")
+    same = (F.col("User") == F.col("_user")) & (F.col("Card") == F.col("_card")) & (F.col("period") == F.col("_period"))
+    soon = (F.col("safe_at") > F.col("fraud_at")) & (F.col("safe_at") <= F.col("fraud_at") + F.make_dt_interval(hours=F.lit(hours)))
+    after = (F.unix_micros("safe_at") - F.unix_micros("fraud_at")) / 1_000_000
+    return first.join(then, same & soon).select("fraud_msg_id", "safe_msg_id", "User", "Card", after.alias("seconds_after"), "Amount_USD")

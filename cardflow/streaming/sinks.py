@@ -6,8 +6,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,13 +46,13 @@ def snapshot_writer(table: VersionedTable, files: int | None = None, keep_second
 
 def write_snapshots(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                     files: int | None = None, query_name: str | None = None,
-                    keep_seconds: float | None = 3600.0) -> StreamingQuery:
+                    keep_seconds: float | None = 3600.0, fmt: str = "parquet") -> StreamingQuery:
     """Run a complete-mode aggregate into a versioned table at ``path``."""
     spark = result.sparkSession
     writer = (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(VersionedTable(spark, path), files, keep_seconds))
+        .foreachBatch(snapshot_writer(VersionedTable(spark, path, fmt), files, keep_seconds))
     )
     if query_name:
         writer = writer.queryName(query_name)
@@ -71,7 +70,7 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | No
 
 
 def commit_batch_dir(spark: SparkSession, df: DataFrame, table: str, batch_id: int,
-                     partition_by: tuple[str, ...] = ("route",)) -> None:
+                     partition_by: tuple[str, ...] = ("route",), fmt: str = "parquet") -> None:
     """Write one micro-batch's rows as ``table/batch_id=N`` with a single
     rename, skipping a batch already committed, so a retry neither loses nor
     repeats rows."""
@@ -81,64 +80,86 @@ def commit_batch_dir(spark: SparkSession, df: DataFrame, table: str, batch_id: i
         return
     staging = f"{table}/_staging/{uuid.uuid4().hex}"
     parts = [c for c in partition_by if c in df.columns]
-    (df.write.partitionBy(*parts) if parts else df.write).parquet(staging)
+    (df.write.partitionBy(*parts) if parts else df.write).format(fmt).save(staging)
     if not fs.rename(spark, staging, target):
         raise RuntimeError(f"could not commit {target}")
 
 
-def commit_routes(spark: SparkSession, routed: DataFrame, tables: dict[str, str], batch_id: int) -> None:
+def commit_routes(spark: SparkSession, routed: DataFrame, tables: dict[str, str], batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows to one table per route, parsing once.
 
-    The batch is written in a single pass partitioned by route into a staging
-    folder; each route's folder is then renamed into its table as
-    ``batch_id=N``.  Routes already committed by an earlier attempt are kept
-    as they are, so a retry never duplicates rows.
+    The batch is written in a single pass partitioned by route.  One rename
+    then declares it ready, after which its routes only move into their tables
+    as ``batch_id=N``.  A retry moves what is left of a ready batch, so both
+    tables always hold the rows, and the prices, of the same attempt.
     """
-    pending = {r: t for r, t in tables.items() if not fs.exists(spark, f"{t}/batch_id={batch_id}")}
-    if not pending:
+    ready = f"{next(iter(tables.values()))}/_ready/batch_id={batch_id}"
+    if fs.exists(spark, ready):
         drain(routed)
-        return
-    first = next(iter(tables.values()))
-    staging = f"{first}/_staging/{uuid.uuid4().hex}"
-    routed.where(routed["route"].isin(*pending)).write.partitionBy("route").parquet(staging)
-    for route, table in pending.items():
-        src = f"{staging}/route={route}"
+    else:
+        staging = f"{next(iter(tables.values()))}/_staging/{uuid.uuid4().hex}"
+        routed.where(routed["route"].isin(*tables)).write.partitionBy("route").format(fmt).save(staging)
+        if not fs.rename(spark, staging, ready):
+            raise RuntimeError(f"could not commit {ready}")
+    for route, table in tables.items():
+        src = f"{ready}/route={route}"
         if fs.exists(spark, src) and not fs.rename(spark, src, f"{table}/batch_id={batch_id}"):
             raise RuntimeError(f"could not commit batch {batch_id} of {table}")
 
 
-def write_updates(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                  query_name: str | None = None) -> StreamingQuery:
-    """Run a keyed streaming aggregate in update mode into an update log.
+def write_buckets(result: DataFrame, path: str, checkpoint: str, keys: list[str], bucket: Column,
+                  trigger: dict | None = None, keep_seconds: float = 3600.0) -> StreamingQuery:
+    """Run a keyed streaming aggregate in update mode into a table of buckets.
 
-    Each trigger appends only the keys it changed, as ``batch_id=N``
-    committed by rename, so the cost of a trigger follows the rows that
-    arrived rather than the size of the whole result.  ``read_updates``
-    gives the current table.
+    ``bucket`` gives the part of the table that a row belongs to, such as its
+    date.  A trigger replaces only the buckets it changed, each by a new version
+    that appears by a rename; the others stay.  So neither a trigger nor a
+    reader pays for the number of triggers before it, and a retry leaves what
+    its first try replaced.  Versions that this run wrote are removed once they
+    have been out of date for ``keep_seconds``.
     """
-    spark = result.sparkSession
+    spark, replaced = result.sparkSession, []
     fs.mkdirs(spark, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch_dir(spark, batch, path, batch_id, partition_by=())
+        updates = f"{path}/_updates"
+        commit_batch_dir(spark, batch.withColumn("bucket", bucket.cast("string")), updates, batch_id, partition_by=("bucket",))
+        changed = [name for name in fs.list_dirs(spark, f"{updates}/batch_id={batch_id}") if name.startswith("bucket=")]
+        if not changed:
+            return
+        schema = T.StructType([*result.schema.fields, T.StructField("bucket", T.StringType())])
+        new = spark.read.schema(schema).parquet(f"{updates}/batch_id={batch_id}")
+        before = {name: _newest(spark, f"{path}/{name}", batch_id) for name in changed}
+        stored = [f"{path}/{name}/{version}" for name, version in before.items() if version]
+        if stored:
+            old = spark.read.schema(schema).option("basePath", path).parquet(*stored)
+            new = new.unionByName(old.select(*new.columns).join(new.select("bucket", *keys), ["bucket", *keys], "left_anti"))
+        staging = f"{path}/_staging/{uuid.uuid4().hex}"
+        new.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+        now = time.monotonic()
+        for name in changed:
+            target = f"{path}/{name}/v{batch_id:010d}"
+            if not fs.exists(spark, target) and not fs.rename(spark, f"{staging}/{name}", target):
+                raise RuntimeError(f"could not replace {target}")
+            replaced.append((now, name, target))
+        while replaced and now - replaced[0][0] > keep_seconds:
+            _, name, old_version = replaced.pop(0)
+            if not old_version.endswith(_newest(spark, f"{path}/{name}")):
+                fs.delete(spark, old_version)
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    if query_name:
-        writer = writer.queryName(query_name)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_updates(spark: SparkSession, path: str, keys: list[str],
-                 schema: T.StructType | None = None) -> DataFrame:
-    """The current rows of an update log: per key, the row of the newest
-    batch that changed it.  A partial aggregation keeps one row per key and
-    task before the shuffle.  Without ``schema`` the stored files give it
-    (the log must then hold at least one batch)."""
-    if schema is None:
-        stored = spark.read.parquet(path)
-        schema = T.StructType([f for f in stored.schema.fields if f.name != "batch_id"])
-    logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(logged).parquet(path)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v").getField(v).alias(v) for v in values])
+def _newest(spark: SparkSession, bucket: str, before: int | None = None) -> str | None:
+    """The newest version of a bucket, or the newest of the batches ``before`` one."""
+    versions = [v for v in fs.list_dirs(spark, bucket) if before is None or int(v[1:]) < before]
+    return max(versions, default=None)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table of buckets."""
+    buckets = [f"{path}/{name}" for name in fs.list_dirs(spark, path) if name.startswith("bucket=")]
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{b}/{_newest(spark, b)}" for b in buckets)).select(*schema.fieldNames())

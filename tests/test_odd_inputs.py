@@ -10,8 +10,8 @@ from cardflow.functions.rates import rate_from_html, rate_from_json
 from cardflow.plans.serving import replay_bronze
 from cardflow.schemas import MESSAGE_SCHEMA
 from cardflow.session import run_dir
-from cardflow.streaming.feed import broker_messages
-from cardflow.streaming.medallion import MedallionPaths, bronze_stream, layer_counts, read_gold, run_medallion
+from cardflow.streaming.feed import broker_messages, decoded_feed
+from cardflow.streaming.medallion import MedallionPaths, layer_counts, read_gold, run_medallion
 
 
 def test_long_quoted_cell(spark):
@@ -78,6 +78,6 @@ def test_broker_records_become_messages(spark):
     for records, fmt in ((kafka, "kafka"), (hubs, "eventhubs")):
         messages = broker_messages(records, fmt)
         assert [f.dataType for f in messages.schema] == [f.dataType for f in MESSAGE_SCHEMA]
-        assert bronze_stream(messages).first().transaction_data == "{}"
+        assert decoded_feed(messages).first().transaction_data == "{}"
         rows += messages.collect()
     assert rows[0] == rows[1] and (rows[0].msg_id, rows[0].seq_no) == ((3 << 48) + 7, 7)

@@ -14,12 +14,18 @@ from cardflow.plans.common import feed_silver
 from cardflow.schemas import BRONZE_SCHEMA
 from cardflow.session import run_dir
 from cardflow.sources.tables import message_bronze, read_messages
-from cardflow.streaming.feed import land_feed, read_feed_stream
-from cardflow.streaming.medallion import MedallionPaths, start_bronze
+from cardflow.streaming.feed import read_feed_stream
+from cardflow.streaming.landing import first_copies, start_landing
+from cardflow.streaming.medallion import MedallionPaths, read_bronze, start_bronze
 from cardflow.streaming.pricing import read_routes, start_refreshing_rate_join
 from tests.compare import rows_of
 
 
+def land_feed(messages, folder, files):
+    """Deliver messages as so many files into a folder that a stream reads."""
+    messages.repartition(files).write.mode("append").parquet(folder)
+
+
 def same(a, b):
     assert sorted(rows_of(a), key=repr) == sorted(rows_of(b), key=repr)
 
@@ -131,7 +137,7 @@ def test_restart_with_and_without_new_input(spark, sf01, feed_bronze):
 
     def run():
         start_bronze(spark, read_feed_stream(spark, landing, max_files_per_trigger=1), paths).awaitTermination()
-        return spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
+        return read_bronze(spark, paths)
 
     first = rows_of(run())
     assert sorted(rows_of(run()), key=repr) == sorted(first, key=repr)
@@ -208,7 +214,9 @@ def test_scoring_restart_neither_rescores_nor_skips(spark, sf01):
 
     def run():
         feed = read_feed_stream(spark, landing, max_files_per_trigger=1)
-        start_fraud_scoring(feed, f"{base}/model", f"{base}/table", f"{base}/ck",
+        start_landing(feed, f"{base}/landed", f"{base}/ids", f"{base}/landing_ck", ("msg_id", "enqueued_at")).awaitTermination()
+        landed = spark.readStream.schema(streams.LANDED).parquet(f"{base}/landed")
+        start_fraud_scoring(landed, f"{base}/model", f"{base}/table", f"{base}/ck",
                             since=scoring_start_col()).awaitTermination()
 
     land_feed(msgs.where(F.col("enqueued_at") < cut), landing, 2)
@@ -259,8 +267,8 @@ def test_exact_dedupe_in_any_arrival_order(spark, sf01, feed_bronze):
     cut = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
     land_feed(msgs.where(F.col("enqueued_at") >= cut), landing, 2)
     land_feed(msgs.where(F.col("enqueued_at") < cut), landing, 2)
-    run_medallion(spark, landing, read_rates(spark, sf01), paths, max_files_per_trigger=1, dedupe_delay=None)
-    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze"))
+    run_medallion(spark, landing, read_rates(spark, sf01), paths, max_files_per_trigger=1)
+    bronze = read_bronze(spark, paths)
     same(bronze, feed_bronze)
     same(read_gold(spark, paths), fraud_by_card(fraud_rows(parse_silver(feed_bronze))))
 
@@ -297,7 +305,7 @@ def test_chain_restart_without_input_changes_no_table(spark, sf01):
     rates = read_rates(spark, sf01)
 
     def snapshot():
-        bronze = rows_of(spark.read.schema(BRONZE_SCHEMA).parquet(paths.table("bronze")))
+        bronze = rows_of(read_bronze(spark, paths))
         fraud = rows_of(read_silver(spark, paths, "fraud"))
         safe = rows_of(read_silver(spark, paths, "safe"))
         return [sorted(x, key=repr) for x in (bronze, fraud, safe, rows_of(read_gold(spark, paths)),
@@ -307,3 +315,27 @@ def test_chain_restart_without_input_changes_no_table(spark, sf01):
     first = snapshot()
     run_medallion(spark, landing, rates, paths, max_files_per_trigger=1)
     assert snapshot() == first
+
+
+def test_landing_without_state(spark):
+    """Newest first, copies within and across batches, and a batch tried twice."""
+    ids = f"{run_dir(spark, 'ids_test')}/ids"
+    hour = lambda i: dt.datetime(2024, 3, 1 + i // 24, i % 24, 30, tzinfo=dt.timezone.utc)
+    rows = lambda *numbers: spark.createDataFrame([(i, hour(i), bytearray(b"%d" % i)) for i in numbers], "msg_id long, enqueued_at timestamp, body binary")
+    new = lambda batch, number: sorted(r.msg_id for r in first_copies(batch, ids, number).collect())
+    assert new(rows(40, 41, 41, 60), 0) == [40, 41, 60]
+    assert new(rows(40, 41, 41, 60), 0) == [40, 41, 60]  # its own ids don't count
+    assert new(rows(3, 41, 60, 61, 3), 1) == [3, 61]
+    assert new(rows(3, 40, 41), 2) == [] and new(rows(), 3) == []
+
+
+def test_tables_in_another_format(spark, odd):
+    from cardflow.__main__ import main
+    from cardflow.sources import fs
+    from cardflow.streaming.medallion import read_gold
+
+    paths = MedallionPaths(run_dir(spark, "orc_test"), "orc")
+    land_feed(read_messages(spark, odd), f"{paths.root}/landing", 2)
+    main(["chain", "--source", f"{paths.root}/landing", "--rates", f"{odd}/exchange_rates.parquet", "--lake", paths.root, "--table-format", "orc"], spark)
+    same(read_gold(spark, paths), streams.stream_fraud_by_card(spark, odd))
+    assert fs.list_files(spark, f"{paths.table('bronze')}/batch_id=0", ".orc")
