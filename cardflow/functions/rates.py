@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +13,17 @@ from cardflow.functions.transactions import is_json_object
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A character reference; older names such as &nbsp also stand without a semicolon.
+_REFERENCE = "&(?:#[xX]?[0-9a-fA-F]{1,6};?|[A-Za-z][A-Za-z0-9]*;?)"
+
+# White space of every kind, thin and narrow spaces included.
+_SPACE = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]+"
+
 _API_SCHEMA = "usd STRUCT<vnd STRING>"
 
 
 def _decimal_text(text: Column) -> Column:
-    t = F.regexp_replace(text, r"^[\s\x{A0}]+|[\s\x{A0}]+$", "")
+    t = F.regexp_replace(text, f"^{_SPACE}|{_SPACE}$", "")
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
@@ -33,32 +42,26 @@ def _strip_markup(html: Column) -> Column:
     return F.regexp_replace(no_comments, r"(?is)<(script|style)\b.*?</\1\s*>", " ")
 
 
-def _decode_numbers(text: Column) -> Column:
-    """Numeric character references, decimal or hexadecimal, as characters."""
-    gaps = F.split(text, "&#[xX]?[0-9a-fA-F]{1,6};", -1)
-    codes = F.regexp_extract_all(text, F.lit("&#([xX]?[0-9a-fA-F]{1,6});"), F.lit(1))
+def _decode_entities(text: Column) -> Column:
+    """Character references, numeric or named, as characters; unknown names stay."""
+    gaps = F.split(text, _REFERENCE, -1)
+    found = F.regexp_extract_all(text, F.lit(f"({_REFERENCE})"), F.lit(1))
+    known = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
 
-    def char(code: Column) -> Column:
+    def char(reference: Column) -> Column:
+        code = F.regexp_replace(reference, "[&#;]", "")
         hexadecimal = F.when(code.rlike("^[xX]"), F.substring(code, 2, 6)).otherwise(F.conv(code, 10, 16))
-        return F.decode(F.unhex(F.lpad(hexadecimal, 8, "0")), "UTF-32")
+        number = F.decode(F.unhex(F.lpad(hexadecimal, 8, "0")), "UTF-32")
+        return F.when(F.startswith(reference, F.lit("&#")), number).otherwise(
+            F.coalesce(F.try_element_at(known, F.substring(reference, 2, 99)), reference))
 
-    return F.array_join(F.zip_with(gaps, codes, lambda g, c: F.concat(g, F.coalesce(char(c), F.lit("")))), "")
+    return F.array_join(F.zip_with(gaps, found, lambda g, r: F.concat(g, F.coalesce(char(r), F.lit("")))), "")
 
 
 def cell_text(cell: Column) -> Column:
-    """Visible text of a table cell: inner tags removed, common entities
-    decoded, `&nbsp;` read as a space."""
-    t = _decode_numbers(F.regexp_replace(cell, r"(?s)<[^>]*>", ""))
-    for entity, char in (
-        ("&nbsp;", " "),
-        ("&lt;", "<"),
-        ("&gt;", ">"),
-        ("&quot;", '"'),
-        ("&copy;", "\u00a9"),
-        ("&amp;", "&"),
-    ):
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    return t
+    """Visible text of a table cell: inner tags removed, entities decoded,
+    no-break spaces read as spaces."""
+    return F.replace(_decode_entities(F.regexp_replace(cell, r"(?s)<[^>]*>", "")), F.lit("\u00a0"), F.lit(" "))
 
 
 def rate_from_html(html: Column, currency: str = "USD") -> Column:

@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "parse_quality_report": quality.parse_quality_report,
     "layer_reconciliation": quality.layer_reconciliation,
     "unrouted_quarantine": quality.unrouted_quarantine,
+    "quarantine_reprocess": quality.quarantine_reprocess,
     # rates
     "latest_rate": rates.latest_rate,
     "rate_from_json": rates.rate_from_json,
@@ -93,6 +94,7 @@ JOBS: dict[str, Job] = {
     "card_history_features": investigation.card_history_features,
     "card_state_jumps": investigation.card_state_jumps,
     "card_testing_purchases": investigation.card_testing_purchases,
+    "fraud_rule_scorecard": investigation.fraud_rule_scorecard,
     "fraud_card_merchant_components": investigation.fraud_card_merchant_components,
     "fraud_classifier_train": model.fraud_classifier_train,
     # serving

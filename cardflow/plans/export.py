@@ -36,6 +36,31 @@ def csv_records(lines: DataFrame) -> DataFrame:
     return records.select("file_name", "line_no", "header", csv_cells(F.col("line")).alias("cells"))
 
 
+def named_cells(records: DataFrame) -> DataFrame:
+    """Records of files with any headers as one table of string columns.
+
+    A first pass merges the headers: every name in any of them becomes a column,
+    in the order of the first file that has it.  A cell that a record or its file
+    lacks is NULL, an empty one ''.  Cells beyond the header go to the array
+    ``surplus``.  Names that differ only in letter case, or that repeat
+    file_name, line_no or surplus, get underscores; a name that a header repeats
+    takes its last cell.
+    """
+    places = records.select("file_name", "header").distinct().select("file_name", F.posexplode("header").alias("at", "name"))
+    firsts = places.groupBy("name").agg(F.min(F.struct("file_name", "at")).alias("first")).orderBy("first")
+    columns, taken = [], {"file_name", "line_no", "surplus"}
+    for (name,) in firsts.select("name").collect():
+        label = name or "_"
+        while label.lower() in taken:
+            label += "_"
+        taken.add(label.lower())
+        back = F.array_position(F.reverse("header"), F.lit(name)).cast("int")
+        columns.append(F.when(back > 0, F.get("cells", F.size("header") - back)).alias(label))
+    beyond = F.size("cells") - F.size("header")
+    surplus = F.when(beyond > 0, F.slice("cells", F.size("header") + 1, F.greatest(beyond, F.lit(0))))
+    return records.select("file_name", "line_no", *columns, surplus.alias("surplus"))
+
+
 def csv_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Records whose cell count differs from their file's header."""
     recs = csv_records(read_csv_lines(spark, root))

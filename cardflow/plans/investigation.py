@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import round_money
+from cardflow.functions.transactions import ntz_floor_hour
 from cardflow.operators.graph import card_merchant_components
 from cardflow.operators.joins import join_spread
-from cardflow.operators.silver import routed_rows, with_times
+from cardflow.operators.silver import routed_rows, with_event_time, with_times
 from cardflow.plans.common import bronze_fraud, bronze_routed, feed_silver
+from cardflow.plans.feed import card_amount_outliers
+from cardflow.plans.volume import volume_spikes
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -145,3 +148,33 @@ def card_history_features(spark: SparkSession, root: str) -> DataFrame:
         "msg_id", "User", "Card", "is_fraud", both("came").alias("prior_txns"), (both("came") - both("left")).alias("prior_txns_24h"),
         ((F.col("time") - F.coalesce("latest", "latest_before")) / 1e6).alias("seconds_since_prev"),
         F.when(F.coalesce("spent", "spent_before").isNotNull(), both("spent")).cast("double").alias("prior_usd"), "known_merchant")
+
+
+def fraud_rule_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages each fraud rule flags, and how many of those are fraud, to
+    decide which rules deserve a reviewer's time; 'any' is all rules together.
+
+    One aggregation per message over the flags of all rules counts everything, so
+    a message that several rules flag is counted once for each and once for 'any'.
+    """
+    feed = feed_silver(spark, root, fields=("Year", "Month", "Day", "Time", "merchant_name", "is_fraud"))
+    timed = with_event_time(routed_rows(feed))
+    spikes = volume_spikes(timed).select("merchant_name", "hour_start")
+    busy = join_spread(timed.withColumn("hour_start", ntz_floor_hour(F.col("event_time"))), spikes, ["merchant_name", "hour_start"], ["msg_id"])
+    rules = {"card_state_jumps": card_state_jumps(spark, root), "card_testing_purchases": card_testing_purchases(spark, root),
+             "card_amount_outliers": card_amount_outliers(spark, root), "merchant_volume_spikes": busy}
+    flags = feed.where("is_fraud = 'Yes'").select("msg_id", F.lit("fraud").alias("rule"))
+    for rule, flagged in rules.items():
+        flags = flags.union(flagged.select("msg_id", F.lit(rule)))
+    has = {rule: F.max(F.col("rule") == rule) for rule in ("fraud", *rules)}
+    messages = flags.groupBy("msg_id").agg(*(found.alias(rule) for rule, found in has.items()))
+    messages = messages.withColumn("any", F.greatest(*rules))
+    names = [*rules, "any"]
+    counts = messages.agg(F.count_if("fraud").alias("frauds"), *(F.struct(
+        F.lit(n).alias("rule"), F.count_if(n).alias("flagged"), F.count_if(F.col(n) & F.col("fraud")).alias("flagged_fraud")).alias(n) for n in names))
+    rows = counts.select("frauds", F.inline(F.array(*names)))
+
+    def share(of: str):
+        return F.when(F.col(of) > 0, F.col("flagged_fraud") / F.col(of))
+
+    return rows.select("rule", "flagged", "flagged_fraud", share("flagged").alias("precision"), share("frauds").alias("recall"))

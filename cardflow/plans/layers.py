@@ -11,7 +11,7 @@ from cardflow.functions.csv import record_json
 from cardflow.functions.transactions import parse_amount, parse_transaction
 from cardflow.operators.rates import latest_rate_value
 from cardflow.operators.silver import fraud_rows, safe_rows, to_silver
-from cardflow.plans.export import csv_records
+from cardflow.plans.export import csv_records, named_cells
 from cardflow.plans.sql import with_silver
 from cardflow.schemas import RATE_SCHEMA, SILVER_RENAMES, TRANSACTION_FIELDS
 from cardflow.session import run_dir
@@ -21,15 +21,8 @@ RAW_NAMES = [name for name, _ in TRANSACTION_FIELDS]
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every export-file record as string columns named by its file's header
-    (the transaction fields); a missing cell is NULL, an empty one ''."""
-    recs = csv_records(read_csv_lines(spark, root))
-
-    def cell(name: str):
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos)).alias(name)
-
-    return recs.select("file_name", "line_no", *[cell(n) for n in RAW_NAMES])
+    """Every export-file record as string columns named by the files' headers."""
+    return named_cells(csv_records(read_csv_lines(spark, root)))
 
 
 def json_encode(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_sum
-from cardflow.functions.transactions import event_time
+from cardflow.functions.transactions import event_time, is_json_object, parse_transaction, raw_field, typed_fields
 from cardflow.plans.common import bronze_silver
 from cardflow.plans.sql import money_sum as sql_money_sum
 from cardflow.plans.sql import with_silver
 from cardflow.operators.rates import latest_rate_value
-from cardflow.operators.silver import to_silver
+from cardflow.operators.silver import price_vnd, to_silver, with_route
+from cardflow.schemas import SILVER_COLUMNS, TRANSACTION_FIELDS
 from cardflow.session import run_dir
 from cardflow.sources.tables import read_bronze, read_rates
+from cardflow.sources.versioned import VersionedTable
+from cardflow.streaming.medallion import MedallionPaths
+from cardflow.streaming.sinks import commit_routes
 
 _SILVER_FIELDS = ["User", "Card", "Year", "Month", "Day", "Time", "use_chip", "merchant_name",
                   "merchant_city", "merchant_state", "Zip", "MCC", "Errors?", "is_fraud", "Amount_USD"]
@@ -95,6 +99,57 @@ def unrouted_quarantine(spark: SparkSession, root: str, table: str | None = None
     return spark.read.parquet(path)
 
 
+def repaired_fields(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows with their silver fields and route after a lenient reading.
+
+    A key may be spelled in another letter case (an exact one comes first, then the
+    first in the text), and the label may have other case and white space around
+    it.  Rows that still have no valid label get a NULL route.
+    """
+    text = F.col("transaction_data")
+    staged = quarantined.select("*", F.map_entries(F.from_json(text, "map<string,string>")).alias("_entries"),
+                                is_json_object(text).alias("_object"), F.inline(F.array(parse_transaction(text))))
+
+    def lenient(name: str) -> F.Column:
+        alike = F.filter("_entries", lambda e: F.lower(e["key"]) == name.lower())
+        exact = F.exists("_entries", lambda e: e["key"] == name)
+        return F.when(exact, raw_field(name)).otherwise(F.get(alike, F.lit(0))["value"]).alias(name)
+
+    read = staged.select(*quarantined.columns, "_object", *(lenient(name) for name, _ in TRANSACTION_FIELDS))
+    label = F.lower(F.regexp_replace(raw_field("Is Fraud?"), r"^\s+|\s+$", ""))
+    mended = F.when(F.col("_object"), F.when(label == "yes", "Yes").when(label == "no", "No"))
+    typed = read.withColumn("Is Fraud?", mended).select(*quarantined.columns, *typed_fields())
+    return with_route(typed)
+
+
+def reprocess_quarantine(quarantine: VersionedTable, paths: MedallionPaths, rate: float) -> DataFrame:
+    """Append the rows of a quarantine table that can be repaired to the silver
+    tables, priced at ``rate``, and take them out of the quarantine.
+
+    The append is tied to the quarantine's version, so a run that is repeated, or
+    that stopped half-way, repairs nothing twice.  Returns the repaired rows.
+    """
+    spark, version = quarantine.spark, quarantine.latest_path()
+    before = spark.read.parquet(version)
+    read = repaired_fields(before)
+    repaired = price_vnd(read.where("route is not null"), rate)
+    number = int(version.rsplit("/v", 1)[1].split("-")[0])
+    tables = {route: paths.table(f"silver_{route}") for route in ("fraud", "safe")}
+    commit_routes(spark, repaired.select(*SILVER_COLUMNS, "route"), tables, -number, paths.fmt)  # batches of streams count up from 0
+    quarantine.commit(read.where("route is null").select(*before.columns), tag=f"after{number}")
+    return repaired
+
+
+def quarantine_reprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Repair quarantined bronze rows whose keys or label are merely spelled
+    differently and route them into the silver tables."""
+    base = run_dir(spark, "quarantine_reprocess")
+    quarantine = VersionedTable(spark, f"{base}/quarantine")
+    quarantine.commit(quarantine_rows(bronze_silver(spark, root, with_object_flag=True)))
+    repaired = reprocess_quarantine(quarantine, MedallionPaths(base), latest_rate_value(read_rates(spark, root)))
+    return repaired.select("transaction_data", "route", "User", "Card", "Amount_USD")
+
+
 TRANSACTION_EVENT_TIME_SQL = with_silver("""
 SELECT "Year", "Month", "Day", "Time", event_time, COUNT(*) AS rows
 FROM silver GROUP BY "Year", "Month", "Day", "Time", event_time

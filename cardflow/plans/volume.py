@@ -100,8 +100,12 @@ def rolling_7d_fraud_loss(spark: SparkSession, root: str) -> DataFrame:
     return daily.join(spread, "txn_date", "left").select("txn_date", "fraud_amount_usd", "rolling_7d_usd")
 
 
-def merchant_volume_spikes(spark: SparkSession, root: str, factor: float = 3.0,
-                           min_count: int = 5, hours: int = 24) -> DataFrame:
+def merchant_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a merchant has far more transactions than usual."""
+    return volume_spikes(bronze_routed(spark, root, timed=True))
+
+
+def volume_spikes(routed: DataFrame, factor: float = 3.0, min_count: int = 5, hours: int = 24) -> DataFrame:
     """Merchant-hours whose routed transactions jump to at least ``factor``
     times the merchant's average over the previous ``hours`` clock hours
     (hours without rows count 0), with at least ``min_count`` transactions:
@@ -113,9 +117,8 @@ def merchant_volume_spikes(spark: SparkSession, root: str, factor: float = 3.0,
     summed per target hour, an equi-aggregation over aggregated rows, so no
     merchant's history is sorted in one task.
     """
-    routed = bronze_routed(spark, root, timed=True).where(
-        F.col("merchant_name").isNotNull() & F.col("event_time").isNotNull())
-    hourly = routed.groupBy("merchant_name", ntz_floor_hour(F.col("event_time")).alias("hour_start")).agg(
+    known = routed.where(F.col("merchant_name").isNotNull() & F.col("event_time").isNotNull())
+    hourly = known.groupBy("merchant_name", ntz_floor_hour(F.col("event_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("txn_count"))
     spread = hourly.select(
         "merchant_name",

@@ -3,6 +3,9 @@
 Every transaction, page and rate in this file is made up for the tests.
 """
 
+import html
+from html.entities import html5
+
 import datetime as dt
 
 import pytest
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.csv import csv_cells, record_json, strip_bom
 from cardflow.functions.money import money_sum
-from cardflow.functions.rates import rate_from_html, rate_from_json, resolve_rate
+from cardflow.functions.rates import cell_text, rate_from_html, rate_from_json, resolve_rate
 from cardflow.functions.transactions import event_time, is_json_object, parse_amount
 from cardflow.operators.rates import EmptyRateTable, latest_rate
 from cardflow.operators.silver import fraud_rows, parse_silver, safe_rows
@@ -179,3 +182,16 @@ def test_gold_by_card_semantics(spark):
     silver = parse_silver(spark.createDataFrame(rows, "transaction_data string"))
     got = {r.Card: (r.total_fraud_amount, r.total_fraud_cases) for r in fraud_by_card(silver).collect()}
     assert got == {0: (15.5, 2), 1: (None, 2), None: (7.0, 0), 2: (-1.99, 2)}
+
+
+def test_cell_text_decodes_every_entity(spark):
+    references = [f"&{name}" for name in html5 if name.endswith(";") or name == "nbsp"] + ["&#8239;", "&#x2009;", "&#65", "&amp;lt;", "&nosuch;", "&"]
+    rows = spark.createDataFrame([(r, f"<b>24{r} 5</b>") for r in references], "r string, v string")
+    for r in rows.select("r", cell_text(F.col("v")).alias("t")).collect():
+        assert r.t == html.unescape(f"24{r.r} 5").replace("\xa0", " "), r.r
+
+
+@pytest.mark.parametrize("price", ["24,900&thinsp;", "&#8239;24,900", "\u202f24900\u2003", "24900&period;0", "&NonBreakingSpace;24,900&nbsp"])
+def test_rates_between_odd_spaces(spark, price):
+    page = f"<table><tr><td>USD</td><td>x</td><td>{price}</td><td>1</td><td>2</td></tr></table>"
+    assert spark.createDataFrame([(page,)], "v string").select(rate_from_html(F.col("v"))).first()[0] == 24900.0

@@ -224,7 +224,7 @@ def test_layer_operators_round_trip(spark, sf01):
     published = sorted(r.body for r in layers.message_publish(spark, sf01).collect())
     assert set(scanned) == set(encoded)
     for key, row in scanned.items():
-        body = {k: v for k, v in encoded[key].items() if k != "null"}
+        body = {"surplus": None} | {"surplus" if k == "null" else k: v for k, v in encoded[key].items()}
         assert body == {k: v for k, v in row.items() if k not in ("file_name", "line_no")}
     assert published == sorted(r.body for r in layers.json_encode(spark, sf01).collect())
     parsed = layers.transaction_parse(spark, sf01)
