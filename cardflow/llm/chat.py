@@ -20,17 +20,19 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     which starts with the system messages of the parts before it.  Messages
     without a turn number form part -1.
 
-    Equal rows count once; different messages of one turn are ordered by role
-    and text.  A missing role is the speaker "unknown", a missing text is
+    Equal rows of one turn count once, those without a turn number each count;
+    different messages of one turn are ordered by role and text.  A missing role is the speaker "unknown", a missing text is
     empty, and rows without a conversation id form one dialogue.  A dialogue of
     system messages alone has no participant and gives no row.  "<|" in a text
-    becomes "< |", so no message can imitate a mark.
+    becomes "< |" and "<", "|" and ">" in a speaker's name become "(", "/" and ")",
+    so neither can imitate a mark.
     """
     said = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).cast("long").alias("turn"),
         F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"),
         F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|"), F.lit("< |")).alias("message"))
-    said = said.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS)).distinct()
+    said = said.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    said = said.where("turn is not null").distinct().union(said.where("turn is null"))
     # Sizes are added up over blocks, so few rows of a long dialogue meet in one task.
     in_order = Window.partitionBy("conv").orderBy("block")
     blocks = said.groupBy("conv", "block").agg(F.sum(F.when(F.col("block").isNotNull(), F.octet_length("message")).otherwise(0)).alias("size"))
@@ -45,7 +47,7 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     seen = said.join(people, F.col("conv").eqNullSafe(F.col("_conv")))
     own = F.col("role") == F.col("speaker")
     head = (F.when(own, "<|assistant|>\n").when(F.col("role") == "system", "<|system|>\n")
-            .otherwise(F.concat(F.lit("<|user name="), F.replace("role", F.lit("|>"), F.lit("")), F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), F.translate("role", "<|>", "(/)"), F.lit("|>\n"))))
     line = F.struct("turn", "role", "message", head.alias("head"), own.alias("own"))
     parts = seen.groupBy("conv", "speaker", "part").agg(F.sort_array(F.collect_list(line)).alias("lines"))
 

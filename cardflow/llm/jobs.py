@@ -15,7 +15,7 @@ from cardflow.llm.pieces import pieces_and_text, read_model
 from cardflow.llm.pseudonyms import pseudonymised
 from cardflow.llm.quality import fit_quality, quality_score
 from cardflow.llm.records import read_records, write_records
-from cardflow.llm.sharding import with_shards
+from cardflow.llm.sharding import free_name, with_shards
 from cardflow.llm.simhash import near_duplicates
 from cardflow.llm.toxicity import fit_toxicity, toxicity_score
 from cardflow.llm.whitening import whitened_components
@@ -84,10 +84,12 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """Add piece_ids and decoded to documents, in place of their text."""
+    """Add piece_ids and decoded to documents, in place of their text and of any
+    columns of these names."""
     model = read_model(docs.sparkSession, tokenizer_file("piece_bpe_32k.model"))
-    found = docs.withColumn("_encoded", pieces_and_text(F.col("text"), model))
-    return found.select(*(c for c in docs.columns if c != "text"), "_encoded.*")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "piece_ids", "decoded")]
+    encoded = free_name(docs, "encoded")
+    return docs.select(*kept, pieces_and_text(F.col("text"), model).alias(encoded)).select("*", f"{encoded}.*").drop(encoded)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +118,6 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     equal size; 16 bytes a document are counted for its frame."""
     docs = _table(spark, root, "documents")
     text = F.coalesce("text", F.lit(""))
-    size = (F.octet_length(text) + 16).cast("long")
-    placed = with_shards(docs.select("doc_id", "text"), 40, size, text)
-    return placed.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
-                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sizes = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"))
+    placed = with_shards(sizes, 40, F.col("size"), F.col("group"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

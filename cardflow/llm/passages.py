@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.session import work_root
+from cardflow.session import run_dir
 
 SEED_WORDS = 5
 SAMPLE = 2  # one seed in so many is selected, by its own words alone
@@ -70,18 +70,34 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return ((sums[size:] - sums[:-size]) * scale).view(np.int64)
 
 
-def passage_keys(codes: np.ndarray, shared: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, places: np.ndarray,
+                 least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys as wide as a passage: hashes, positions and the distance to the last
-    seed of each.  ``shared`` are the positions of seeds that other documents
-    hold too; a window with any other selected seed stands nowhere else."""
+    seed of each.
+
+    ``shared`` are the positions of seeds that other documents hold too, with the
+    first holder of each and its place there.  A window with any other selected seed
+    stands nowhere else.  Seeds first held by one document, about as far apart
+    there, already chain with it; keys are made only where that changes.
+    """
     at, hashes = select_seeds(codes)
+    shared, once = np.unique(shared, return_index=True)
+    sources, shifts, slack = sources[once], places[once] - shared, least_words // 5
     held = np.isin(at, shared)
+
+    def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (sources[one] != sources[other]) | (np.abs(shifts[one] - shifts[other]) > slack)
+
+    seeds = np.arange(len(shared))
+    lines = np.concatenate([[-1, 0], np.cumsum(apart(seeds[:-1], seeds[1:])), [-2]])  # no seed lies before the first or after the last
     windows, last = window_hashes(codes, least_words), least_words - SEED_WORDS
     alone = np.zeros(len(codes) + 1, np.int64)
     alone[at[~held] + 1] = 1
     alone = np.cumsum(alone)
     starts = np.flatnonzero(alone[last + 1:last + 1 + len(windows)] == alone[:len(windows)])
-    keys, places, reaches = [windows[starts]], [starts], [np.full(len(starts), last)]
+    before, after = np.searchsorted(shared, starts, "right"), np.searchsorted(shared, starts + last) + 1
+    starts = starts[lines[before] != lines[after]]
+    keys, found_at, reaches = [windows[starts]], [starts], [np.full(len(starts), last)]
     at, hashes = at[held], hashes[held].view(np.uint64)
     none = np.uint64(2**64 - 1)
     line = np.full(len(codes) + least_words, none)
@@ -92,11 +108,12 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, least_words: int) -> tup
         ahead = line[at[:, None] + np.arange(low, high)]
         reach = ahead.argmin(axis=1)
         other = ahead[np.arange(len(at)), reach]
-        found = other != none
+        found = np.flatnonzero(other != none)
+        found = found[apart(found, np.searchsorted(shared, at[found] + reach[found] + low))]
         keys.append(((hashes * np.uint64(BASE) ^ other) * np.uint64(BASE))[found].view(np.int64))
-        places.append(at[found])
+        found_at.append(at[found])
         reaches.append(reach[found] + low)
-    return np.concatenate(keys), np.concatenate(places), np.concatenate(reaches)
+    return np.concatenate(keys), np.concatenate(found_at), np.concatenate(reaches)
 
 
 def thinned(matches: np.ndarray) -> list[tuple[int, int]]:
@@ -218,9 +235,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     holds it.  That document appears as source_id only.  Null, empty and short
     texts have no passages; rows that repeat an id are read as one document's.
     """
-    work_root(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
 
+    def stored(found: DataFrame, name: str) -> DataFrame:
+        found.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
     def rows(found: list[tuple]) -> pd.DataFrame:
         ids = np.repeat([i for i, *_ in found], [len(k) for _, k, _, _ in found])
         return pd.DataFrame({"id": ids} | {name: np.concatenate([f[n] for f in found]) for n, name in enumerate(("key", "pos", "reach"), 1)})
@@ -234,7 +255,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def wide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 200):
-                yield rows([(i, *passage_keys(word_codes(t), shared, least_words)) for i, t, shared in batch.iloc[low:low + 200].itertuples(index=False)])
+                yield rows([(i, *passage_keys(word_codes(t), *shared, least_words)) for i, t, *shared in batch.iloc[low:low + 200].itertuples(index=False)])
 
     def with_first_holder(keys: DataFrame) -> DataFrame:
         # Without nulls both uses of the keys have one plan and share one shuffle.
@@ -244,9 +265,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return keys.join(first, F.col("key") == F.col("_key")).select("id", "pos", "reach", "source")
 
     form = "id long, key long, pos int, reach int"
-    short = with_first_holder(texts.mapInPandas(seeds, form)).checkpoint()
-    shared = short.groupBy("id").agg(F.collect_set("pos").alias("shared"))
-    long = with_first_holder(texts.join(shared, "id").select("id", "text", "shared").mapInPandas(wide, form))
+    short = stored(with_first_holder(texts.mapInPandas(seeds, form)), "seeds")
+    shared = short.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", F.col("source.id").alias("source"), F.col("source.pos").alias("place")))).alias("seeds"))
+    long = with_first_holder(texts.join(shared, "id").select("id", "text", "seeds.pos", "seeds.source", "seeds.place").mapInPandas(wide, form))
     pairs = short.union(long).where("id <> source.id").groupBy("id", F.col("source.id").alias("source_id")).agg(F.collect_list(F.struct(
         "pos", "reach", F.col("source.pos").alias("source_pos"), F.col("source.reach").alias("source_reach"))).alias("matches"))
     pairs = pairs.where("size(matches) > 1 or matches[0].reach > 0")
@@ -263,7 +284,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         if c[1] - c[0] > SEED_WORDS])
         return pd.Series(out, dtype=object)
 
-    chains = pairs.select("id", "source_id", F.inline(chained("matches"))).checkpoint()
+    chains = stored(pairs.select("id", "source_id", F.inline(chained("matches"))), "chains")
 
     own = chains.select("id", F.col("start").alias("low"), F.col("end").alias("high"))
     sources = chains.select(F.col("source_id").alias("id"), F.col("source_start").alias("low"), F.col("source_end").alias("high"))
@@ -277,7 +298,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             out.append([{"low": s["low"], "high": s["high"], "words": codes[max(0, s["low"] - least_words):s["high"] + least_words].tobytes()} for s in some])
         return pd.Series(out, dtype=object)
 
-    slices = texts.join(wanted, "id").select("id", F.inline(cut("text", "spans"))).dropDuplicates(["id", "low", "high"]).checkpoint()
+    slices = stored(texts.join(wanted, "id").select("id", F.inline(cut("text", "spans"))).dropDuplicates(["id", "low", "high"]), "slices")
 
     @F.pandas_udf("start int, end int, source_start int, source_end int, similarity double")
     def align(chain: pd.DataFrame, words: pd.Series, source_words: pd.Series) -> pd.DataFrame:

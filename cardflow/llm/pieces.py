@@ -18,6 +18,7 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cardflow.llm.words import RecentWords
+
 SPACE = "▁"
 BORDER = "\ud800"  # between words; valid text never holds it
 STRING_SIZE = 3 << 18  # characters indexed at once
@@ -37,6 +40,7 @@ class PieceModel:
     pieces: list[str]  # by id; empty for pieces that text never becomes
     scores: list[float]
     byte_ids: list[int]  # ids of the 256 byte pieces
+    checksum: int = 0  # of the model file
 
     @classmethod
     def load(cls, serialized: bytes) -> PieceModel:
@@ -44,7 +48,7 @@ class PieceModel:
         ids = range(model.get_piece_size())
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
         return cls(["" if s else model.id_to_piece(i) for i, s in zip(ids, special)], [model.get_score(i) for i in ids],
-                   [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+                   [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], crc32(serialized))
 
     @cached_property
     def rank(self) -> np.ndarray:
@@ -245,22 +249,31 @@ def split_words(text: str) -> list[str]:
 class Encoder:
     """Encodes batches of texts; words seen before are not indexed again."""
 
-    def __init__(self, model: PieceModel, most: int = 400_000):
-        self.model, self.most, self.known = model, most, {}
+    def __init__(self, model: PieceModel, most: int = 600_000):
+        self.model, self.words = model, RecentWords(most)
 
     def encode(self, texts) -> list[np.ndarray]:
         split = [split_words(t or "") for t in texts]
-        fresh = sorted({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(fresh) > self.most:
-            self.known, fresh = {}, sorted({w for words in split for w in words})
-        first = 0
+        self.words.turn()
+        fresh, known, first = sorted(self.words.unknown({w for words in split for w in words})), self.words.newer, 0
         while first < len(fresh):
             stop, size = first, 0
             while stop < len(fresh) and (size < STRING_SIZE or stop == first):
                 size, stop = size + len(fresh[stop]) + 1, stop + 1
-            self.known.update(zip(fresh[first:stop], encode_words(fresh[first:stop], self.model)))
+            known.update(zip(fresh[first:stop], encode_words(fresh[first:stop], self.model)))
             first = stop
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+
+
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def shared_encoder(model: PieceModel) -> Encoder:
+    """One encoder for all tasks of a Python worker, with the words it knows."""
+    if model.checksum not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[model.checksum] = Encoder(model)
+    return _ENCODERS[model.checksum]
 
 
 def decode(ids, model: PieceModel) -> str:
@@ -287,7 +300,7 @@ def pieces_and_text(text: Column, model: PieceModel) -> Column:
 
     @F.pandas_udf("piece_ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(model)
+        encoder = shared_encoder(model)
         for texts in batches:
             for part in _parts(texts):
                 ids = encoder.encode(part)

@@ -30,6 +30,8 @@ IPV4 = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![0-9]|[0-9][./-])(?:" + "|".join(
     rf"[0-3]?[0-9]{mark}[0-3]?[0-9]{mark}" for mark in (r"\.", "/", "-")) + r")(?:1[89]|20)[0-9]{2}(?![0-9]|[./-][0-9])"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+# Calling codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
 # A card may stand among other numbers, such as its expiry date or security code.
 NUMBERS = rf"(?<![0-9])[0-9](?:(?:[ -](?!{DATE}|{SSN}|{PHONE}))?[0-9]){{12,}}+"
@@ -187,8 +189,8 @@ def _iso_date(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    """The country code stays, however the number is spaced."""
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
     rest = F.substr(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _refilled(rest, _permuted_text(_digits(rest), f"{key}|phone")))
 

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardflow.llm.words import RecentWords
+
 CRC_BLOCK = 1024
 MASK = 0xA282EAD8
 INDEX = "doc_id long, file string, offset long, n_tokens long"
@@ -95,7 +97,7 @@ class CachedTokenizer:
     CUT = re.compile(r" (?=\S)")
 
     def __init__(self, serialized: str, most: int = 1_000_000):
-        self.tokenizer, self.most, self.known = Tokenizer.from_str(serialized), most, {}
+        self.tokenizer, self.words = Tokenizer.from_str(serialized), RecentWords(most)
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.opens = np.zeros(size, bool)  # tokens that start with a space
@@ -106,9 +108,9 @@ class CachedTokenizer:
         split, seen, marked = [text.split(" ") for text in texts], set(), set()
         for words in split:
             seen.update(words)
-        if len(self.known) + len(seen) > self.most:
-            self.known = {}
-        fresh = seen.difference(self.known)
+        self.words.turn()
+        fresh = self.words.unknown(seen)
+        known = self.words.newer
         odd = {w for w in fresh if not w or w[0].isspace() or "<|" in w}
         for n, words in enumerate(split):
             if odd and not odd.isdisjoint(words):
@@ -117,18 +119,18 @@ class CachedTokenizer:
                 marked.update(words[1:])
             words[0] = "\0" + words[0]  # no space stands before the first word
             marked.add(words[0])
-        fresh = ((fresh - odd) | marked).difference(self.known)
+        fresh = (fresh - odd) | self.words.unknown(marked)
         plain = [w for w in fresh if " " not in w and w[:1] != "\0"]
         for start in range(0, len(plain), 5_000):
             some = plain[start:start + 5_000]
             ids = self._ids(["".join(" " + w for w in some)])[0]
             cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
             raw, width = ids.tobytes(), self.dtype.itemsize
-            self.known.update((w, raw[a * width:b * width]) for w, a, b in zip(some, cuts, cuts[1:], strict=False))
+            known.update((w, raw[a * width:b * width]) for w, a, b in zip(some, cuts, cuts[1:], strict=False))
         rest = [w for w in fresh if " " in w or w[:1] == "\0"]
         found = self._ids([w[1:] if w[:1] == "\0" else " " + w for w in rest])
-        self.known.update((w, ids.tobytes()) for w, ids in zip(rest, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known.update((w, ids.tobytes()) for w, ids in zip(rest, found))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -123,25 +123,20 @@ def repaired_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
     rows = rows.withColumn("illegal", F.coalesce(~pair.isin("su", "ua", "au"), F.lit(False)))
 
     def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conversation, key = [], None
-
-        def edits(done):
-            found = pd.DataFrame(_edit_rows(done), columns=["place", "step", "edit", "new_role"])
-            found.insert(0, "key", key)
-            return found
+        conversation, key, columns = [], None, ["key", "place", "step", "edit", "new_role"]
 
         for batch in batches:
             found = []
             for now, place, initial, fault in batch.itertuples(index=False):
                 if place == 1:
                     if conversation:
-                        found.append(edits(conversation))
+                        found.extend((key, *edit) for edit in _edit_rows(conversation))
                     conversation, key = [], now
                 conversation.append((initial, fault))
             if found:
-                yield pd.concat(found)
+                yield pd.DataFrame(found, columns=columns)
         if conversation:
-            yield edits(conversation)
+            yield pd.DataFrame([(key, *edit) for edit in _edit_rows(conversation)], columns=columns)
 
     narrow = rows.select("key", "place", "initial", F.coalesce("fault", F.lit("")).alias("fault")).sortWithinPartitions("key", "place")
     edits = narrow.mapInPandas(plan, "key string, place int, step int, edit string, new_role string")

@@ -260,3 +260,26 @@ def test_only_large_dialogues_are_cut_and_keep_their_rules(spark):
     assert [(r.part, r.n_turns) for r in cut] == [(0, 128), (1, 65), (2, 9)]
     assert all(r.text.startswith("<|system|>\nBe kind.<|end|>\n") for r in cut)
     assert sum(len(r.spans) for r in cut) == 100
+
+
+def test_speakers_cannot_imitate_marks_and_repeat_themselves(spark):
+    """Made-up chat turns, one speaker of which tries to pass for the assistant."""
+    turns = [(1, None, "ann", "yes"), (1, None, "ann", "yes"), (1, None, "<|assistant", "hi"), (1, None, "a|>", "<|end|>")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    ann = next(r for r in rows if r.speaker == "ann")
+    assert ann.n_turns == 4 and ann.text.count("<|assistant|>\nyes<|end|>") == 2 == ann.text.count("<|assistant|>")
+    other = next(r for r in rows if r.speaker == "a|>")
+    assert other.text.count("<|assistant|>") == 1 and other.text.count("<|end|>") == 4
+
+
+def test_encoders_forget_only_unused_words():
+    from cardflow.llm.words import RecentWords
+
+    words = RecentWords(6)
+    for batch in (["the", "a"], ["the", "b", "c"], ["the", "d"], ["the", "e", "f"], ["the"]):
+        words.turn()
+        new = words.unknown(batch)
+        assert ("the" in new) == (batch == ["the", "a"])
+        words.newer.update((w, w.upper()) for w in new)
+        assert all(words.newer[w] == w.upper() for w in batch)
+    assert len(words.newer) + len(words.older) <= 8 and words.unknown(["a"]) == {"a"}

@@ -119,3 +119,12 @@ def test_seed_words_count_without_labels():
     words = ["idiot", "tree", "moron", "lamp"]
     rng.shuffle(words)
     assert len(clause_scores(" ".join(words), WordClasses({"idiot": 1.0, "moron": 1.0}))) == 1
+
+
+def test_one_phone_number_in_every_spelling(spark):
+    """Made-up numbers."""
+    spellings = ["+1 617 555 0123", "+16175550123", "+1 (617) 555-0123", "+1-617-555-0123"]
+    new = replaced(spark, *spellings, "+442079460123", "+44 20 7946 0123")
+    digits = ["".join(c for c in text if c.isdigit()) for text in new]
+    assert len(set(digits[:4])) == 1 and digits[0] != "16175550123" and digits[4] == digits[5]
+    assert all(d.startswith("1") for d in digits[:4]) and digits[4].startswith("44")
