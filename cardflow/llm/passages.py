@@ -184,21 +184,34 @@ def edits_along(a: np.ndarray, b: np.ndarray, spare: int) -> tuple[np.ndarray, n
     """For each number of first words of ``a`` the fewest edits to any start of
     ``b``, and the length of that start; up to where more than ``spare`` edits
     in excess of the best place are lost."""
-    line = np.arange(len(b) + 1)
-    row, edits, used, best = line, [0], [0], 0
+    both = min(len(a), len(b))
+    differ = a[:both] != b[:both]
+    same = int(differ.argmax()) if differ.any() else both  # a common start costs no edits
+    edits, used, best = [0] * (same + 1), list(range(same + 1)), same
+    a, b = a[same:], b[same:]
+    row = line = np.arange(len(b) + 1)
     for i, word in enumerate(a, 1):
         new = row + 1
         np.minimum(new[1:], row[:-1] + (b != word), out=new[1:])
         row = np.minimum.accumulate(new - line) + line
-        used.append(int(row.argmin()))
-        edits.append(int(row[used[-1]]))
-        score = i - EDIT * edits[-1]
+        least = int(row.argmin())
+        used.append(same + least)
+        edits.append(int(row[least]))
+        score = same + i - EDIT * edits[-1]
         best = max(best, score)
         if score < best - EDIT * (spare + 1):
             break
     return np.array(edits), np.array(used)
 
 
+def may_be_alike(a: np.ndarray, b: np.ndarray, least_words: int, similarity: float) -> bool:
+    """Whether two texts share as many pairs of neighbouring words as passages of
+    ``least_words`` and ``similarity`` in them must: an edit breaks two pairs."""
+    pairs = [x[:-1].astype(np.uint64) << np.uint64(32) | x[1:] for x in (a, b)]
+    held = set(pairs[1].tolist())
+    return sum(pair in held for pair in pairs[0].tolist()) >= least_words * (2 * similarity - 1) - 1 - 1e-9
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     """The number of word edits between two texts.
 
@@ -273,18 +286,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = pairs.where("size(matches) > 1 or matches[0].reach > 0")
 
     @F.pandas_udf(SPANS)
-    def chained(lists: pd.Series) -> pd.Series:
+    def chained(pos: pd.Series, source: pd.Series, reach: pd.Series, source_reach: pd.Series) -> pd.Series:
         # Ends of a passage may hold no seed, and edits may remove some within.
         # A wide key stands for a line of matches from its first seed to its last.
         out, steps = [], least_words // STEP + 1
-        for matches in lists:
-            m = np.array([(m["pos"], m["source_pos"], m["reach"], m["source_reach"]) for m in matches])
+        for columns in zip(pos, source, reach, source_reach):
+            m = np.column_stack(columns)
             line = np.unique(np.concatenate([m[:, :2] + m[:, 2:] * step // steps for step in range(steps + 1)] if m[:, 2].any() else [m[:, :2]]), axis=0)
             out.append([dict(zip(("start", "end", "source_start", "source_end"), c)) for c in chain_matches(thinned(line))
                         if c[1] - c[0] > SEED_WORDS])
         return pd.Series(out, dtype=object)
 
-    chains = stored(pairs.select("id", "source_id", F.inline(chained("matches"))), "chains")
+    chains = stored(pairs.select("id", "source_id", F.inline(chained("matches.pos", "matches.source_pos", "matches.reach", "matches.source_reach"))), "chains")
 
     own = chains.select("id", F.col("start").alias("low"), F.col("end").alias("high"))
     sources = chains.select(F.col("source_id").alias("id"), F.col("source_start").alias("low"), F.col("source_end").alias("high"))
@@ -305,6 +318,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         out, spare = [], int(least_words * (1 - similarity) + 1e-9)
         for (a0, a1, b0, b1), x, y in zip(chain.itertuples(index=False), words, source_words):
             x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            if not may_be_alike(x, y, least_words, similarity):
+                out.append((a0, a1, b0, b1, 0.0))
+                continue
             i0, j0 = min(a0, least_words), min(b0, least_words)
             i1, j1 = i0 + a1 - a0, j0 + b1 - b0
             (lost, back), (more, on) = edits_along(x[:i0][::-1], y[:j0][::-1], spare), edits_along(x[i1:], y[j1:], spare)
