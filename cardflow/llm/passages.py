@@ -218,8 +218,11 @@ def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
     One column of the usual table is held as two long integers, whose bits say
     where it rises and where it falls (Myers 1999).
     """
-    if len(a) == len(b) and (a == b).all():
-        return 0
+    for _ in range(2):  # a common start, then a common end, costs no edits
+        both = min(len(a), len(b))
+        differ = a[:both] != b[:both]
+        same = int(differ.argmax()) if differ.any() else both
+        a, b = a[same:][::-1], b[same:][::-1]
     if not len(a) or not len(b):
         return max(len(a), len(b))
     places: dict[int, int] = {}
@@ -293,8 +296,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for columns in zip(pos, source, reach, source_reach):
             m = np.column_stack(columns)
             line = np.unique(np.concatenate([m[:, :2] + m[:, 2:] * step // steps for step in range(steps + 1)] if m[:, 2].any() else [m[:, :2]]), axis=0)
-            out.append([dict(zip(("start", "end", "source_start", "source_end"), c)) for c in chain_matches(thinned(line))
-                        if c[1] - c[0] > SEED_WORDS])
+            kept, long = [], []
+            for c in chain_matches(thinned(line)):  # the best first; what lies within a longer passage of both texts adds none
+                if c[1] - c[0] > SEED_WORDS and not any(p[0] <= c[0] and c[1] <= p[1] for p in long):
+                    kept.append(dict(zip(("start", "end", "source_start", "source_end"), c)))
+                    if c[1] - c[0] >= least_words:
+                        long.append(c)
+            out.append(kept)
         return pd.Series(out, dtype=object)
 
     chains = stored(pairs.select("id", "source_id", F.inline(chained("matches.pos", "matches.source_pos", "matches.reach", "matches.source_reach"))), "chains")
