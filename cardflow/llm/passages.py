@@ -26,6 +26,7 @@ from cardflow.session import run_dir
 
 SEED_WORDS = 5
 SAMPLE = 2  # one seed in so many is selected, by its own words alone
+REPEAT = 16  # words within which the same seed again continues a run of repeated words
 STEP = 12  # words between the matches that stand for a longer run of them
 GAP = 0.1  # cost of each word that a chain skips in either text
 EDIT = 4  # words that must agree for each edit when a passage grows past its chain
@@ -41,6 +42,29 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint32, len(words))
 
 
+def numbered(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Keys (hashes at ascending positions) that also tell how often the same
+    words came just before.  Within a run of repeated words they then match the
+    run of another text step by step, not all its one first place."""
+    order = np.argsort(keys, kind="stable")
+    again = (np.diff(keys[order]) == 0) & (np.diff(at[order]) <= REPEAT)
+    if not again.any():
+        return keys
+    places = np.arange(len(keys))
+    count = places - np.maximum.accumulate(np.where(np.concatenate([[False], again]), 0, places))
+    out = keys.copy()
+    out[order] ^= (count.astype(np.uint64) * np.uint64(BASE)).view(np.int64)
+    return out
+
+
+def first_places(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Marks one place of each key, its first in the text."""
+    order = np.lexsort((at, keys))
+    out = np.ones(len(keys), bool)
+    out[order[1:]] = np.diff(keys[order]) != 0
+    return out
+
+
 def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the selected seeds.  Their neighbours have no say,
     so edits around a seed do not hide it.  Seeds that repeat a word are all
@@ -55,7 +79,7 @@ def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for j in range(k):
             repeats |= codes[k:n + k] == codes[j:n + j]
     at = np.flatnonzero(repeats | (hashes % np.uint64(SAMPLE) == 0))
-    return at, hashes[at].view(np.int64)
+    return at, numbered(hashes[at].view(np.int64), at)
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -97,7 +121,7 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, pla
     starts = np.flatnonzero(alone[last + 1:last + 1 + len(windows)] == alone[:len(windows)])
     before, after = np.searchsorted(shared, starts, "right"), np.searchsorted(shared, starts + last) + 1
     starts = starts[lines[before] != lines[after]]
-    keys, found_at, reaches = [windows[starts]], [starts], [np.full(len(starts), last)]
+    keys, found_at, reaches = [numbered(windows[starts], starts)], [starts], [np.full(len(starts), last)]
     at, hashes = at[held], hashes[held].view(np.uint64)
     none = np.uint64(2**64 - 1)
     line = np.full(len(codes) + least_words, none)
@@ -260,7 +284,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def rows(found: list[tuple]) -> pd.DataFrame:
         ids = np.repeat([i for i, *_ in found], [len(k) for _, k, _, _ in found])
-        return pd.DataFrame({"id": ids} | {name: np.concatenate([f[n] for f in found]) for n, name in enumerate(("key", "pos", "reach"), 1)})
+        columns = {name: np.concatenate([f[n] for f in found]) for n, name in enumerate(("key", "pos", "reach"), 1)}
+        return pd.DataFrame({"id": ids} | columns | {"first": np.concatenate([first_places(f[1], f[2]) for f in found])})
 
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -274,16 +299,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield rows([(i, *passage_keys(word_codes(t), *shared, least_words)) for i, t, *shared in batch.iloc[low:low + 200].itertuples(index=False)])
 
     def with_first_holder(keys: DataFrame) -> DataFrame:
-        # Without nulls both uses of the keys have one plan and share one shuffle.
+        # Without nulls, and with all columns kept, both uses of the keys have one plan and share one shuffle.
+        # Numbers alone are gathered by hash, without sorting all keys.
         keys = keys.dropna().repartition("key")
         first = keys.groupBy(F.col("key").alias("_key")).agg(
-            F.min(F.struct("id", "pos", "reach")).alias("source"), F.max("id").alias("_top")).where("source.id < _top")
-        return keys.join(first, F.col("key") == F.col("_key")).select("id", "pos", "reach", "source")
+            F.min("id").alias("_source"), F.max("id").alias("_top"),
+            F.expr("min_by(shiftleft(bigint(pos), 32) + reach, id) filter (where first)").alias("_place")).where("_source < _top")
+        source = F.struct(F.col("_source").alias("id"), F.shiftright("_place", 32).cast("int").alias("pos"),
+                          F.col("_place").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("reach"))
+        return keys.join(first.hint("shuffle_hash"), F.col("key") == F.col("_key")).select("id", "pos", "reach", source.alias("source"), "first")
 
-    form = "id long, key long, pos int, reach int"
+    form = "id long, key long, pos int, reach int, first boolean"
     short = stored(with_first_holder(texts.mapInPandas(seeds, form)), "seeds")
     shared = short.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", F.col("source.id").alias("source"), F.col("source.pos").alias("place")))).alias("seeds"))
-    long = with_first_holder(texts.join(shared, "id").select("id", "text", "seeds.pos", "seeds.source", "seeds.place").mapInPandas(wide, form))
+    seeded = texts.join(shared, "id").select("id", "text", "seeds.pos", "seeds.source", "seeds.place")
+    long = with_first_holder(stored(seeded.mapInPandas(wide, form), "wide"))
     pairs = short.union(long).where("id <> source.id").groupBy("id", F.col("source.id").alias("source_id")).agg(F.collect_list(F.struct(
         "pos", "reach", F.col("source.pos").alias("source_pos"), F.col("source.reach").alias("source_reach"))).alias("matches"))
     pairs = pairs.where("size(matches) > 1 or matches[0].reach > 0")
@@ -294,8 +324,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         # A wide key stands for a line of matches from its first seed to its last.
         out, steps = [], least_words // STEP + 1
         for columns in zip(pos, source, reach, source_reach):
-            m = np.column_stack(columns)
-            line = np.unique(np.concatenate([m[:, :2] + m[:, 2:] * step // steps for step in range(steps + 1)] if m[:, 2].any() else [m[:, :2]]), axis=0)
+            m = np.column_stack(columns).astype(np.int64)
+            far = m[m[:, 2] > 0]
+            line = np.concatenate([m[:, :2], *(far[:, :2] + far[:, 2:] * step // steps for step in range(1, steps + 1))])
+            line = np.unique(line[:, 0] << 32 | line[:, 1])
+            line = np.column_stack([line >> 32, line & 0xFFFFFFFF])
             kept, long = [], []
             for c in chain_matches(thinned(line)):  # the best first; what lies within a longer passage of both texts adds none
                 if c[1] - c[0] > SEED_WORDS and not any(p[0] <= c[0] and c[1] <= p[1] for p in long):
@@ -352,6 +385,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     theirs = slices.select(F.col("id").alias("_sid"), F.col("low").alias("_slow"), F.col("high").alias("_shigh"), F.col("words").alias("y"))
     both = chains.join(mine, (F.col("id") == F.col("_id")) & (F.col("start") == F.col("_low")) & (F.col("end") == F.col("_high")))
     both = both.join(theirs, (F.col("source_id") == F.col("_sid")) & (F.col("source_start") == F.col("_slow")) & (F.col("source_end") == F.col("_shigh")))
-    aligned = both.select("id", "source_id", align(F.struct("start", "end", "source_start", "source_end"), "x", "y").alias("a"))
+    # Called non-deterministic, the alignment runs once a row, not again for the filter on its result.
+    aligned = both.select("id", "source_id", align.asNondeterministic()(F.struct("start", "end", "source_start", "source_end"), "x", "y").alias("a"))
     kept = aligned.where((F.col("a.similarity") >= similarity - 1e-9) & (F.col("a.end") - F.col("a.start") >= least_words))
     return kept.select(F.col("id").alias(id_col), "a.start", "a.end", "source_id", "a.source_start", "a.source_end", "a.similarity")

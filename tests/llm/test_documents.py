@@ -200,6 +200,16 @@ def test_a_passage_whose_parts_stand_in_earlier_documents(spark):
         assert (found.start, found.end, found.source_start, found.similarity) == (10, 10 + size, 40, 1.0)
 
 
+def test_runs_of_repeated_words_make_one_passage(spark):
+    """Made-up texts of one or two words, each in a run longer than a passage."""
+    rng = random.Random(4)
+    texts = [["again"] * 400 + prose(rng, 20), prose(rng, 30) + ["again"] * 300, ["no", "yes"] * 100, prose(rng, 10) + ["no", "yes"] * 90]
+    docs = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(texts)], DOCS)
+    rows = sorted((r.doc_id, r.source_id, r.start, r.end) for r in repeated_passages(docs).collect())
+    assert rows == [(1, 0, 30, 330), (3, 2, 10, 190)]
+    assert repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_most_reworded_passages_are_found(spark):
     rng = random.Random(5)
     texts, n = {}, 100
