@@ -14,7 +14,7 @@ stretches are aligned word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +28,7 @@ SEED_WORDS = 5
 SAMPLE = 2  # one seed in so many is selected, by its own words alone
 REPEAT = 16  # words within which the same seed again continues a run of repeated words
 STEP = 12  # words between the matches that stand for a longer run of them
+TOGETHER = 300_000  # characters of text whose seeds are taken in one go
 GAP = 0.1  # cost of each word that a chain skips in either text
 EDIT = 4  # words that must agree for each edit when a passage grows past its chain
 
@@ -57,28 +58,30 @@ def numbered(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def first_places(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Marks one place of each key, its first in the text."""
-    order = np.lexsort((at, keys))
-    out = np.ones(len(keys), bool)
-    out[order[1:]] = np.diff(keys[order]) != 0
-    return out
+def laid_out(texts: Iterable[str | None], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Many texts as one line of word codes, with ``gap`` empty places after each:
+    the codes, where each text starts, and how many of its words are left at each place."""
+    codes = [word_codes(text) for text in texts]
+    sizes = np.array([len(c) for c in codes])
+    starts = np.cumsum(sizes + gap) - sizes - gap
+    line = np.zeros(int((sizes + gap).sum()), np.uint32)
+    for start, some in zip(starts.tolist(), codes):
+        line[start:start + len(some)] = some
+    return line, starts, np.repeat(starts + sizes, sizes + gap) - np.arange(len(line))
 
 
-def select_seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def select_seeds(codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the selected seeds.  Their neighbours have no say,
     so edits around a seed do not hide it.  Seeds that repeat a word are all
     selected, as a text of few words may have no others."""
-    n = len(codes) - SEED_WORDS + 1
-    if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+    n = max(0, len(codes) - SEED_WORDS + 1)
     hashes, repeats = np.zeros(n, np.uint64), np.zeros(n, bool)
     for k in range(SEED_WORDS):
         hashes = (hashes ^ codes[k:n + k]) * np.uint64(BASE)
         hashes ^= hashes >> np.uint64(29)
         for j in range(k):
             repeats |= codes[k:n + k] == codes[j:n + j]
-    at = np.flatnonzero(repeats | (hashes % np.uint64(SAMPLE) == 0))
+    at = np.flatnonzero((repeats | (hashes % np.uint64(SAMPLE) == 0)) & (left[:n] >= SEED_WORDS))
     return at, numbered(hashes[at].view(np.int64), at)
 
 
@@ -94,7 +97,7 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return ((sums[size:] - sums[:-size]) * scale).view(np.int64)
 
 
-def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, places: np.ndarray,
+def passage_keys(codes: np.ndarray, left: np.ndarray, shared: np.ndarray, sources: np.ndarray, places: np.ndarray,
                  least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys as wide as a passage: hashes, positions and the distance to the last
     seed of each.
@@ -104,10 +107,12 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, pla
     stands nowhere else.  Seeds first held by one document, about as far apart
     there, already chain with it; keys are made only where that changes.
     """
-    at, hashes = select_seeds(codes)
-    shared, once = np.unique(shared, return_index=True)
-    sources, shifts, slack = sources[once], places[once] - shared, least_words // 5
-    held = np.isin(at, shared)
+    at, hashes = select_seeds(codes, left)
+    held, slack = np.isin(at, shared), least_words // 5
+    ends = np.flatnonzero(left == 0)  # each end of a text parts the seeds before it from those after
+    sources, shifts = np.concatenate([sources, np.zeros_like(ends)]), np.concatenate([places - shared, np.full_like(ends, 1 << 40)])
+    shared, once = np.unique(np.concatenate([shared, ends]), return_index=True)
+    sources, shifts = sources[once], shifts[once]
 
     def apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return (sources[one] != sources[other]) | (np.abs(shifts[one] - shifts[other]) > slack)
@@ -118,7 +123,7 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, pla
     alone = np.zeros(len(codes) + 1, np.int64)
     alone[at[~held] + 1] = 1
     alone = np.cumsum(alone)
-    starts = np.flatnonzero(alone[last + 1:last + 1 + len(windows)] == alone[:len(windows)])
+    starts = np.flatnonzero((alone[last + 1:last + 1 + len(windows)] == alone[:len(windows)]) & (left[:len(windows)] >= least_words))
     before, after = np.searchsorted(shared, starts, "right"), np.searchsorted(shared, starts + last) + 1
     starts = starts[lines[before] != lines[after]]
     keys, found_at, reaches = [numbered(windows[starts], starts)], [starts], [np.full(len(starts), last)]
@@ -133,7 +138,7 @@ def passage_keys(codes: np.ndarray, shared: np.ndarray, sources: np.ndarray, pla
         reach = ahead.argmin(axis=1)
         other = ahead[np.arange(len(at)), reach]
         found = np.flatnonzero(other != none)
-        found = found[apart(found, np.searchsorted(shared, at[found] + reach[found] + low))]
+        found = found[apart(np.searchsorted(shared, at[found]), np.searchsorted(shared, at[found] + reach[found] + low))]
         keys.append(((hashes * np.uint64(BASE) ^ other) * np.uint64(BASE))[found].view(np.int64))
         found_at.append(at[found])
         reaches.append(reach[found] + low)
@@ -282,21 +287,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         found.write.parquet(f"{folder}/{name}")
         return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
-    def rows(found: list[tuple]) -> pd.DataFrame:
-        ids = np.repeat([i for i, *_ in found], [len(k) for _, k, _, _ in found])
-        columns = {name: np.concatenate([f[n] for f in found]) for n, name in enumerate(("key", "pos", "reach"), 1)}
-        return pd.DataFrame({"id": ids} | columns | {"first": np.concatenate([first_places(f[1], f[2]) for f in found])})
+    gap = max(least_words, REPEAT)
 
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for low in range(0, len(batch), 1000):
-                found = [(i, *select_seeds(word_codes(t))) for i, t in batch.iloc[low:low + 1000].itertuples(index=False)]
-                yield rows([(i, hashes, at, np.zeros_like(at)) for i, at, hashes in found])
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // TOGETHER):
+                yield part
+
+    def rows(ids: pd.Series, starts: np.ndarray, keys: np.ndarray, at: np.ndarray, reach: np.ndarray) -> pd.DataFrame:
+        text = np.searchsorted(starts, at, "right") - 1
+        order, first = np.lexsort((at, keys)), np.ones(len(keys), bool)  # marks the first place of each key in a text
+        first[order[1:]] = (np.diff(keys[order]) != 0) | (np.diff(text[order]) != 0)
+        return pd.DataFrame({"id": ids.to_numpy()[text], "key": keys, "pos": at - starts[text], "reach": reach, "first": first})
+
+    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts(batches):
+            codes, starts, left = laid_out(part["text"], gap)
+            at, hashes = select_seeds(codes, left)
+            yield rows(part["id"], starts, hashes, at, np.zeros_like(at))
 
     def wide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for low in range(0, len(batch), 200):
-                yield rows([(i, *passage_keys(word_codes(t), *shared, least_words)) for i, t, *shared in batch.iloc[low:low + 200].itertuples(index=False)])
+        for part in parts(batches):
+            codes, starts, left = laid_out(part["text"], gap)
+            pos, sources, places = (np.concatenate(part[name].to_list()).astype(np.int64) for name in ("pos", "source", "place"))
+            start = np.repeat(starts, part["pos"].str.len())
+            own = left[start] - pos >= SEED_WORDS  # rows that repeat an id may have shorter texts
+            keys, at, reach = passage_keys(codes, left, (start + pos)[own], sources[own], (start + places)[own], least_words)
+            yield rows(part["id"], starts, keys, at, reach)
 
     def with_first_holder(keys: DataFrame) -> DataFrame:
         # Without nulls, and with all columns kept, both uses of the keys have one plan and share one shuffle.
