@@ -1,8 +1,9 @@
 """Toxicity as a weighted pattern grammar over clauses.
 
-Four small transducers read the word classes of a clause: insults and threats
-write their weight, a target raises it, negation and reported speech lower it.
-They are composed into one table, so a clause is scored in a single pass.
+Five small transducers read the word classes of a clause: insults and threats
+write their weight, a target before or after them raises it, negation and
+reported speech lower it.  They are composed into one table, so a clause is
+scored in a single pass.
 Insulting words are learned from labelled documents, as whole words and as
 word beginnings, which also covers languages without a word list here.
 """
@@ -35,30 +36,41 @@ PREFIX_LENGTHS = (5, 6, 7, 8)
 
 @dataclass(frozen=True)
 class Transducer:
-    """Arcs (state, word class) -> (next state, factor); others stay, factor 1."""
+    """Arcs (state, word class) -> (next state, output); on others it stays and
+    gives ``other``: 0 where outputs are weights, 1 where they are factors."""
 
     arcs: dict[tuple[int, str], tuple[int, float]]
+    other: float = 1.0
     states: int = 2
 
+    def step(self, state: int, kind: str) -> tuple[int, float]:
+        return self.arcs.get((state, kind), (state, self.other))
 
-# An insult in a clause aimed at somebody counts more, a negated or reported one less.
-TARGETED = Transducer({(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), (1, THREAT): (1, 2.0), (0, THREAT): (0, 0.25)})
-NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, INSULT): (0, 0.4), (1, THREAT): (0, 0.2)})
-REPORTED = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.4)})
 
+# These write weights.  A threat without a target weighs little; one that follows adds the rest.
+INSULTED = Transducer({(0, INSULT): (0, 1.0)}, other=0.0, states=1)
+THREATENED = Transducer({(0, THREAT): (1, 0.25), (1, THREAT): (1, 0.25), (1, TARGET): (0, 1.75)}, other=0.0)
+# These change what the others write.  Only the first target of a clause can complete a threat before it.
+TARGETED = Transducer({(0, TARGET): (1, 1.0), (1, TARGET): (1, 0.0), (1, INSULT): (1, 1.5), (1, THREAT): (1, 8.0)})
+NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, INSULT): (0, 0.4), (1, THREAT): (2, 0.2),
+                      (2, TARGET): (0, 0.2), (2, NEGATION): (1, 1.0), (2, THREAT): (0, 1.0)}, states=3)
+REPORTED = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.4), (1, TARGET): (1, 0.4)})
 
-def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], float]]:
-    """The product of transducers that read the same words: factors multiply."""
-    table = {}
+
+def compose(writers: list[Transducer], changers: list[Transducer]) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], float]]:
+    """The product of transducers that read the same words: weights add up and
+    are multiplied by all factors."""
+    table, parts = {}, writers + changers
     for state in product(*(range(p.states) for p in parts)):
         for kind in (INSULT, THREAT, TARGET, NEGATION, REPORT):
-            steps = [p.arcs.get((s, kind), (s, 1.0)) for p, s in zip(parts, state)]
-            table[state, kind] = (tuple(s for s, _ in steps), float(np.prod([f for _, f in steps])))
+            steps = [p.step(s, kind) for p, s in zip(parts, state)]
+            outputs = [out for _, out in steps]
+            table[state, kind] = (tuple(s for s, _ in steps), float(sum(outputs[:len(writers)]) * np.prod(outputs[len(writers):])))
     return table
 
 
-GRAMMAR = compose(TARGETED, NEGATED, REPORTED)
-START = (0, 0, 0)
+GRAMMAR = compose([INSULTED, THREATENED], [TARGETED, NEGATED, REPORTED])
+START = (0, 0, 0, 0, 0)
 
 
 def _stem(token: str) -> str:
@@ -92,9 +104,8 @@ def clause_scores(text: str | None, classes: WordClasses) -> list[float]:
     for found in filter(None, map(classes.__getitem__, (text or "").lower().replace("\n", " . ").split())):
         kind, weight, ends = found
         if kind:
-            state, factor = GRAMMAR[state, kind]
-            if kind in (INSULT, THREAT):
-                total += weight * factor
+            state, output = GRAMMAR[state, kind]
+            total += weight * output
         if ends:
             if total:
                 out.append(total)
@@ -153,7 +164,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     ``max_rows`` labelled documents.
 
     Terms are counted on one half of them and clause scores are weighted on
-    the other, so terms that fit by chance get no credit.  Without labelled
+    the other, so terms that fit by chance get no credit.  The model keeps the
+    5,000 strongest terms of that sample.  Without labelled
     documents the seed words count and every score is low.
     """
     sample = labelled_sample(docs, labels, label_col, id_col, text_col, max_rows).select(

@@ -111,7 +111,14 @@ def test_context_changes_the_weight_of_an_insult():
         "What an idiot.", "You idiot.", "You are not an idiot.", "She said you idiot."))
     assert aimed > plain > denied and aimed > told
     assert clause_scores("Nice day. Thank you!", classes) == [] == clause_scores(None, classes)
-    assert clause_scores("I will kill you.", classes)[0] < clause_scores("You, I will kill.", classes)[0]
+
+
+def test_a_target_counts_before_and_after_a_threat():
+    """Made-up threats."""
+    after, before, none, denied, denied_before, told, twice = (sum(clause_scores(t, WordClasses({}))) for t in (
+        "I will kill you.", "You, I will kill.", "Kill the lights.", "I will not kill you.", "You I will not kill.", "He wrote I will kill you", "I will kill you and you."))
+    assert after == before == twice == 2.0 and none == 0.25
+    assert denied == pytest.approx(denied_before) == pytest.approx(0.4) and told == pytest.approx(0.8)
 
 
 def test_seed_words_count_without_labels():
