@@ -46,7 +46,7 @@ def publish_gold(spark: SparkSession, gold: DataFrame, path: str, name: str,
     ``name`` at it.  Republishing writes a new version and swaps the table's
     location, so readers see the old or the new table, never a mix."""
     table = VersionedTable(spark, path)
-    location = table.commit(gold, files=1, sort_by=list(keys))
+    location = table.commit(gold, sort_by=list(keys))
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")

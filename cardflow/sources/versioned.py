@@ -53,19 +53,26 @@ class VersionedTable:
     def commit(self, df: DataFrame, tag: str | None = None, files: int | None = None,
                sort_by: list[str] | None = None) -> str | None:
         """Write ``df`` as the next version; returns its path, or None when a
-        version with ``tag`` already exists."""
+        version with ``tag`` already exists.
+
+        With ``sort_by``, each file holds a range of these columns, and Parquet
+        files carry Bloom filters on them, so looking up one key reads few row
+        groups.  Without ``files``, adaptive execution joins small ranges into
+        files of its advisory partition size.
+        """
         if tag is not None and self.has_tag(tag):
             return None
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         name = f"v{number:010d}" + (f"-{tag}" if tag is not None else "")
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        out = df
+        out, options = df, {}
         if sort_by:
-            out = out.repartitionByRange(files or 1, *sort_by).sortWithinPartitions(*sort_by)
+            out = out.repartitionByRange(*([files] if files else []), *sort_by).sortWithinPartitions(*sort_by)
+            options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in sort_by}
         elif files:
             out = out.coalesce(files)
-        out.write.format(self.fmt).save(staging)
+        out.write.format(self.fmt).options(**options).save(staging)
         target = f"{self.path}/{name}"
         if not fs.rename(self.spark, staging, target):
             raise RuntimeError(f"could not commit {target}")

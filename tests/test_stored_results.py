@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from cardflow.operators.reports import fraud_loss_by
 from cardflow.operators.silver import fraud_rows, routed_rows, with_event_time
 from cardflow.plans import gold, serving, streams, volume
 from cardflow.plans.common import feed_silver
+from cardflow.sources.versioned import VersionedTable
 from cardflow.streaming.reports import purchases_after_fraud_stream
 
 BY_CARD = "User int, Card int, amount double, cases long"
@@ -85,3 +87,16 @@ def test_exactly_a_day_after(spark):
     one = lambda i, seconds: spark.createDataFrame([(i, 7, 0, at + dt.timedelta(seconds=seconds), 1.0)], "msg_id long, User int, Card int, enqueued_at timestamp, Amount_USD double")
     safe = one(2, 86_400).union(one(3, 86_401)).union(one(4, 0)).union(one(5, -1)).union(one(6, 1))
     assert sorted((r.safe_msg_id, r.seconds_after) for r in purchases_after_fraud_stream(one(1, 0), safe).collect()) == [(2, 86_400.0), (6, 1.0)]
+
+
+def test_a_key_lookup_reads_few_files_of_a_sorted_table(spark, tmp_path):
+    """Made-up cards: neither column's range tells which file holds a card."""
+    cards = spark.range(100_000).select((F.col("id") % 1000).alias("User"), F.xxhash64("id").alias("Card"))
+    path = VersionedTable(spark, str(tmp_path)).commit(cards, files=5, sort_by=["User", "Card"])
+    files = sorted(tmp_path.glob("v*/*.parquet"))
+    wanted = cards.where("User = 77").first().Card
+    without = [duckdb.sql(f"SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe('{f}', 'Card', {wanted})").fetchall()[0][0] for f in files]
+    assert len(files) == 5 and sum(not w for w in without) <= 2
+    holds = [spark.read.parquet(str(f)).where(F.col("Card") == wanted).count() for f in files]
+    assert sum(holds) == 1 and not without[holds.index(1)]
+    assert spark.read.parquet(path).count() == 100_000
