@@ -115,19 +115,22 @@ def card_history_features(spark: SparkSession, root: str) -> DataFrame:
 
     Every row enters its card's history when it arrives and leaves the 24-hour
     count a day later, so both counts are running totals.  They run within one
-    card and day and start from the totals of the days before.
+    card and day and start from the totals of the days before; a merchant's first
+    visit is looked up by day as well.  The tables of days can be nearly as long as
+    the feed, whatever size is estimated for them, so they are merged, not broadcast.
     """
     fields = ("User", "Card", "merchant_name", "Amount_USD", "is_fraud")
     feed = routed_rows(feed_silver(spark, root, keep=("msg_id", "enqueued_at"), fields=fields)).where(
         F.col("User").isNotNull() & F.col("Card").isNotNull())
     rows = feed.select("msg_id", "User", "Card", "is_fraud", "merchant_name", round_money(F.col("Amount_USD")).alias("usd"),
                        F.unix_micros("enqueued_at").alias("at"))
-    firsts = rows.where(F.col("merchant_name").isNotNull()).groupBy("User", "Card", "merchant_name").agg(F.min("at").alias("first_at"))
-    rows = join_spread(rows, firsts, ["User", "Card", "merchant_name"], ["msg_id"], how="left").withColumn(
-        "known_merchant", F.col("first_at") < F.col("at"))
 
     day = DAY * 1_000_000
-    payload = ("msg_id", "is_fraud", "usd", "known_merchant")
+    merchant = ("User", "Card", "merchant_name")
+    visits = rows.where(F.col("merchant_name").isNotNull()).groupBy(*merchant, F.floor(F.col("at") / day).alias("day")).agg(
+        F.min("at").alias("first_at")).withColumn("first_at", F.min("first_at").over(Window.partitionBy(*merchant)))
+
+    payload = ("msg_id", "is_fraud", "merchant_name", "usd")
     events = rows.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("arrives")).select(
         "User", "Card", "arrives", F.when(F.col("arrives"), F.col("at")).otherwise(F.col("at") + day).alias("time"),
         *(F.when(F.col("arrives"), F.col(c)).alias(c) for c in payload)).withColumn("day", F.floor(F.col("time") / day))
@@ -139,7 +142,7 @@ def card_history_features(spark: SparkSession, root: str) -> DataFrame:
     days = days.select("User", "Card", "day", *(merge(name).over(before).alias(f"{name}_before") for name, merge in merged.items()))
     earlier = Window.partitionBy("User", "Card", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
     running = events.select("*", *(total.over(earlier).alias(name) for name, total in totals.items())).where("arrives")
-    found = running.join(days, ["User", "Card", "day"])
+    found = running.join(days.hint("merge"), ["User", "Card", "day"]).join(visits.hint("merge"), [*merchant, "day"], "left")
 
     def both(name: str):
         return F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"{name}_before"), F.lit(0))
@@ -147,7 +150,8 @@ def card_history_features(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "msg_id", "User", "Card", "is_fraud", both("came").alias("prior_txns"), (both("came") - both("left")).alias("prior_txns_24h"),
         ((F.col("time") - F.coalesce("latest", "latest_before")) / 1e6).alias("seconds_since_prev"),
-        F.when(F.coalesce("spent", "spent_before").isNotNull(), both("spent")).cast("double").alias("prior_usd"), "known_merchant")
+        F.when(F.coalesce("spent", "spent_before").isNotNull(), both("spent")).cast("double").alias("prior_usd"),
+        (F.col("first_at") < F.col("time")).alias("known_merchant"))
 
 
 def fraud_rule_scorecard(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ parse each raw row once."""
 
 import pytest
 
-from cardflow.plans import feed, gold, layers, quality, rates, volume
+from cardflow.plans import feed, gold, investigation, layers, quality, rates, volume
 
 BATCH_JOBS = [
     gold.fraud_by_card, gold.fraud_by_card_vnd, gold.top_merchants_by_fraud_loss,
@@ -55,3 +55,8 @@ def test_gold_over_a_silver_table_reads_two_columns(spark, sf01, capsys):
     fraud = spark.read.schema(SILVER_SCHEMA).parquet(f"{target}/silver/route=fraud")
     plan = plan_of(fraud_by_card(fraud), capsys)
     assert "ReadSchema: struct<Card:int,Amount_USD:double>" in plan
+
+
+@pytest.mark.parametrize("job", [investigation.card_history_features, feed.card_amount_outliers], ids=lambda j: j.__name__)
+def test_tables_of_keys_as_long_as_the_feed_are_not_broadcast(spark, sf01, capsys, job):
+    assert "BroadcastExchange" not in plan_of(job(spark, sf01), capsys)
