@@ -19,11 +19,15 @@ def undelivered_records(records: DataFrame, messages: DataFrame) -> DataFrame:
     fewer times than the files: the first record of each such content, in_files and
     in_feed.
 
-    Both sides meet in one aggregation over digests, so no text is shuffled.
+    Both sides meet in one aggregation over digests, so no text is shuffled.  A
+    generator makes the digests: the filter on them then stays above it, where as a
+    plain projection Catalyst would push the filter, and with it another encoding of
+    the whole record for each use of its text, down into the scan and its joins.
     """
     place = F.struct("file_name", "line_no")
-    exported = records.select(content(F.col("body")).alias("content"), place.alias("place"))
-    sent = messages.select(content(F.col("body")).alias("content"), F.lit(None).cast(exported.schema["place"].dataType).alias("place"))
+    digest = F.explode(F.array(content(F.col("body")))).alias("content")
+    exported = records.select(digest, place.alias("place"))
+    sent = messages.select(digest, F.lit(None).cast(exported.schema["place"].dataType).alias("place"))
     counts = exported.union(sent).where("content is not null").groupBy("content").agg(
         F.min("place").alias("first"), F.count("place").alias("in_files"), F.count_if(F.col("place").isNull()).alias("in_feed"))
     return counts.where("in_feed < in_files").select("first.file_name", "first.line_no", "in_files", "in_feed")

@@ -15,12 +15,14 @@ from cardflow.session import run_dir
 from cardflow.sources.tables import read_csv_lines, read_rates
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, spread: int | None = None) -> DataFrame:
     """Data records of export files with their file's header cells.
 
     A file's first line is its header.  Headers are found by a partial
     aggregation (one row per file) and joined back, so lines never shuffle
-    to sort by file; blank lines are skipped.
+    to sort by file; blank lines are skipped.  ``spread`` deals the lines out to so
+    many tasks before they are split into cells, for callers that do much work on
+    each record: lines are short, so a task of usual size in bytes holds very many.
     """
     clean = lines.select("file_name", "line_no", strip_line(F.col("line")).alias("line"))
     headers = clean.groupBy("file_name").agg(
@@ -33,6 +35,8 @@ def csv_records(lines: DataFrame) -> DataFrame:
     records = clean.join(headers, "file_name").where(
         (F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line"))
     )
+    if spread:
+        records = records.repartition(spread, "file_name", "line_no")
     return records.select("file_name", "line_no", "header", csv_cells(F.col("line")).alias("cells"))
 
 

@@ -25,10 +25,10 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     return named_cells(csv_records(read_csv_lines(spark, root)))
 
 
-def json_encode(spark: SparkSession, root: str) -> DataFrame:
+def json_encode(spark: SparkSession, root: str, spread: int | None = None) -> DataFrame:
     """Each export-file record as one JSON object of strings, as the producer
     sends it: a missing cell is null, cells beyond the header are kept."""
-    records = csv_records(read_csv_lines(spark, root))
+    records = csv_records(read_csv_lines(spark, root), spread)
     return records.select("file_name", "line_no", record_json(F.col("header"), F.col("cells")).alias("body"))
 
 

@@ -3,6 +3,7 @@ parse each raw row once."""
 
 import pytest
 
+from cardflow.operators.delivery import undelivered_records
 from cardflow.plans import feed, gold, investigation, layers, quality, rates, volume
 
 BATCH_JOBS = [
@@ -60,3 +61,10 @@ def test_gold_over_a_silver_table_reads_two_columns(spark, sf01, capsys):
 @pytest.mark.parametrize("job", [investigation.card_history_features, feed.card_amount_outliers], ids=lambda j: j.__name__)
 def test_tables_of_keys_as_long_as_the_feed_are_not_broadcast(spark, sf01, capsys, job):
     assert "BroadcastExchange" not in plan_of(job(spark, sf01), capsys)
+
+
+def test_delivery_check_splits_each_line_once(spark, sf01, capsys):
+    missing = undelivered_records(layers.json_encode(spark, sf01), layers.body_decode(spark, sf01).toDF("body"))
+    plan = plan_of(missing, capsys, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # Once for the headers and once for the records.
+    assert plan.count("regexp_extract_all") == 2
