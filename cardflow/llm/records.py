@@ -14,15 +14,19 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cardflow.llm.words import RecentWords
+from cardflow.llm.words import RecentWords, end_to_end, text_parts
 
 CRC_BLOCK = 1024
 MASK = 0xA282EAD8
@@ -46,17 +50,16 @@ def _crc_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 BY_PLACE, SHIFTED = _crc_tables()
+BY_BYTE = BY_PLACE[-256:].tolist()
 PLACES = np.arange(0, 256 * CRC_BLOCK, 256)  # where the row of each place of a block starts
 
 
 def crc32c(data: bytes) -> int:
     """The CRC-32C (Castagnoli) of some bytes, a block at a time."""
-    if len(data) < 4:  # the starting value reaches past the end: pad and undo by the bitwise rule
+    if len(data) < 16:  # too short for blocks to pay
         crc = 0xFFFFFFFF
         for b in data:
-            crc ^= b
-            for _ in range(8):
-                crc = crc >> 1 ^ 0x82F63B78 * (crc & 1)
+            crc = crc >> 8 ^ BY_BYTE[crc & 255 ^ b]
         return crc ^ 0xFFFFFFFF
     raw = np.frombuffer(data, np.uint8).copy()
     raw[:4] ^= 255
@@ -74,6 +77,19 @@ def masked(crc: int) -> int:
     return ((crc >> 15 | crc << 17) + MASK) & 0xFFFFFFFF
 
 
+def _byte_letters() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(sorted({*range(256)} - {*shown}))}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def in_byte_letters(text: str) -> str:
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 def frame(data: bytes) -> bytes:
     size = struct.pack("<Q", len(data))
     return b"".join((size, struct.pack("<I", masked(crc32c(size))), data, struct.pack("<I", masked(crc32c(data)))))
@@ -92,9 +108,14 @@ def unframe(raw: memoryview, offset: int) -> bytes:
 class CachedTokenizer:
     """Encodes texts with a byte-level BPE tokenizer whose split pattern starts
     a new token before a space that a visible character follows.  Texts are cut
-    there, and words seen before are not encoded again."""
+    there, and words seen before are not encoded again.
+
+    Words are kept by their text; those with no space before them, as the first
+    of a text, by a tuple of it."""
 
     CUT = re.compile(r" (?=\S)")
+    UNEVEN = r"(^| )([\x00-\x20\x7f-\x{a0}\pZ]|$)"  # where a cut at every space may be wrong
+    PARTS = re.compile(r"(?<=[^\W\d_])(?=\W)(?! )|(?<=\S\n)(?=\S)")  # after letters, and after a single end of line
 
     def __init__(self, serialized: str, most: int = 1_000_000):
         self.tokenizer, self.words = Tokenizer.from_str(serialized), RecentWords(most)
@@ -102,35 +123,67 @@ class CachedTokenizer:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.opens = np.zeros(size, bool)  # tokens that start with a space
         self.opens[[i for t, i in self.tokenizer.get_vocab().items() if t[0] == "Ġ"]] = True
+        splits = self.tokenizer.pre_tokenizer
+        # This pattern parts letters from all that follows, so new words need it only for their other parts.
+        self.by_letters = self.tokenizer.normalizer is None and isinstance(splits, ByteLevel) and splits.use_regex and not splits.add_prefix_space
+        self.model = self.tokenizer.model
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes | memoryview]:
         """The ids of every text, in bytes of ``dtype``."""
-        split, seen, marked = [text.split(" ") for text in texts], set(), set()
-        for words in split:
-            seen.update(words)
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
         self.words.turn()
-        fresh = self.words.unknown(seen)
-        known = self.words.newer
-        odd = {w for w in fresh if not w or w[0].isspace() or "<|" in w}
-        for n, words in enumerate(split):
-            if odd and not odd.isdisjoint(words):
-                # Runs of white space stay whole, and so does a text that may spell a special token.
-                split[n] = words = self.CUT.split(texts[n]) if "<|" not in texts[n] else [texts[n]]
-                marked.update(words[1:])
-            words[0] = "\0" + words[0]  # no space stands before the first word
-            marked.add(words[0])
-        fresh = (fresh - odd) | self.words.unknown(marked)
-        plain = [w for w in fresh if " " not in w and w[:1] != "\0"]
-        for start in range(0, len(plain), 5_000):
-            some = plain[start:start + 5_000]
+        marked = pc.match_substring(texts, "<|")  # may spell a special token, so the text stays whole
+        uneven = pc.and_not(pc.match_substring_regex(texts, self.UNEVEN), marked)
+        even = pc.invert(pc.or_(marked, uneven))
+        cut = [self.CUT.split(text) for text in texts.filter(uneven).to_pylist()]
+        found = [ids.tobytes() for ids in self._ids(texts.filter(marked).to_pylist())]
+        found += self._joined(pa.array(cut, pa.list_(pa.large_string()))) + self._joined(pc.split_pattern(texts.filter(even), " "))
+        out = [b""] * len(texts)
+        for n, ids in zip(np.concatenate([np.flatnonzero(rows) for rows in (marked, uneven, even)]).tolist(), found, strict=True):
+            out[n] = ids
+        return out
+
+    def _joined(self, split: pa.ListArray) -> list[memoryview]:
+        """The ids of texts that are cut into words."""
+        coded, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        words, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        first = [(words[n],) for n in which[bounds[:-1]].tolist()]
+        which[bounds[:-1]] = np.arange(len(words), len(words) + len(first))
+        words += first
+        return end_to_end(self.words.results(words, self._learn), which, bounds)
+
+    def _learn(self, fresh: set[str | tuple[str]]) -> None:
+        known, width, tokenize = self.words.newer, self.dtype.itemsize, self.model.tokenize
+        parted = {}
+        if self.by_letters:
+            for word in fresh:
+                text = word if isinstance(word, str) else word[0]
+                if not text.isalpha() and len(parts := self.PARTS.split(text)) > 1:
+                    parted[word] = [parts[0] if isinstance(word, str) else (parts[0],), *((p,) for p in parts[1:])]
+            fresh = fresh.difference(parted) | self.words.unknown(chain.from_iterable(parted.values()))
+        names, together, single, ids, ends = [], [], [], [], [0]
+        for word in fresh:
+            spaced = isinstance(word, str)
+            text = word if spaced else word[0]
+            if self.by_letters and text.isalpha():
+                text = text if text.isascii() else in_byte_letters(text)
+                ids += [t.id for t in tokenize("Ġ" + text if spaced else text)]
+                names.append(word)
+                ends.append(len(ids))
+            elif spaced and " " not in text:
+                together.append(word)
+            else:
+                single.append(word)
+        raw = np.array(ids, self.dtype).tobytes()
+        known.update((w, raw[a * width:b * width]) for w, a, b in zip(names, ends, ends[1:]))
+        for start in range(0, len(together), 5_000):
+            some = together[start:start + 5_000]
             ids = self._ids(["".join(" " + w for w in some)])[0]
-            cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
-            raw, width = ids.tobytes(), self.dtype.itemsize
+            cuts, raw = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)], ids.tobytes()
             known.update((w, raw[a * width:b * width]) for w, a, b in zip(some, cuts, cuts[1:], strict=False))
-        rest = [w for w in fresh if " " in w or w[:1] == "\0"]
-        found = self._ids([w[1:] if w[:1] == "\0" else " " + w for w in rest])
-        known.update((w, ids.tobytes()) for w, ids in zip(rest, found))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        found = self._ids([w[0] if isinstance(w, tuple) else " " + w for w in single])
+        known.update((w, ids.tobytes()) for w, ids in zip(single, found))
+        known.update([(w, b"".join([known[p] for p in parts])) for w, parts in parted.items()])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -159,25 +212,23 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
     alone; repeated rows become repeated records; rows without an id come
     first, as id -1.  Returns the index, stored beside the files.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         encoder, attempt, out, name = shared_tokenizer(tokenizer), uuid.uuid4().hex[:12], None, ""
         width, end = encoder.dtype.itemsize, np.array([end_id], encoder.dtype).tobytes()
-        part = number = 0
+        number = 0
         for batch in batches:
-            rows = []
-            for low in range(0, len(batch), 500):
-                some = batch.iloc[low:low + 500]
-                texts = [t or "" for t in some["text"]]
-                for doc, part, ids in zip(some["id"].tolist(), some["part"].tolist(), encoder.encode(texts)):
+            for some in text_parts(batch, batch["text"]):
+                rows, texts = [], pc.fill_null(some["text"].cast(pa.large_string()), "")
+                for doc, part, ids in zip(some["id"].to_pylist(), some["part"].to_pylist(), encoder.encode(texts)):
                     if out is None or out.tell() >= file_bytes:
                         if out is not None:
                             out.close()
                         name, number = f"{part:06d}-{number:06d}-{attempt}.rec", number + 1
                         out = store.open_output_stream(f"{root}/{name}")
                     rows.append((doc, name, out.tell(), len(ids) // width + 1))
-                    out.write(frame(struct.pack("<qI", doc, width) + ids + end))
-            yield pd.DataFrame(rows, columns=["doc_id", "file", "offset", "n_tokens"])
+                    out.write(frame(b"".join((struct.pack("<qI", doc, width), ids, end))))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "file", "offset", "n_tokens"])
         if out is not None:
             out.close()
 
@@ -185,7 +236,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", "text")
     store, root = _store(folder)
     store.create_dir(root)
-    index = ordered.select("id", "text", F.spark_partition_id().alias("part")).mapInPandas(write, INDEX)
+    index = ordered.select("id", "text", F.spark_partition_id().alias("part")).mapInArrow(write, INDEX)
     index.write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 

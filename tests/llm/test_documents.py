@@ -6,6 +6,7 @@ All texts, names and numbers here are made up for the tests.
 import os
 import random
 import struct
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -115,6 +116,20 @@ def test_cached_tokenizer_equals_the_library():
         assert [np.frombuffer(x, cached.dtype).tolist() for x in cached.encode(texts)] == want
 
 
+def test_known_words_are_not_encoded_again_for_the_marks_after_them(monkeypatch):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        serialized = file.read()
+    cached, library, asked = CachedTokenizer(serialized), Tokenizer.from_str(serialized), []
+    cached.encode(["the reading room"])
+    encode = cached._ids
+    monkeypatch.setattr(cached, "model", SimpleNamespace(tokenize=None))  # new words of letters would need it
+    monkeypatch.setattr(cached, "_ids", lambda texts: asked.extend(texts) or encode(texts))
+    ids = cached.encode(["the reading, room."])[0]
+    assert np.frombuffer(ids, cached.dtype).tolist() == library.encode("the reading, room.").ids and set(asked) == {",", "."}
+    ids = cached.encode(["9 \0" + "9"])[0]  # a zero byte is text like any other
+    assert np.frombuffer(ids, cached.dtype).tolist() == library.encode("9 \0" + "9").ids
+
+
 def test_record_files_round_trip(spark, tmp_path):
     with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
         serialized = file.read()
