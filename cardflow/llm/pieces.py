@@ -15,18 +15,22 @@ result equals that of merging pairs step by step.
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cardflow.llm.words import RecentWords
+from cardflow.llm.words import RecentWords, end_to_end, text_parts
 
 SPACE = "▁"
 BORDER = "\ud800"  # between words; valid text never holds it
@@ -184,10 +188,10 @@ def occurrences(codes: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.nd
 
 
 def encode_words(words: list[str], model: PieceModel) -> list[bytes]:
-    """The piece ids (32-bit numbers) of every word and the space before it;
-    characters no piece holds become bytes."""
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    text = "".join(f"{SPACE}{w}{BORDER}" for w in words)
+    """The piece ids (32-bit numbers) of every word, with its mark for the space
+    before it if it has one; characters no piece holds become bytes."""
+    sizes = np.array([len(w) for w in words], np.int64)
+    text = "".join(f"{w}{BORDER}" for w in words)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
     start, length, piece = occurrences(codes, model)
@@ -230,7 +234,8 @@ def encode_words(words: list[str], model: PieceModel) -> list[bytes]:
 def split_words(text: str) -> list[str]:
     """The text cut at every run of spaces; a word leaves out the first space
     before it and marks the others.  No piece holds a space after another
-    character, so none crosses a cut."""
+    character, so none crosses a cut.  The mark of a space in a text is one too."""
+    text = text.replace(SPACE, " ")
     if not text:
         return []
     words = text.split(" ")
@@ -247,22 +252,49 @@ def split_words(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes batches of texts; words seen before are not indexed again."""
+    """Encodes batches of texts; words seen before are not indexed again.
+
+    Words are kept by their text, parts of words with no space before them by a
+    tuple of it."""
+
+    PARTS = re.compile(r"(?<=[^\W\d_²³¹¼-¾])(?=[\W\d_])|(?<=\n)(?=.)")  # after letters, and after the end of a line
 
     def __init__(self, model: PieceModel, most: int = 600_000):
         self.model, self.words = model, RecentWords(most)
+        # Where no piece reaches across such a border, the parts of a word are encoded apart.
+        self.by_parts = not any(len(self.PARTS.split(p)) > 1 for p in model.pieces)
 
-    def encode(self, texts) -> list[np.ndarray]:
-        split = [split_words(t or "") for t in texts]
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()), "")
         self.words.turn()
-        fresh, known, first = sorted(self.words.unknown({w for words in split for w in words})), self.words.newer, 0
-        while first < len(fresh):
+        uneven = pc.match_substring_regex(texts, f"(^| )( |$)|{SPACE}")  # holds more than single spaces between words
+        even = pc.invert(uneven)
+        found = self._joined(pa.array(map(split_words, texts.filter(uneven).to_pylist()), pa.list_(pa.large_string())))
+        found += self._joined(pc.split_pattern(texts.filter(even), " "))
+        order = np.argsort(np.concatenate([np.flatnonzero(uneven), np.flatnonzero(even)]))
+        return [np.frombuffer(found[n], np.int32) for n in order.tolist()]
+
+    def _joined(self, split: pa.ListArray) -> list[memoryview]:
+        """The ids of texts that are cut into words."""
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return end_to_end(self.words.results(words, self._learn), coded.indices.to_numpy(), split.offsets.to_numpy())
+
+    def _learn(self, fresh: set[str | tuple[str]]) -> None:
+        known, parted, first = self.words.newer, {}, 0
+        if self.by_parts:
+            for word in fresh:
+                if not word.isalpha() and len(parts := self.PARTS.split(word)) > 1:
+                    parted[word] = [parts[0], *((p,) for p in parts[1:])]
+            fresh = fresh.difference(parted) | self.words.unknown(chain.from_iterable(parted.values()))
+        new = sorted((SPACE + w, w) if isinstance(w, str) else (w[0], w) for w in fresh)
+        while first < len(new):
             stop, size = first, 0
-            while stop < len(fresh) and (size < STRING_SIZE or stop == first):
-                size, stop = size + len(fresh[stop]) + 1, stop + 1
-            known.update(zip(fresh[first:stop], encode_words(fresh[first:stop], self.model)))
+            while stop < len(new) and (size < STRING_SIZE or stop == first):
+                size, stop = size + len(new[stop][0]), stop + 1
+            known.update(zip([w for _, w in new[first:stop]], encode_words([text for text, _ in new[first:stop]], self.model)))
             first = stop
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+        known.update([(w, b"".join([known[p] for p in parts])) for w, parts in parted.items()])
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -287,24 +319,24 @@ def read_model(spark: SparkSession, path: str) -> PieceModel:
         return PieceModel.load(file.read()).prepared()
 
 
-def _parts(texts: pd.Series, most: int = 2 << 20) -> Iterator[pd.Series]:
-    """The batch in parts of about ``most`` characters."""
-    sizes = texts.str.len().fillna(0).cumsum() // most
-    for _, part in texts.groupby(sizes, sort=False):
-        yield part
+def _encoded(encoder: Encoder, texts: pa.Array) -> pa.StructArray:
+    found = encoder.encode(texts)
+    bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)]).astype(np.int32)
+    ids = np.concatenate([np.empty(0, np.int32), *found])
+    decoded = [str(text, "utf-8", "replace")[1:] for text in end_to_end(encoder.model.spelling, ids, bounds)]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, ids), pa.array(decoded, pa.string())], ["piece_ids", "decoded"])
 
 
 def pieces_and_text(text: Column, model: PieceModel) -> Column:
     """A struct of piece_ids, the text's ids, and decoded, the text they spell;
     null and empty texts have no ids and decode to an empty text."""
 
-    @F.pandas_udf("piece_ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("piece_ids array<int>, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(model)
         for texts in batches:
-            for part in _parts(texts):
-                ids = encoder.encode(part)
-                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "decoded": [decode(i.tolist(), model) for i in ids]})
+            parts = [_encoded(encoder, part.cast(pa.large_string())) for part in text_parts(texts, texts)]
+            yield pa.concat_arrays(parts or [_encoded(encoder, texts.cast(pa.large_string()))])
 
     return encode(text)
 

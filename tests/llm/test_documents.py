@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cardflow.llm import pieces
 from cardflow.llm.chat import rotate_perspectives
 from cardflow.llm.decontamination import with_benchmark_hits, words_of
 from cardflow.llm.passages import chain_matches, edit_distance, repeated_passages
 from cardflow.llm.phrases import compare_versions, likeness, phrase_fingerprint
-from cardflow.llm.pieces import Encoder, decode, pieces_and_text, read_model
+from cardflow.llm.pieces import Encoder, decode, encode_words, pieces_and_text, read_model
 from cardflow.llm.records import CachedTokenizer, crc32c, frame, read_records, unframe, write_records
 from cardflow.llm.simhash import near_duplicates, segment_blocks, simhash
 
@@ -157,6 +158,16 @@ def test_pieces_equal_the_library(spark):
     assert all(r.decoded == (r.text or "") and r.piece_ids == library.encode(r.text or "") for r in rows)
 
 
+def test_known_words_are_not_indexed_again_for_the_marks_after_them(spark, monkeypatch):
+    path = tokenizer_path("piece_bpe_32k.model")
+    encoder, library, asked = Encoder(read_model(spark, path)), SentencePieceProcessor(model_file=path), []
+    encoder.encode(["the reading room"])
+    monkeypatch.setattr(pieces, "encode_words", lambda words, model: asked.extend(words) or encode_words(words, model))
+    assert encoder.encode(["the reading, room."])[0].tolist() == library.encode("the reading, room.") and set(asked) == {",", "."}
+    text = "a\t▁ \tb"  # the mark of a space, before a space
+    assert encoder.encode([text])[0].tolist() == library.encode(text)
+
+
 def contained(text, items, window):
     words, hit, names = words_of(text), set(), set()
     for name, item in items:
