@@ -8,16 +8,18 @@ from the smallest hashes, tells how alike they are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 SIZE = 128  # hashes kept per text; the estimate is off by about 0.04
+ROWS = 256  # results that are handed on together
 
 
 def _phrases(text: str, phrases: dict[str, None]) -> dict[str, None]:
@@ -71,6 +73,16 @@ def likeness(a: str, b: str) -> float:
     return sum(x in one and x in two for x in smallest) / len(smallest)
 
 
+def _compared(text: str, *others: str) -> list[str | float]:
+    """The fingerprint of a text, then the fingerprint and likeness of each other one."""
+    own = phrase_fingerprint(text)
+    row = [own]
+    for other in others:
+        found = version_fingerprint(other, text)
+        row += [found, likeness(own, found)]
+    return row
+
+
 def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFrame:
     """Fingerprint the text column ``base`` and every column of ``others``, and
     compare each of them with the base.
@@ -78,19 +90,16 @@ def compare_versions(texts: DataFrame, base: str, others: list[str]) -> DataFram
     Adds <column>_fingerprint for all and <column>_likeness for the others,
     and drops the texts.  Null counts as empty; rows and further columns stay.
     """
-    kind = ", ".join([f"{base}_fingerprint string", *(f"{c}_fingerprint string, {c}_likeness double" for c in others)])
-
-    @F.pandas_udf(kind)
-    def compare(first: pd.Series, *rest: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, *more in zip(first, *rest):
-            own = phrase_fingerprint(text or "")
-            row = [own]
-            for other in more:
-                found = version_fingerprint(other or "", text or "")
-                row += [found, likeness(own, found)]
-            out.append(row)
-        return pd.DataFrame(out, columns=[c.split()[0] for c in kind.split(", ")])
+    names = [f"{base}_fingerprint", *(f"{c}_{what}" for c in others for what in ("fingerprint", "likeness"))]
+    kinds = [pa.string(), *[pa.string(), pa.float64()] * len(others)]
+
+    @F.arrow_udf(", ".join(f"`{n}` {'double' if k == pa.float64() else 'string'}" for n, k in zip(names, kinds)))
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for low in range(0, len(columns[0]), ROWS):
+                rows = [_compared(*(t.as_py() or "" for t in row)) for row in zip(*(c.slice(low, ROWS) for c in columns))]
+                yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     found = texts.withColumn("_found", compare(base, *others))
     return found.select(*(c for c in texts.columns if c not in (base, *others)), "_found.*")
